@@ -9,6 +9,7 @@ from ledgerscope.functions import parse_long, payload_length
 from ledgerscope.operators.aggregate import exact_mean
 from ledgerscope.operators.ranking import rank_desc, top_k
 from ledgerscope.sources.ledger import BLOCK_WIDTH, HASH_FIELDS
+from ledgerscope.sources.ledger_sql import integer_text_sql, with_tables
 
 
 def miner_totals(blocks: DataFrame) -> DataFrame:
@@ -97,3 +98,55 @@ def block_number_conflicts(parsed_blocks: DataFrame) -> DataFrame:
         F.count_distinct("src_file").alias("n_files"),
     )
     return agg.where(F.col("n_rows") >= 2)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_MINER_TOTALS = "SELECT miner, count(*) AS n_blocks, sum(size) AS total_size FROM sized_blocks GROUP BY miner"
+
+TOP_MINERS_BY_SIZE_SQL = with_tables("sized_blocks") + (
+    f"SELECT miner, CAST(total_size AS BIGINT) AS total_size FROM ({_MINER_TOTALS}) "
+    "ORDER BY total_size DESC, miner ASC NULLS FIRST LIMIT 10"
+)
+
+MINER_BLOCK_STATS_SQL = with_tables("sized_blocks") + (
+    f"SELECT miner, n_blocks, CAST(total_size AS BIGINT) AS total_size, CAST(total_size AS DOUBLE) / n_blocks AS avg_size "
+    f"FROM ({_MINER_TOTALS})"
+)
+
+MINER_SIZE_SHARE_SQL = with_tables("sized_blocks") + (
+    f"SELECT miner, CAST(total_size AS BIGINT) AS total_size, "
+    "CASE WHEN (SELECT sum(size) FROM sized_blocks) <> 0 "
+    "THEN CAST(total_size AS DOUBLE) / CAST((SELECT sum(size) FROM sized_blocks) AS DOUBLE) END AS share "
+    f"FROM ({_MINER_TOTALS})"
+)
+
+MINERS_RANKED_BY_SIZE_SQL = with_tables("sized_blocks") + (
+    f"SELECT miner, CAST(total_size AS BIGINT) AS total_size, "
+    f"CAST(rank() OVER (ORDER BY total_size DESC) AS INTEGER) AS rank FROM ({_MINER_TOTALS})"
+)
+
+BLOCK_HASH_FIELD_OVERHEAD_SQL = with_tables("blocks") + " UNION ALL ".join(
+    f"SELECT '{name}' AS field, CAST(sum(length({name}) - 2) AS BIGINT) AS total_chars, count(*) AS n_rows "
+    "FROM blocks HAVING count(*) > 0"
+    for name in HASH_FIELDS
+)
+
+BLOCK_HASH_MEASURES_LONG_SQL = with_tables("blocks") + " UNION ALL ".join(
+    f"SELECT src_file, line_no, '{name}' AS field, CAST(length({name}) - 2 AS INTEGER) AS measure FROM blocks"
+    for name in HASH_FIELDS
+)
+
+BLOCK_HASH_PAYLOAD_LENGTHS_SQL = with_tables("blocks") + (
+    "SELECT src_file, line_no, "
+    + ", ".join(f"CAST(length({name}) - 2 AS INTEGER) AS {name}_len" for name in HASH_FIELDS)
+    + " FROM blocks"
+)
+
+BLOCK_NUMBER_CONFLICTS_SQL = (
+    with_tables("blocks")
+    + "SELECT number, count(*) AS n_rows, count(DISTINCT line) AS n_lines, count(DISTINCT hash) AS n_hashes, "
+    "count(DISTINCT src_file) AS n_files FROM (SELECT *, TRY_CAST("
+    + integer_text_sql("number_field")
+    + " AS BIGINT) AS number FROM blocks) WHERE number IS NOT NULL GROUP BY number HAVING count(*) >= 2"
+)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions import month_key, month_label, month_of
 from ledgerscope.operators.joins import broadcast_if_bounded
 from ledgerscope.operators.ranking import top_k
+from ledgerscope.sources.ledger_sql import with_tables
 
 
 def listing_counts(listings: DataFrame, key: str = "address", *extra: str) -> DataFrame:
@@ -119,3 +120,32 @@ def duplicate_contract_listings(contracts: DataFrame) -> DataFrame:
         F.count_distinct("bytecode").alias("n_bytecodes"),
     )
     return agg.where(F.col("n_listings") >= 2)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+CONTRACT_TRANSACTIONS_SQL = with_tables("contract_pairs") + "SELECT * FROM contract_pairs"
+
+_CONTRACT_TOTALS = (
+    "SELECT address, CAST(sum(value) AS DECIMAL(38,0)) AS total_value, count(*) AS n_pairs "
+    "FROM contract_pairs GROUP BY address"
+)
+
+TOP_CONTRACTS_BY_VALUE_SQL = with_tables("contract_pairs") + (
+    f"SELECT address, total_value FROM ({_CONTRACT_TOTALS}) ORDER BY total_value DESC, address ASC NULLS FIRST LIMIT 10"
+)
+
+TOP_CONTRACTS_BY_TRANSACTION_COUNT_SQL = with_tables("contract_pairs") + (
+    f"SELECT address, n_pairs AS n_transactions FROM ({_CONTRACT_TOTALS}) "
+    "ORDER BY n_transactions DESC, address ASC NULLS FIRST LIMIT 10"
+)
+
+MONTHLY_CONTRACT_VALUE_SQL = with_tables("transactions", "contracts") + (
+    "SELECT month, count(*) AS n_transactions, CAST(sum(value) AS DECIMAL(38,0)) AS total_value FROM transactions "
+    "WHERE to_address IN (SELECT address FROM contracts) GROUP BY month"
+)
+
+DUPLICATE_CONTRACT_LISTINGS_SQL = with_tables("contracts") + (
+    "SELECT address, count(*) AS n_listings, count(DISTINCT src_file) AS n_files, "
+    "count(DISTINCT bytecode) AS n_bytecodes FROM contracts GROUP BY address HAVING count(*) >= 2"
+)

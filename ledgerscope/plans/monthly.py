@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.aggregate import exact_mean
 from ledgerscope.sources.ledger import valid_transactions
+from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
 
 _M = "_month"
 
@@ -129,3 +130,45 @@ def sampled_monthly_transaction_count(tx_lines: DataFrame, p: float = 0.01, seed
     sampled = tx_lines if p == 1 else tx_lines.sample(withReplacement=False, fraction=p, seed=seed)
     agg = _by_month(valid_transactions(sampled)).agg(F.count(F.lit(1)).alias("n_sampled"))
     return _labelled(agg, "iso", "n_sampled", (F.col("n_sampled") / F.lit(float(p))).alias("est_count"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_LONG = utc_month_sql("ts", "%m %Y")
+
+MONTHLY_TRANSACTION_COUNT_SQL = with_tables("transactions") + (
+    f"SELECT {_LONG} AS month, count(*) AS n_transactions FROM transactions GROUP BY 1"
+)
+
+MONTHLY_AVERAGE_VALUE_SQL = with_tables("transactions") + (
+    f"SELECT {_LONG} AS month, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*) AS avg_value "
+    "FROM transactions GROUP BY 1"
+)
+
+MONTHLY_TRANSACTION_SUMMARY_SQL = with_tables("transactions") + (
+    "SELECT month, count(*) AS n_transactions, count(*) FILTER (WHERE value = 0) AS n_zero_value, "
+    "CAST(sum(value) AS DECIMAL(38,0)) AS total_value, "
+    "CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*) AS avg_value FROM transactions GROUP BY month"
+)
+
+MONTHLY_VALUE_BANDS_SQL = with_tables("transactions") + (
+    "SELECT month, CASE WHEN value = 0 THEN 'zero' WHEN value < 0 THEN 'negative' "
+    "ELSE 'e' || CAST(length(CAST(value AS VARCHAR)) - 1 AS VARCHAR) END AS band, "
+    "count(*) AS n_transactions, CAST(sum(value) AS DECIMAL(38,0)) AS total_value FROM transactions GROUP BY 1, 2"
+)
+
+MONTHLY_UNIQUE_TRANSACTION_COUNT_SQL = with_tables("transactions") + (
+    "SELECT month, count(*) AS n_lines, count(DISTINCT hash) AS n_hashes, "
+    "count(*) - count(DISTINCT hash) AS n_repeated FROM transactions GROUP BY month"
+)
+
+LATE_TRANSACTION_ARRIVALS_SQL = with_tables("transactions") + (
+    "SELECT month, count(*) AS n_transactions, "
+    "count(*) FILTER (WHERE CAST(floor(epoch(ingested_at)) AS BIGINT) - ts > 86400) AS n_late, "
+    "max(CAST(floor(epoch(ingested_at)) AS BIGINT) - ts) AS max_delay_seconds FROM transactions GROUP BY month"
+)
+
+TRANSACTION_MONTH_LABELS_SQL = with_tables("transactions") + (
+    f"SELECT src_file, line_no, ts, month AS month_iso, {_LONG} AS month_long, "
+    f"{utc_month_sql('ts', '%m %y')} AS month_short FROM transactions"
+)

@@ -20,6 +20,7 @@ from ledgerscope.sources.ledger import (
     parse_scams,
     parse_transactions,
 )
+from ledgerscope.sources.ledger_sql import integer_text_sql, with_tables
 
 
 def comma_field_count(line) -> F.Column:
@@ -130,3 +131,34 @@ def transaction_integer_field_audit(tx_lines: DataFrame) -> DataFrame:
         )
     )
     return row.select(stacked)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+FIELD_COUNT_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{source}' AS source, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields, count(*) AS n_lines, "
+    f"len(string_split(line, ',')) = {width} AS expected FROM {source} GROUP BY 2, 4"
+    for source, width in INPUT_WIDTHS.items()
+)
+
+INGEST_VALIDATION_SUMMARY_SQL = with_tables("tx_checked", "block_fields", "contract_fields", "scam_fields") + (
+    "SELECT 'transactions' AS rule, coalesce(reason, 'kept') AS outcome, count(*) AS n_lines FROM tx_checked GROUP BY 2 "
+    "UNION ALL SELECT 'scam_transactions', coalesce(scam_reason, 'kept'), count(*) FROM tx_checked GROUP BY 2 "
+    "UNION ALL SELECT 'sized_blocks', CASE WHEN n_fields <> 19 THEN 'field_count' WHEN size IS NULL THEN 'size' "
+    "ELSE 'kept' END, count(*) FROM block_fields GROUP BY 2 "
+    "UNION ALL SELECT 'blocks', CASE WHEN n_fields <> 19 THEN 'field_count' ELSE 'kept' END, count(*) "
+    "FROM block_fields GROUP BY 2 "
+    "UNION ALL SELECT 'contracts', CASE WHEN n_fields <> 6 THEN 'field_count' ELSE 'kept' END, count(*) "
+    "FROM contract_fields GROUP BY 2 "
+    "UNION ALL SELECT 'scams', CASE WHEN n_fields <> 8 THEN 'field_count' WHEN scam_id IS NULL THEN 'id' "
+    "ELSE 'kept' END, count(*) FROM scam_fields GROUP BY 2"
+)
+
+TRANSACTION_INTEGER_FIELD_AUDIT_SQL = with_tables("tx_fields") + " UNION ALL ".join(
+    f"SELECT '{name}' AS field, "
+    f"count(*) FILTER (WHERE {integer_text_sql(f'f[{pos + 1}]')} IS NOT NULL) AS n_integer, "
+    f"count(*) FILTER (WHERE {integer_text_sql(f'f[{pos + 1}]')} IS NULL AND f[{pos + 1}] = '') AS n_empty, "
+    f"count(*) FILTER (WHERE {integer_text_sql(f'f[{pos + 1}]')} IS NULL AND f[{pos + 1}] <> '') AS n_other "
+    "FROM tx_fields WHERE n_fields = 15"
+    for name, pos in AUDITED_TX_FIELDS.items()
+)

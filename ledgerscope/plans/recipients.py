@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.joins import has_at_most
 from ledgerscope.operators.ranking import top_k
+from ledgerscope.sources.ledger_sql import with_tables
 
 
 def transaction_count_by_recipient(transactions: DataFrame) -> DataFrame:
@@ -108,3 +109,17 @@ def approx_top_recipients(transactions: DataFrame, share: float = 0.01) -> DataF
     return counts.where(F.col("n") >= F.lit(share) * total).select(
         "to_address", F.col("n").cast("double").alias("est_count")
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+TRANSACTION_COUNT_BY_RECIPIENT_SQL = with_tables("transactions") + (
+    "SELECT to_address, count(*) AS n_transactions FROM transactions GROUP BY to_address"
+)
+
+VALUE_BY_RECIPIENT_SQL = with_tables("transactions") + (
+    "SELECT to_address, CAST(sum(value) AS DECIMAL(38,0)) AS total_value, count(*) AS n_transactions "
+    "FROM transactions GROUP BY to_address"
+)
+
+TOP_RECIPIENTS_BY_VALUE_SQL = VALUE_BY_RECIPIENT_SQL + " ORDER BY total_value DESC, to_address ASC NULLS FIRST LIMIT 10"

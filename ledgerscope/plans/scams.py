@@ -21,6 +21,7 @@ from ledgerscope.functions import month_key, month_label, month_of, short_month_
 from ledgerscope.operators.joins import broadcast_if_bounded
 from ledgerscope.operators.ranking import top_k
 from ledgerscope.plans.contracts import listing_counts, payments_to_listed
+from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
 
 #: The three categories the scam report follows month by month, exactly as reported.
 REPORTED_CATEGORIES = {"scamming": "Scamming", "phishing": "Phishing", "fake_ico": "Fake ICO"}
@@ -259,3 +260,96 @@ def category_label_variants(scams: DataFrame) -> DataFrame:
     per = per.select("category", _normalize_category("category").alias("normalized"), "n_lines")
     variants = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return per.select("category", "normalized", "n_lines", variants.alias("n_variants"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+SCAM_TRANSACTIONS_SQL = with_tables("scam_pairs") + "SELECT * FROM scam_pairs"
+
+TOP_SCAMS_BY_VALUE_SQL = with_tables("scam_pairs") + (
+    "SELECT scam_id, CAST(sum(value) AS DECIMAL(38,0)) AS total_value FROM scam_pairs GROUP BY scam_id "
+    "ORDER BY total_value DESC, scam_id ASC NULLS FIRST LIMIT 10"
+)
+
+TOP_SCAM_CATEGORIES_SQL = with_tables("scam_pairs") + (
+    "SELECT category, CAST(sum(value) AS DECIMAL(38,0)) AS total_value FROM scam_pairs GROUP BY category "
+    "ORDER BY total_value DESC, category ASC NULLS FIRST LIMIT 10"
+)
+
+
+def _monthly_category_sql(category: str) -> str:
+    return (
+        f"SELECT {utc_month_sql('ts', '%m %y')} AS month, CAST(sum(value) AS DECIMAL(38,0)) AS total_value "
+        f"FROM scam_pairs WHERE category = '{category}' GROUP BY 1"
+    )
+
+
+MONTHLY_SCAMMING_VALUE_SQL = with_tables("scam_pairs") + _monthly_category_sql("Scamming")
+MONTHLY_PHISHING_VALUE_SQL = with_tables("scam_pairs") + _monthly_category_sql("Phishing")
+MONTHLY_FAKE_ICO_VALUE_SQL = with_tables("scam_pairs") + _monthly_category_sql("Fake ICO")
+
+SCAM_REPORT_SQL = with_tables("scam_pairs") + (
+    "SELECT * FROM (SELECT 'top_scams' AS report, CAST(scam_id AS VARCHAR) AS label, "
+    "CAST(sum(value) AS DECIMAL(38,0)) AS total_value FROM scam_pairs GROUP BY scam_id "
+    "ORDER BY total_value DESC, scam_id ASC LIMIT 10) "
+    + " ".join(
+        f"UNION ALL SELECT '{report}', month, total_value FROM ({_monthly_category_sql(category)})"
+        for report, category in REPORTED_CATEGORIES.items()
+    )
+)
+
+MONTHLY_VALUE_BY_CATEGORY_SQL = with_tables("scam_pairs") + (
+    "SELECT category, month, count(*) AS n_pairs, CAST(sum(value) AS DECIMAL(38,0)) AS total_value "
+    "FROM scam_pairs GROUP BY category, month"
+)
+
+SCAM_VALUE_BY_ID_AND_MONTH_SQL = with_tables("scam_pairs") + (
+    "SELECT scam_id, month, count(*) AS n_pairs, CAST(sum(value) AS DECIMAL(38,0)) AS total_value "
+    "FROM scam_pairs GROUP BY scam_id, month"
+)
+
+SCAM_CATEGORY_TRANSACTION_COUNTS_SQL = with_tables("scam_pairs") + (
+    "SELECT category, count(*) AS n_pairs, count(DISTINCT scam_id) AS n_scams, "
+    "CAST(sum(value) AS DECIMAL(38,0)) AS total_value FROM scam_pairs GROUP BY category"
+)
+
+SCAM_ACTIVITY_SPAN_SQL = with_tables("scam_pairs") + (
+    "SELECT scam_id, make_timestamp(min(ts) * 1000000) AS first_payment, "
+    "make_timestamp(max(ts) * 1000000) AS last_payment, count(*) AS n_pairs, "
+    "count(DISTINCT month) AS n_months FROM scam_pairs GROUP BY scam_id"
+)
+
+SCAMS_WITHOUT_PAYMENTS_SQL = with_tables("scam_pairs") + (
+    "SELECT scam_id, count(DISTINCT address) AS n_addresses, list_sort(list_distinct(list(category))) AS categories "
+    "FROM scams WHERE scam_id NOT IN (SELECT scam_id FROM scam_pairs) GROUP BY scam_id"
+)
+
+SHARED_SCAM_ADDRESSES_SQL = with_tables("scams") + (
+    "SELECT address, count(DISTINCT scam_id) AS n_scams, count(*) AS n_lines, "
+    "list_sort(list_distinct(list(category))) AS categories FROM scams GROUP BY address "
+    "HAVING count(DISTINCT scam_id) >= 2"
+)
+
+TOP_SCAM_ADDRESSES_BY_VALUE_SQL = with_tables("scam_transactions", "scams") + (
+    "SELECT t.to_address AS address, CAST(sum(t.value) AS DECIMAL(38,0)) AS total_value, "
+    "count(*) AS n_transactions, any_value(s.n_scams) AS n_scams FROM scam_transactions t "
+    "JOIN (SELECT address, count(DISTINCT scam_id) AS n_scams FROM scams GROUP BY address) s "
+    "ON t.to_address = s.address GROUP BY t.to_address ORDER BY total_value DESC, address ASC LIMIT 10"
+)
+
+SCAM_SHARE_OF_MONTHLY_VALUE_SQL = with_tables("scam_transactions", "scams") + (
+    "SELECT month, CAST(sum(value) AS DECIMAL(38,0)) AS total_value, "
+    "CAST(coalesce(sum(value) FILTER (WHERE to_address IN (SELECT address FROM scams)), 0) AS DECIMAL(38,0)) "
+    "AS scam_value, CASE WHEN sum(value) <> 0 THEN "
+    "CAST(coalesce(sum(value) FILTER (WHERE to_address IN (SELECT address FROM scams)), 0) AS DOUBLE) "
+    "/ CAST(sum(value) AS DOUBLE) END AS scam_share FROM scam_transactions GROUP BY month"
+)
+
+SCAM_ADDRESS_CASE_MISMATCH_SQL = with_tables("scam_transactions", "scams") + (
+    "SELECT m.address, m.lower_address, "
+    "(SELECT count(*) FROM scam_transactions t WHERE t.to_address = m.address) AS n_exact, "
+    "(SELECT count(*) FROM scam_transactions t WHERE t.to_address = m.lower_address) AS n_lower, "
+    "CAST(coalesce((SELECT sum(value) FROM scam_transactions t WHERE t.to_address = m.lower_address), 0) "
+    "AS DECIMAL(38,0)) AS value_lower "
+    "FROM (SELECT DISTINCT address, lower(address) AS lower_address FROM scams WHERE address <> lower(address)) m"
+)
