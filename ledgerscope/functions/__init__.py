@@ -1,6 +1,6 @@
 """Column expressions for raw ledger export lines: fields, integers and UTC months."""
 
-from ledgerscope.functions.fields import field, n_fields, payload_length, split_fields, with_fields
+from ledgerscope.functions.fields import FIELDS, field, n_fields, payload_length, split_fields, with_fields
 from ledgerscope.functions.integers import (
     INTEGER_PATTERN,
     integer_text,
@@ -18,6 +18,7 @@ from ledgerscope.functions.months import (
 )
 
 __all__ = [
+    "FIELDS",
     "INTEGER_PATTERN",
     "field",
     "in_epoch_range",

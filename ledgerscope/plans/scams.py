@@ -124,14 +124,14 @@ def scam_report(payments: DataFrame, k: int = 10) -> DataFrame:
     top = top_scams_by_value(payments, k).select(
         F.lit("top_scams").alias("report"), F.col("scam_id").cast("string").alias("label"), "total_value"
     )
-    parts = [top]
-    for report, category in REPORTED_CATEGORIES.items():
-        monthly = monthly_category_value(payments, category)
-        parts.append(monthly.select(F.lit(report).alias("report"), F.col("month").alias("label"), "total_value"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    report_of = F.create_map(*[F.lit(x) for pair in REPORTED_CATEGORIES.items() for x in reversed(pair)])
+    reported = payments.where(F.col("category").isin(list(REPORTED_CATEGORIES.values())))
+    monthly = reported.groupBy(
+        F.try_element_at(report_of, F.col("category")).alias("report"),
+        short_month_key(F.col(_M)).alias("_short"),
+    ).agg(_total())
+    monthly = monthly.select("report", month_label(F.col("_short"), "short").alias("label"), "total_value")
+    return top.unionByName(monthly.orderBy("report", "label"))
 
 
 def monthly_value_by_category(payments: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ the input's number of comma fields and its checked fields are integers (see
 same parse feeds both the clean table and the quarantine table, which names the
 first check a line failed.
 
-Each ``parse_*`` function splits a line once and builds all typed fields in one
-struct behind a Generate node. Filters on the parsed columns then run on the
-stored values instead of re-running the parsers, which Catalyst would otherwise
-do when it pushes a filter below the projection that defines them.
+Each ``parse_*`` function splits a line once and runs each field parser once,
+inside a struct behind a Generate node. Filters on the parsed columns then read
+the stored values instead of re-running the parsers, which Catalyst would
+otherwise do when it pushes a filter below the projection that defines them.
 
 Widths, checked fields and rejection reasons:
 
@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import (
+    FIELDS,
     field,
     in_epoch_range,
     is_integer,
@@ -57,9 +58,16 @@ QUARANTINE_COLUMNS = ("src_file", "line_no", "ingested_at", "line", "n_fields",
 HASH_FIELDS = ("sha3_uncles", "logs_bloom", "transaction_root", "state_root", "receipts_root")
 
 
-def _parse(lines: DataFrame, typed: Column) -> DataFrame:
+def _parse(lines: DataFrame, typed: Column, *derived: Column) -> DataFrame:
+    """Split each line once, parse each checked field once, then derive from the parsed values.
+
+    ``typed`` must mention each parser once: expressions inside a Generate are
+    not shared, so anything computed from the parsed values belongs in
+    ``derived``, which runs over the generated columns.
+    """
     split = with_fields(lines.select(*LINE_COLUMNS))
-    return split.select(*LINE_COLUMNS, F.inline(F.array(typed)))
+    parsed = split.select(*LINE_COLUMNS, F.col(FIELDS), F.inline(F.array(typed)))
+    return parsed.select("*", *derived) if derived else parsed
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -79,28 +87,32 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     ``reason`` is null for rows of ``clean_transactions``; ``scam_reason`` is
     null for rows of ``clean_scam_transactions``.
     """
-    n = n_fields()
-    value = parse_decimal38(field(7))
-    ts = parse_long(field(11))
-    ts = F.when(in_epoch_range(ts), ts)
-    gas_ok = is_integer(field(8))
+    typed = F.struct(
+        n_fields().alias("n_fields"),
+        parse_decimal38(field(7)).alias("value"),
+        parse_long(field(11)).alias("_ts"),
+        is_integer(field(8)).alias("_gas_ok"),
+    )
+    n, value, ts_raw = F.col("n_fields"), F.col("value"), F.col("_ts")
+    ts = F.when(in_epoch_range(ts_raw), ts_raw)
     wrong_width = n != F.lit(TX_WIDTH)
-    reason = _first_failure([(wrong_width, "field_count"), (value.isNull(), "value"), (ts.isNull(), "time")])
+    bad_time = ts.isNull()
+    reason = _first_failure([(wrong_width, "field_count"), (value.isNull(), "value"), (bad_time, "time")])
     scam_reason = _first_failure(
-        [(wrong_width, "field_count"), (~gas_ok, "gas"), (value.isNull(), "value"), (ts.isNull(), "time")]
+        [(wrong_width, "field_count"), (~F.col("_gas_ok"), "gas"), (value.isNull(), "value"), (bad_time, "time")]
     )
-    typed = F.struct(
-        n.alias("n_fields"),
+    parsed = _parse(
+        lines,
+        typed,
         field(0).alias("hash"),
         field(5).alias("from_address"),
         field(6).alias("to_address"),
-        value.alias("value"),
         field(8).alias("gas_field"),
         ts.alias("ts"),
         reason.alias("reason"),
         scam_reason.alias("scam_reason"),
     )
-    return _parse(lines, typed)
+    return parsed.drop(FIELDS, "_ts", "_gas_ok")
 
 
 def valid_transactions(lines: DataFrame) -> DataFrame:
@@ -149,19 +161,18 @@ def transaction_line_quarantine(lines: DataFrame) -> DataFrame:
 
 def parse_blocks(lines: DataFrame) -> DataFrame:
     """Every block line with its fields by position; ``reason`` is null for sized blocks."""
-    n = n_fields()
-    size = parse_long(field(12))
-    reason = _first_failure([(n != F.lit(BLOCK_WIDTH), "field_count"), (size.isNull(), "size")])
-    typed = F.struct(
-        n.alias("n_fields"),
+    typed = F.struct(n_fields().alias("n_fields"), parse_long(field(12)).alias("size"))
+    reason = _first_failure([(F.col("n_fields") != F.lit(BLOCK_WIDTH), "field_count"), (F.col("size").isNull(), "size")])
+    parsed = _parse(
+        lines,
+        typed,
         field(0).alias("number_field"),
         field(1).alias("hash"),
         *[field(4 + i).alias(name) for i, name in enumerate(HASH_FIELDS)],
         field(9).alias("miner"),
-        size.alias("size"),
         reason.alias("reason"),
     )
-    return _parse(lines, typed)
+    return parsed.drop(FIELDS)
 
 
 _BLOCK_COLUMNS = ("src_file", "line_no", "miner", "size", *HASH_FIELDS)
@@ -187,14 +198,10 @@ def block_line_quarantine(lines: DataFrame) -> DataFrame:
 
 def parse_contracts(lines: DataFrame) -> DataFrame:
     """Every contract line with address (field 0) and bytecode (field 1)."""
-    n = n_fields()
-    typed = F.struct(
-        n.alias("n_fields"),
-        field(0).alias("address"),
-        field(1).alias("bytecode"),
-        _first_failure([(n != F.lit(CONTRACT_WIDTH), "field_count")]).alias("reason"),
-    )
-    return _parse(lines, typed)
+    typed = F.struct(n_fields().alias("n_fields"))
+    reason = _first_failure([(F.col("n_fields") != F.lit(CONTRACT_WIDTH), "field_count")])
+    parsed = _parse(lines, typed, field(0).alias("address"), field(1).alias("bytecode"), reason.alias("reason"))
+    return parsed.drop(FIELDS)
 
 
 def clean_contracts(lines: DataFrame) -> DataFrame:
@@ -212,16 +219,10 @@ def contract_line_quarantine(lines: DataFrame) -> DataFrame:
 
 def parse_scams(lines: DataFrame) -> DataFrame:
     """Every scam report line with id (field 0), category (4) and address (6)."""
-    n = n_fields()
-    scam_id = parse_long(field(0))
-    typed = F.struct(
-        n.alias("n_fields"),
-        scam_id.alias("scam_id"),
-        field(4).alias("category"),
-        field(6).alias("address"),
-        _first_failure([(n != F.lit(SCAM_WIDTH), "field_count"), (scam_id.isNull(), "id")]).alias("reason"),
-    )
-    return _parse(lines, typed)
+    typed = F.struct(n_fields().alias("n_fields"), parse_long(field(0)).alias("scam_id"))
+    reason = _first_failure([(F.col("n_fields") != F.lit(SCAM_WIDTH), "field_count"), (F.col("scam_id").isNull(), "id")])
+    parsed = _parse(lines, typed, field(4).alias("category"), field(6).alias("address"), reason.alias("reason"))
+    return parsed.drop(FIELDS)
 
 
 def clean_scams(lines: DataFrame) -> DataFrame:
