@@ -17,7 +17,9 @@ from ledgerscope.plans import contracts as C
 from ledgerscope.plans import monthly as M
 from ledgerscope.plans import quality as Q
 from ledgerscope.plans import recipients as R
+from ledgerscope.plans import runs
 from ledgerscope.plans import scams as S
+from ledgerscope.sinks import storage
 from ledgerscope.sources import BLOCK_LINES, CONTRACT_LINES, SCAM_LINES, TX_LINES, Ledger
 from ledgerscope.sources import ledger as L
 
@@ -312,3 +314,31 @@ def scam_address_case_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def category_label_variants(spark: SparkSession, root: str) -> DataFrame:
     return S.category_label_variants(_scams(spark, root))
+
+
+# --------------------------------------------------------------------------- jobs that write
+
+
+def ledger_report_run(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Publish the fourteen report results in one run folder; list each result and its rows."""
+    return runs.ledger_report_run(spark, root, out_root, run_id)
+
+
+def load_typed_ledger_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the five typed tables and four quarantine tables; list each with its rows."""
+    return runs.load_typed_ledger_tables(spark, root, out_root)
+
+
+def export_results_json(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Export the monthly summary and the top contracts as JSON; return the summary as read back.
+
+    The read-back rows equal ``monthly_transaction_summary`` digit for digit.
+    """
+    out_root = out_root or storage.shared_folder(spark, "ledgerscope/exports")
+    summary = monthly_transaction_summary(spark, root)
+    run = runs.export_results_json(
+        spark,
+        {"monthly_transaction_summary": summary, "top_contracts_by_value": top_contracts_by_value(spark, root)},
+        out_root,
+    )
+    return runs.read_result(spark, run, "monthly_transaction_summary", summary)

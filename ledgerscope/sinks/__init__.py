@@ -1,0 +1 @@
+"""Sinks: JSON results in atomically published run folders, and typed tables."""
