@@ -19,7 +19,9 @@ from ledgerscope.plans import quality as Q
 from ledgerscope.plans import recipients as R
 from ledgerscope.plans import runs
 from ledgerscope.plans import scams as S
+from ledgerscope.plans import upserts as U
 from ledgerscope.sinks import storage
+from ledgerscope.streaming import jobs as streaming
 from ledgerscope.sources import BLOCK_LINES, CONTRACT_LINES, SCAM_LINES, TX_LINES, Ledger
 from ledgerscope.sources import ledger as L
 
@@ -342,3 +344,46 @@ def export_results_json(spark: SparkSession, root: str, out_root: str | None = N
         out_root,
     )
     return runs.read_result(spark, run, "monthly_transaction_summary", summary)
+
+
+def _state_folder(spark: SparkSession, job: str, root: str) -> str:
+    return streaming.stream_folder(spark, job, root)
+
+
+def upsert_monthly_totals(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Merge transaction files, in arrival order, into monthly totals; return the table."""
+    table_path = table_path or _state_folder(spark, "upsert_monthly_totals", root)
+    return U.upsert_monthly_totals(spark, Ledger(spark, root).tx_lines, table_path)
+
+
+def upsert_contract_registry(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Merge contract files, in arrival order, into a registry keyed by address; return it."""
+    table_path = table_path or _state_folder(spark, "upsert_contract_registry", root)
+    return U.upsert_contract_registry(spark, Ledger(spark, root).contract_lines, table_path)
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def stream_monthly_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_monthly_transaction_count(spark, root)
+
+
+def stream_monthly_average_value(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_monthly_average_value(spark, root)
+
+
+def stream_top_miners(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_top_miners(spark, root)
+
+
+def stream_top_contracts_by_value(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_top_contracts_by_value(spark, root)
+
+
+def stream_scam_value_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_scam_value_by_category(spark, root)
+
+
+def stream_transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_transaction_quarantine(spark, root)

@@ -1,0 +1,53 @@
+"""A table kept as numbered, committed versions on any Hadoop-compatible storage.
+
+Each merge writes a complete new version ``<path>/v=<n>/<part>`` and then a
+commit marker. Readers use the highest committed version, so a merge stopped
+before its marker is invisible and the next attempt simply writes that version
+again. A version may hold several parts written together, such as the table
+and the list of input files already merged into it, which makes a replayed
+batch detectable and harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerscope.sinks import storage
+
+_PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version:08d}"
+
+    def latest(self) -> int | None:
+        """The highest committed version, or None for a new table."""
+        committed = []
+        for name in storage.list_names(self.spark, self.path):
+            if name.startswith(_PREFIX) and storage.exists(
+                self.spark, f"{self.path}/{name}/{storage.COMPLETE_MARKER}"
+            ):
+                committed.append(int(name[len(_PREFIX):]))
+        return max(committed) if committed else None
+
+    def read(self, part: str, version: int | None = None) -> DataFrame | None:
+        """Part ``part`` of ``version`` (default: the latest committed one), or None."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self._version_path(version)}/{part}")
+
+    def commit(self, parts: dict[str, DataFrame]) -> int:
+        """Write every part as the next version, then mark it committed; returns the version."""
+        current = self.latest()
+        version = 1 if current is None else current + 1
+        base = self._version_path(version)
+        for part, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{base}/{part}")
+        storage.touch(self.spark, f"{base}/{storage.COMPLETE_MARKER}")
+        return version
