@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.plans import blocks as B
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import graph as GR
 from ledgerscope.plans import monthly as M
 from ledgerscope.plans import quality as Q
 from ledgerscope.plans import recipients as R
@@ -387,3 +388,18 @@ def stream_scam_value_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return streaming.stream_transaction_quarantine(spark, root)
+
+
+# --------------------------------------------------------------------------- graph
+
+
+def scam_fund_flow_hops(spark: SparkSession, root: str, max_hops: int = 3) -> DataFrame:
+    return GR.scam_fund_flow_hops(_tx(spark, root), _scams(spark, root), max_hops)
+
+
+def transfer_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    return GR.transfer_graph_components(_tx(spark, root))
+
+
+def address_rank(spark: SparkSession, root: str) -> DataFrame:
+    return GR.address_rank(_tx(spark, root))
