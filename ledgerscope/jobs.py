@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscope.plans import blocks as B
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import graph as GR
+from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as M
 from ledgerscope.plans import quality as Q
 from ledgerscope.plans import recipients as R
@@ -403,3 +404,14 @@ def transfer_graph_components(spark: SparkSession, root: str) -> DataFrame:
 
 def address_rank(spark: SparkSession, root: str) -> DataFrame:
     return GR.address_rank(_tx(spark, root))
+
+
+# --------------------------------------------------------------------------- models
+
+
+def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return MD.scam_address_classifier(_scam_tx(spark, root), _scams(spark, root))
+
+
+def address_behaviour_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    return MD.address_behaviour_clusters(_tx(spark, root), k)
