@@ -18,10 +18,10 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space that ``str.strip`` removes: the Unicode White_Space set (Java's
-# ``\s`` under the UNICODE_CHARACTER_CLASS flag) plus the four ASCII separators
-# U+001C to U+001F, which Python also treats as space.
-_SPACE = r"[\s\x{1c}-\x{1f}]"
+# White space that ``int()`` accepts around the digits: the Unicode White_Space
+# set, which is Java's ``\s`` under the UNICODE_CHARACTER_CLASS flag. (The ASCII
+# separators U+001C to U+001F count as space for ``str.isspace`` but not here.)
+_SPACE = r"\s"
 
 #: A Python-style integer, with the signed digits captured as group 1.
 INTEGER_PATTERN = rf"(?U)^{_SPACE}*([+-]?\d+(?:_\d+)*){_SPACE}*\z"

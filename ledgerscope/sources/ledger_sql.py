@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from ledgerscope.functions.integers import ASCII_DIGITS, UNICODE_DIGITS
 
-# White space that Python's str.strip removes, spelled out for RE2.
-_WS = r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# White space that Python's int() accepts around digits (Unicode White_Space), spelled out for RE2.
+_WS = r"[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def integer_text_sql(expr: str) -> str:
