@@ -277,7 +277,8 @@ def monthly_fake_ico_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scam_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return S.scam_report(_payments(spark, root), k)
+    # The four parts share one small reduced table; checkpoint it so transactions are read once.
+    return S.scam_report(_payments(spark, root).checkpoint(), k)
 
 
 def monthly_value_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -56,16 +56,15 @@ def _outcomes(parsed: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
     """Count lines per outcome of several rules over one parse, in a single aggregate."""
     keys = [F.coalesce(reason, F.lit("kept")).alias(rule) for rule, reason in rules.items()]
     per = parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        per.groupBy(F.col(rule).alias("outcome")).agg(F.sum("n").alias("n_lines")).select(
-            F.lit(rule).alias("rule"), "outcome", "n_lines"
+    # One row per (rule, outcome) of each combination, so the input is read once.
+    stacked = per.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("outcome"), F.col("n").alias("n")) for rule in rules]
+            )
         )
-        for rule in rules
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    )
+    return stacked.groupBy("rule", "outcome").agg(F.sum("n").alias("n_lines"))
 
 
 def ingest_validation_summary(inputs: dict[str, DataFrame]) -> DataFrame:
