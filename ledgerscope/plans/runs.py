@@ -22,6 +22,7 @@ from ledgerscope.plans import scams as S
 from ledgerscope.plans.contracts import listing_counts
 from ledgerscope.sinks import storage
 from ledgerscope.sinks.json import RunFolder, publish_results, read_json_result
+from ledgerscope.sinks.versioned import VersionedTable
 from ledgerscope.sources import Ledger
 from ledgerscope.sources import ledger as L
 
@@ -199,19 +200,19 @@ TYPED_TABLES = (
 )
 
 
-def _write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def load_typed_ledger_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the typed tables and quarantine tables; list each with its row count.
 
     Tables are Parquet with their declared column types (values stay
-    DECIMAL(38,0)). Each input is parsed once and kept on executors (memory,
-    then disk) while its tables are written. A rerun replaces every table, so
-    output left by a stopped run is overwritten rather than appended to.
+    DECIMAL(38,0)). The nine tables of one load are committed together as a
+    new version of ``out_root`` (see ``ledgerscope.sinks.versioned``); the
+    current tables are those of the latest committed version, so a rerun
+    replaces them all and a load stopped midway is never visible. Each input
+    is parsed once and kept on executors (memory, then disk) while its tables
+    are written.
     """
     out_root = (out_root or storage.shared_folder(spark, "ledgerscope/typed-tables")).rstrip("/")
+    versions = VersionedTable(spark, out_root)
     ledger = Ledger(spark, root)
     tx = L.parse_transactions(ledger.tx_lines).persist(StorageLevel.MEMORY_AND_DISK)
     blocks = L.parse_blocks(ledger.block_lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -233,13 +234,13 @@ def load_typed_ledger_tables(spark: SparkSession, root: str, out_root: str | Non
         "scam_quarantine": scams.where(F.col("reason").isNotNull()).select(*q),
     }
     try:
-        for name in TYPED_TABLES:
-            _write_table(tables[name], f"{out_root}/{name}")
+        version = versions.commit({name: tables[name] for name in TYPED_TABLES})
     finally:
         tx.unpersist()
         blocks.unpersist()
+    folder = versions.location(version)
     parts = [
-        spark.read.parquet(f"{out_root}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows"
         )
         for name in TYPED_TABLES

@@ -5,16 +5,18 @@ Each result is written as JSON Lines with named columns. Exact integers
 without loss when the reader declares the schema, which ``read_json_result``
 does.
 
-A run folder groups the results of one run under ``<root>/<run_id>``. Results
-are first written to ``<root>/_staging/<run_id>`` (Hadoop and Spark skip
-folders whose names start with an underscore), and the whole folder is renamed
-into place only when every result is complete. A stopped run therefore never
-leaves a partial run folder; restarting it with the same run id rewrites the
-staging results and publishes once.
+A run folder groups the results of one run under ``<root>/<run_id>``. Each
+attempt writes its results to a fresh ``<root>/_staging/<run_id>-<attempt>``
+(Hadoop and Spark skip folders whose names start with an underscore), and the
+whole folder is renamed into place only when every result is complete. A
+stopped attempt therefore never leaves a partial run folder; restarting with
+the same run id writes a new attempt and publishes once. Nothing is
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +28,12 @@ STAGING = "_staging"
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as JSON Lines at ``path``, replacing what a previous attempt left there.
+    """Write ``df`` as JSON Lines at ``path``, which must not exist yet.
 
     ``single_file`` coalesces to one part file, for small report results only.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    out.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def read_json_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -48,6 +50,7 @@ class RunFolder:
         self.run_id = run_id or storage.new_run_id()
         if "/" in self.run_id or ":" in self.run_id:
             raise ValueError("run ids may not contain '/' or ':'")
+        self.attempt = uuid.uuid4().hex[:8]
 
     @property
     def path(self) -> str:
@@ -55,7 +58,7 @@ class RunFolder:
 
     @property
     def staging(self) -> str:
-        return f"{self.root}/{STAGING}/{self.run_id}"
+        return f"{self.root}/{STAGING}/{self.run_id}-{self.attempt}"
 
     def is_published(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/{storage.COMPLETE_MARKER}")

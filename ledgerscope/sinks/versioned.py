@@ -1,15 +1,18 @@
 """A table kept as numbered, committed versions on any Hadoop-compatible storage.
 
-Each merge writes a complete new version ``<path>/v=<n>/<part>`` and then a
-commit marker. Readers use the highest committed version, so a merge stopped
-before its marker is invisible and the next attempt simply writes that version
-again. A version may hold several parts written together, such as the table
-and the list of input files already merged into it, which makes a replayed
-batch detectable and harmless.
+Each commit writes a complete new version into a folder of its own,
+``<path>/v=<n>-<attempt>/<part>``, and then a commit marker. Readers use the
+highest committed version, so a commit stopped before its marker is invisible;
+the next attempt writes a fresh folder rather than touching the stopped one.
+Nothing is overwritten or deleted. A version may hold several parts written
+together, such as a table and the list of input files already merged into it,
+which makes a replayed batch detectable and harmless.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.sinks import storage
@@ -22,32 +25,44 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:08d}"
+    def _committed(self) -> list[tuple[int, str]]:
+        found = []
+        for name in storage.list_names(self.spark, self.path):
+            if not name.startswith(_PREFIX):
+                continue
+            number = name[len(_PREFIX):].split("-", 1)[0]
+            if number.isdigit() and storage.exists(self.spark, f"{self.path}/{name}/{storage.COMPLETE_MARKER}"):
+                found.append((int(number), name))
+        return sorted(found)
 
     def latest(self) -> int | None:
         """The highest committed version, or None for a new table."""
-        committed = []
-        for name in storage.list_names(self.spark, self.path):
-            if name.startswith(_PREFIX) and storage.exists(
-                self.spark, f"{self.path}/{name}/{storage.COMPLETE_MARKER}"
-            ):
-                committed.append(int(name[len(_PREFIX):]))
-        return max(committed) if committed else None
+        committed = self._committed()
+        return committed[-1][0] if committed else None
+
+    def location(self, version: int | None = None) -> str | None:
+        """Folder of ``version`` (default: the latest committed one), or None."""
+        committed = self._committed()
+        if not committed:
+            return None
+        if version is None:
+            return f"{self.path}/{committed[-1][1]}"
+        for number, name in reversed(committed):
+            if number == version:
+                return f"{self.path}/{name}"
+        raise KeyError(f"no committed version {version} under {self.path}")
 
     def read(self, part: str, version: int | None = None) -> DataFrame | None:
         """Part ``part`` of ``version`` (default: the latest committed one), or None."""
-        version = self.latest() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self._version_path(version)}/{part}")
+        folder = self.location(version)
+        return None if folder is None else self.spark.read.parquet(f"{folder}/{part}")
 
     def commit(self, parts: dict[str, DataFrame]) -> int:
         """Write every part as the next version, then mark it committed; returns the version."""
         current = self.latest()
         version = 1 if current is None else current + 1
-        base = self._version_path(version)
+        base = f"{self.path}/{_PREFIX}{version:08d}-{uuid.uuid4().hex[:8]}"
         for part, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{base}/{part}")
+            df.write.mode("errorifexists").parquet(f"{base}/{part}")
         storage.touch(self.spark, f"{base}/{storage.COMPLETE_MARKER}")
         return version

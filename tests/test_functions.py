@@ -32,6 +32,7 @@ def python_int(text: str):
 # spaces of several kinds, and characters that must be rejected.
 ALPHABET = "0123456789" + "٠١٢٣٤٥٦٧٨٩" + "０１２３" + "𝟎𝟏𝟗" + "+-_ \t\n\x1c  .,eEx"
 
+# Made-up field texts, malformed on purpose, covering each part of the rule.
 CASES = [
     "0", "-0", "+7", "007", " 12 ", "\t5\n", "1_000", "1__0", "_1", "1_", "+_1", "١٢٣", "１２", "\x1c9\x1f",
     "  42　", "1.5", "1e3", "21000.0", "", " ", "-", "+", "n/a", "0x10", "12 3", "9" * 38, "9" * 39,

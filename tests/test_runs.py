@@ -10,6 +10,7 @@ from ledgerscope import jobs
 from ledgerscope.plans import runs
 from ledgerscope.sinks import storage
 from ledgerscope.sinks.json import RunFolder, read_json_result
+from ledgerscope.sinks.versioned import VersionedTable
 
 
 def test_report_run_matches_queries_and_publishes_once(spark, data_dir, scratch):
@@ -76,7 +77,9 @@ def test_typed_tables_replace_on_rerun(spark, data_dir, scratch):
     assert first["transactions"] == jobs.clean_transactions(spark, folder).count()
     assert first["tx_quarantine"] == jobs.transaction_line_quarantine(spark, folder).count()
     assert first["scam_quarantine"] == jobs.scam_line_quarantine(spark, folder).count()
-    written = spark.read.parquet(f"{scratch}/transactions")
+    tables = VersionedTable(spark, scratch)
+    assert tables.latest() == 2
+    written = tables.read("transactions")
     assert dict(written.dtypes)["value"] == "decimal(38,0)"
     expected = jobs.clean_transactions(spark, folder).agg(F.sum("value")).collect()[0][0]
     assert written.agg(F.sum("value")).collect()[0][0] == expected
