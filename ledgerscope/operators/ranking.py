@@ -4,10 +4,13 @@
 each task keeps its own ``k`` best rows and only those reach the final merge.
 
 ``rank_desc`` ranks every row without a window over the whole table, which
-would move all rows into one task. Rows are range-partitioned on the measure,
-so equal values always share a partition; each partition is ranked on its own,
-and the rows of the earlier partitions are added as an offset. The only values
-brought to the driver are the per-partition row counts.
+would move all rows into one task, and without gathering equal values into one
+task either. Rows are first reduced to their distinct measure values with a
+count each. Those values are range-partitioned and ranked within each
+partition, where a value's rank is one plus the rows of all greater values:
+the rows of earlier partitions plus a running sum inside its own. The ranks
+are then joined back to the rows on the measure. The only numbers brought to
+the driver are the per-partition row counts.
 """
 
 from __future__ import annotations
@@ -15,7 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.joins import broadcast_if_bounded
+
 _PID = "_pid"
+_N = "_n"
+_V = "_value"
 
 
 def top_k(df: DataFrame, measure: str, key: str, k: int = 10) -> DataFrame:
@@ -26,19 +33,23 @@ def top_k(df: DataFrame, measure: str, key: str, k: int = 10) -> DataFrame:
 
 
 def rank_desc(df: DataFrame, measure: str, rank_col: str = "rank") -> DataFrame:
-    """Add SQL ``RANK()`` by descending ``measure``: ties share the lowest rank, then it skips.
+    """Add SQL ``RANK()`` by descending ``measure`` (nulls last): ties share the lowest rank, then it skips.
 
-    The ranked rows are checkpointed so the partition counts and the ranks come
-    from the same partitioning; the checkpoint also cuts the lineage.
+    The ranked values are checkpointed so the partition counts and the ranks
+    come from the same partitioning; the checkpoint also cuts the lineage.
     """
-    order = F.col(measure).desc_nulls_last()
-    ordered = df.repartitionByRange(order).select("*", F.spark_partition_id().alias(_PID))
-    ordered = ordered.checkpoint(eager=True)
-    counts = sorted(ordered.groupBy(_PID).count().collect())
+    order = F.col(_V).desc_nulls_last()
+    values = df.groupBy(F.col(measure).alias(_V)).agg(F.count(F.lit(1)).alias(_N))
+    ordered = values.repartitionByRange(order).select("*", F.spark_partition_id().alias(_PID)).checkpoint()
+    counts = sorted((r[0], r[1]) for r in ordered.groupBy(_PID).agg(F.sum(_N)).collect())
     offsets, seen = [], 0
     for pid, n in counts:
         offsets += [F.lit(pid), F.lit(seen)]
         seen += n
     offset_of = F.coalesce(F.try_element_at(F.create_map(*offsets), F.col(_PID)), F.lit(0)) if offsets else F.lit(0)
-    local = F.rank().over(Window.partitionBy(_PID).orderBy(order))
-    return ordered.select(*df.columns, (local + offset_of).cast("int").alias(rank_col)).drop(_PID)
+    greater = Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(_N).over(greater), F.lit(0))
+    ranks = ordered.select(_V, (offset_of + before + 1).cast("int").alias(rank_col))
+    ranks, _ = broadcast_if_bounded(ranks)
+    joined = df.join(ranks, df[measure].eqNullSafe(ranks[_V]))
+    return joined.select(*[df[c] for c in df.columns], rank_col)

@@ -137,3 +137,12 @@ def test_empty_inputs_give_no_rows(make_lines):
     short_blocks = L.clean_blocks(make_lines(G.BLOCKS[-1:]))
     assert rows(B.block_hash_field_overhead(short_blocks)) == []
     assert rows(B.top_miners_by_size(L.clean_sized_blocks(make_lines(G.BLOCKS[:1])))) == []
+
+
+def test_rank_shares_ranks_on_ties_and_puts_nulls_last(spark):
+    from ledgerscope.operators.ranking import rank_desc
+
+    rows = [("a", 5), ("b", 9), ("c", 5), ("d", None), ("e", 1), ("f", 9), ("g", 5)]
+    df = spark.createDataFrame(rows, "k string, v bigint").repartition(3)
+    got = {r.k: r.rank for r in rank_desc(df, "v").collect()}
+    assert got == {"b": 1, "f": 1, "a": 3, "c": 3, "g": 3, "e": 6, "d": 7}
