@@ -31,16 +31,19 @@ def payments_to_listed(
     listings: DataFrame,
     keys: Sequence[Column | str] = (),
     extra_aggs: Sequence[Column] = (),
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Per listed address (and ``keys``): matching transactions and their exact wei.
 
-    ``listings`` holds one row per listing key with an ``address`` column. When
-    the listed addresses are few enough to broadcast, transactions are filtered
-    against them map-side before any shuffle; otherwise transactions are reduced
-    per address first and the two reductions are joined.
+    ``listings`` holds an ``address`` column; ``lines`` are the raw listing
+    rows it was derived from (default: ``listings``), used for the broadcast
+    size check. When the listed addresses are few enough to broadcast,
+    transactions are filtered against them map-side before any shuffle;
+    otherwise transactions are reduced per address first and the two
+    reductions are joined.
     """
     addresses = listings.select("address").distinct()
-    small, bounded = broadcast_if_bounded(addresses)
+    small, bounded = broadcast_if_bounded(addresses, rows_from=listings if lines is None else lines)
     tx = transactions
     if bounded:
         tx = tx.join(small, tx.to_address == small.address, "left_semi")
@@ -84,7 +87,8 @@ def contract_transactions(transactions: DataFrame, contracts: DataFrame) -> Data
 def contract_pair_totals(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contract address: pairs and exact wei summed over all pairs (listings multiply)."""
     listed = listing_counts(contracts)
-    paid = payments_to_listed(transactions, listed)
+    paid = payments_to_listed(transactions, listed, lines=contracts)
+    listed, _ = broadcast_if_bounded(listed, rows_from=contracts)
     joined = paid.join(listed, "address")
     return joined.select(
         "address",

@@ -59,7 +59,9 @@ def scam_payments(transactions: DataFrame, scams: DataFrame) -> DataFrame:
         listed,
         [month_key(F.col("ts")).alias(_M)],
         [F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")],
+        lines=scams,
     )
+    listed, _ = broadcast_if_bounded(listed, rows_from=scams)
     joined = paid.join(listed, "address")
     return joined.select(
         "address",
@@ -196,7 +198,7 @@ def shared_scam_addresses(scams: DataFrame) -> DataFrame:
 def top_scam_addresses_by_value(transactions: DataFrame, scams: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` scam addresses that received the most wei, each transaction counted once."""
     ids = scams.groupBy("address").agg(F.count_distinct("scam_id").alias("n_scams"))
-    paid = payments_to_listed(transactions, ids)
+    paid = payments_to_listed(transactions, ids, lines=scams)
     totals = paid.join(ids, "address").select(
         "address", F.col("total").alias("total_value"), F.col("n").alias("n_transactions"), "n_scams"
     )
@@ -209,7 +211,7 @@ def scam_share_of_monthly_value(transactions: DataFrame, scams: DataFrame) -> Da
         F.sum("value").alias("total")
     )
     addresses = scams.select("address").distinct().withColumn("_scam", F.lit(True))
-    addresses, _ = broadcast_if_bounded(addresses)
+    addresses, _ = broadcast_if_bounded(addresses, rows_from=scams)
     flagged = per.join(addresses, "address", "left")
     agg = flagged.groupBy(_M).agg(
         F.sum("total").alias("total_value"),
@@ -232,7 +234,8 @@ def scam_address_case_mismatch(transactions: DataFrame, scams: DataFrame) -> Dat
         .where(F.col("address") != F.col("lower_address"))
     )
     wanted = mixed.select("address").union(mixed.select(F.col("lower_address").alias("address"))).distinct()
-    paid = payments_to_listed(transactions, wanted)
+    # Each scam line adds at most two wanted addresses (as written and in lower case).
+    paid = payments_to_listed(transactions, wanted, lines=scams.select("address").unionByName(scams.select("address")))
     exact = paid.select("address", F.col("n").alias("n_exact"))
     lower = paid.select(F.col("address").alias("lower_address"), F.col("n").alias("n_lower"), F.col("total").alias("value_lower"))
     out = mixed.join(exact, "address", "left").join(lower, "lower_address", "left")

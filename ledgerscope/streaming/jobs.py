@@ -149,7 +149,8 @@ def stream_top_contracts_by_value(spark: SparkSession, root: str, folder: str |
     each arriving transaction adds its value times that count.
     """
     folder = folder or stream_folder(spark, "contracts", root)
-    listed, _ = broadcast_if_bounded(listing_counts(L.clean_contracts(Ledger(spark, root).contract_lines)))
+    contracts = L.clean_contracts(Ledger(spark, root).contract_lines)
+    listed, _ = broadcast_if_bounded(listing_counts(contracts), rows_from=contracts)
     tx = L.valid_transactions(read_line_stream(spark, root, "tx_lines"))
     pairs = tx.join(listed, tx.to_address == listed.address)
     updates = pairs.groupBy("address").agg(
@@ -164,7 +165,7 @@ def stream_scam_value_by_category(spark: SparkSession, root: str, folder: str |
     """Wei and pairs per scam category (as written) and UTC month, kept current as lines arrive."""
     folder = folder or stream_folder(spark, "scam_categories", root)
     scams = L.clean_scams(Ledger(spark, root).scam_lines)
-    listed, _ = broadcast_if_bounded(listing_counts(scams, "address", "category"))
+    listed, _ = broadcast_if_bounded(listing_counts(scams, "address", "category"), rows_from=scams)
     tx = L.valid_scam_transactions(read_line_stream(spark, root, "tx_lines"))
     pairs = tx.join(listed, tx.to_address == listed.address)
     updates = pairs.groupBy("category", month_key(F.col("ts")).alias("month_key")).agg(

@@ -129,3 +129,40 @@ def test_report_matches_reference_sql(spark, data_dir, sf, name):
     got = job(spark, folder)
     want = duckdb_rows(folder, sql)
     assert_same_rows(got.collect(), want)
+
+
+JOINED = [
+    "contract_transactions",
+    "top_contracts_by_value",
+    "top_contracts_by_transaction_count",
+    "monthly_contract_value",
+    "scam_transactions",
+    "top_scams_by_value",
+    "scam_report",
+    "monthly_value_by_category",
+    "scam_activity_span",
+    "top_scam_addresses_by_value",
+    "scam_share_of_monthly_value",
+    "scam_address_case_mismatch",
+    "scams_without_payments",
+    "miners_ranked_by_size",
+]
+
+
+@pytest.mark.parametrize("name", JOINED)
+def test_shuffled_joins_match_reference_sql(spark, data_dir, monkeypatch, name):
+    """With no side small enough to broadcast, reports take the shuffle path and still match."""
+    from ledgerscope.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job, sql = CASES[name]
+        folder = f"{data_dir}/odd"
+        got = job(spark, folder)
+        plan = (got.write.format("noop").mode("overwrite").save(), got._jdf.queryExecution().executedPlan().toString())[1]
+        assert "BroadcastExchange" not in plan or name == "scam_report"
+        assert_same_rows(got.collect(), duckdb_rows(folder, sql))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
