@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import parse_long, payload_length
-from ledgerscope.operators.aggregate import exact_mean
+from ledgerscope.operators.aggregate import exact_mean, sum_and_count
 from ledgerscope.operators.ranking import rank_desc, top_k
+from ledgerscope.operators.rows import unpivot_measures
 from ledgerscope.sources.ledger import BLOCK_WIDTH, HASH_FIELDS
 from ledgerscope.sources.ledger_sql import integer_text_sql, with_tables
 
@@ -60,18 +61,16 @@ def block_hash_field_overhead(blocks: DataFrame) -> DataFrame:
     One pass computes all five sums and the count; the five-row result is an
     unpivot of that single row. With no 19-field line there are no rows.
     """
-    sums = blocks.agg(
-        *[F.sum(payload_length(F.col(name))).alias(name) for name in HASH_FIELDS],
-        F.count(F.lit(1)).alias("n_rows"),
-    ).where(F.col("n_rows") > 0)
-    long = sums.unpivot("n_rows", list(HASH_FIELDS), "field", "total_chars")
+    lengths = blocks.select(*_payload_lengths(blocks))
+    sums = sum_and_count(lengths, HASH_FIELDS, "n_rows")
+    long = unpivot_measures(sums, ["n_rows"], HASH_FIELDS, "field", "total_chars")
     return long.select("field", F.col("total_chars").cast("bigint").alias("total_chars"), "n_rows").orderBy("field")
 
 
 def block_hash_measures_long(blocks: DataFrame) -> DataFrame:
     """One row per block line and hash field with the field's length minus two."""
     wide = blocks.select("src_file", "line_no", *_payload_lengths(blocks))
-    return wide.unpivot(["src_file", "line_no"], list(HASH_FIELDS), "field", "measure")
+    return unpivot_measures(wide, ["src_file", "line_no"], HASH_FIELDS, "field", "measure")
 
 
 def block_hash_payload_lengths(blocks: DataFrame) -> DataFrame:
