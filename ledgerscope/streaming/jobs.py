@@ -49,10 +49,14 @@ def read_line_stream(spark: SparkSession, root: str, name: str, files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+#: Layout version of stream state and results; a new version starts from fresh folders.
+STATE_VERSION = 1
+
+
 def stream_folder(spark: SparkSession, job: str, root: str) -> str:
     """Shared folder for one streaming job over one landing root (checkpoint and result)."""
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return storage.shared_folder(spark, f"ledgerscope/streams/{job}-{digest}")
+    return storage.shared_folder(spark, f"ledgerscope/streams/v{STATE_VERSION}/{job}-{digest}")
 
 
 def _upsert_by_key(spark: SparkSession, table_path: str, keys: list[str]):
@@ -113,11 +117,13 @@ def stream_monthly_totals(spark: SparkSession, root: str, folder: str | None = N
 
 def stream_monthly_transaction_count(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The monthly count of valid transactions, kept current as lines arrive."""
+    folder = folder or stream_folder(spark, "monthly_count", root)
     return stream_monthly_totals(spark, root, folder).select("month", "n_transactions")
 
 
 def stream_monthly_average_value(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Monthly count, exact total and mean value, kept current as lines arrive."""
+    folder = folder or stream_folder(spark, "monthly_average", root)
     totals = stream_monthly_totals(spark, root, folder)
     return totals.select(
         "month",
