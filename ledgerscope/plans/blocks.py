@@ -85,18 +85,22 @@ def block_hash_payload_lengths(blocks: DataFrame) -> DataFrame:
 def block_number_conflicts(parsed_blocks: DataFrame) -> DataFrame:
     """Block numbers held by two or more 19-field lines, and how much the copies disagree.
 
-    ``parsed_blocks`` is the output of ``parse_blocks``.
+    ``parsed_blocks`` is the output of ``parse_blocks``. Numbers held once are
+    dropped by a cheap count per number first, so the exact distinct counts,
+    which shuffle whole lines, only see the repeated numbers.
     """
     rows = parsed_blocks.where(F.col("n_fields") == BLOCK_WIDTH).select(
         parse_long(F.col("number_field")).alias("number"), "line", "hash", "src_file"
     )
-    agg = rows.where(F.col("number").isNotNull()).groupBy("number").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    rows = rows.where(F.col("number").isNotNull())
+    repeated = rows.groupBy("number").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
+    copies = rows.join(repeated.select("number"), "number", "left_semi")
+    agg = copies.groupBy("number").agg(
         F.count_distinct("line").alias("n_lines"),
         F.count_distinct("hash").alias("n_hashes"),
         F.count_distinct("src_file").alias("n_files"),
     )
-    return agg.where(F.col("n_rows") >= 2)
+    return repeated.join(agg, "number").select("number", "n_rows", "n_lines", "n_hashes", "n_files")
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
