@@ -25,6 +25,11 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` is proven to hold at most ``max_rows`` (default ``BROADCAST_MAX_ROWS``) rows."""
+    return has_at_most(df, BROADCAST_MAX_ROWS if max_rows is None else max_rows)
+
+
 def broadcast_if_bounded(
     df: DataFrame, max_rows: int | None = None, rows_from: DataFrame | None = None
 ) -> tuple[DataFrame, bool]:

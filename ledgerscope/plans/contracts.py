@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label, month_of
-from ledgerscope.operators.joins import broadcast_if_bounded
+from ledgerscope.operators.joins import broadcast_if_bounded, is_bounded
 from ledgerscope.operators.ranking import top_k
 from ledgerscope.sources.ledger_sql import with_tables
 
@@ -32,20 +32,23 @@ def payments_to_listed(
     keys: Sequence[Column | str] = (),
     extra_aggs: Sequence[Column] = (),
     lines: DataFrame | None = None,
+    bounded: bool | None = None,
 ) -> DataFrame:
     """Per listed address (and ``keys``): matching transactions and their exact wei.
 
     ``listings`` holds an ``address`` column; ``lines`` are the raw listing
     rows it was derived from (default: ``listings``), used for the broadcast
-    size check. When the listed addresses are few enough to broadcast,
-    transactions are filtered against them map-side before any shuffle;
-    otherwise transactions are reduced per address first and the two
-    reductions are joined.
+    size check unless the caller already made it (``bounded``). When the
+    listed addresses are few enough to broadcast, transactions are filtered
+    against them map-side before any shuffle; otherwise transactions are
+    reduced per address first and the two reductions are joined.
     """
     addresses = listings.select("address").distinct()
-    small, bounded = broadcast_if_bounded(addresses, rows_from=listings if lines is None else lines)
+    if bounded is None:
+        bounded = is_bounded(listings if lines is None else lines)
     tx = transactions
     if bounded:
+        small = F.broadcast(addresses)
         tx = tx.join(small, tx.to_address == small.address, "left_semi")
     per_address = tx.groupBy(F.col("to_address").alias("address"), *keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -87,9 +90,9 @@ def contract_transactions(transactions: DataFrame, contracts: DataFrame) -> Data
 def contract_pair_totals(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contract address: pairs and exact wei summed over all pairs (listings multiply)."""
     listed = listing_counts(contracts)
-    paid = payments_to_listed(transactions, listed, lines=contracts)
-    listed, _ = broadcast_if_bounded(listed, rows_from=contracts)
-    joined = paid.join(listed, "address")
+    bounded = is_bounded(contracts)
+    paid = payments_to_listed(transactions, listed, bounded=bounded)
+    joined = paid.join(F.broadcast(listed) if bounded else listed, "address")
     return joined.select(
         "address",
         (F.col("total") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),

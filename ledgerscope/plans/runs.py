@@ -11,6 +11,8 @@ table, and every result is derived from them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,12 +167,15 @@ def run_reports(
     if run.is_published():
         return run
     ledger = Ledger(spark, root)
-    tx = transaction_rollup(ledger.tx_lines).checkpoint(eager=True)
-    blocks = block_rollup(ledger.block_lines).checkpoint(eager=True)
-    contract_listings = listing_counts(L.clean_contracts(ledger.contract_lines)).checkpoint(eager=True)
-    scam_listings = listing_counts(L.clean_scams(ledger.scam_lines), "address", "scam_id", "category").checkpoint(
-        eager=True
-    )
+    reduced = [
+        transaction_rollup(ledger.tx_lines),
+        block_rollup(ledger.block_lines),
+        listing_counts(L.clean_contracts(ledger.contract_lines)),
+        listing_counts(L.clean_scams(ledger.scam_lines), "address", "scam_id", "category"),
+    ]
+    # One read of each input; the four reductions are independent jobs.
+    with ThreadPoolExecutor(max_workers=len(reduced)) as pool:
+        tx, blocks, contract_listings, scam_listings = pool.map(lambda df: df.checkpoint(eager=True), reduced)
     return publish_results(spark, report_results(tx, blocks, contract_listings, scam_listings, k), out_root, run.run_id)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label, month_of, short_month_key
-from ledgerscope.operators.joins import broadcast_if_bounded
+from ledgerscope.operators.joins import broadcast_if_bounded, is_bounded
 from ledgerscope.operators.ranking import top_k
 from ledgerscope.plans.contracts import listing_counts, payments_to_listed
 from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
@@ -54,15 +54,15 @@ def scam_payments(transactions: DataFrame, scams: DataFrame) -> DataFrame:
     n_pairs, total_value, min_ts, max_ts.
     """
     listed = listing_counts(scams, "address", "scam_id", "category")
+    bounded = is_bounded(scams)
     paid = payments_to_listed(
         transactions,
         listed,
         [month_key(F.col("ts")).alias(_M)],
         [F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")],
-        lines=scams,
+        bounded=bounded,
     )
-    listed, _ = broadcast_if_bounded(listed, rows_from=scams)
-    joined = paid.join(listed, "address")
+    joined = paid.join(F.broadcast(listed) if bounded else listed, "address")
     return joined.select(
         "address",
         "scam_id",

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -86,7 +87,10 @@ def publish_results(
     run = RunFolder(spark, root, run_id)
     if run.is_published():
         return run
-    for name, df in results:
-        run.write(name, df)
+    # The results are independent jobs; submitting them together lets the
+    # scheduler run their small stages side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for done in [pool.submit(run.write, name, df) for name, df in results]:
+            done.result()
     run.publish()
     return run
