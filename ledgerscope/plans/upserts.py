@@ -1,29 +1,29 @@
 """Incremental merges of newly landed export files into keyed tables.
 
-Files land one after another; each batch of whole files is merged into a table
-kept as committed versions (``ledgerscope.sinks.versioned``). Every version
-stores the merged table together with the names of the files merged so far, so
-a file that is offered again, for example after a stop, is recognised and
-skipped: the table does not change.
-
-The merge itself is a batch aggregate joined to the current table on its key,
-so each step costs the size of the batch plus the size of the table, never the
-history of all files.
+Files land one after another; each batch of whole files is reduced to one row
+per key and committed as a change set of a keyed table
+(``ledgerscope.sinks.changes``), together with the names of the files it
+merged. A file that is offered again, for example after a stop, is recognised
+and skipped, so the table does not change.
+
+Every merge here is associative (counts and sums add, first and last times
+take the minimum and maximum, the latest listing wins), so the current table is
+the fold of the change sets, and a commit costs the size of its batch rather
+than the size of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label
-from ledgerscope.sinks.versioned import VersionedTable
+from ledgerscope.sinks.changes import ChangeLogTable
 from ledgerscope.sources import ledger as L
 
-TABLE = "table"
 APPLIED = "applied_files"
 
 _APPLIED_SCHEMA = T.StructType([T.StructField("src_file", T.StringType(), False)])
@@ -43,37 +43,31 @@ def _batches(files: Sequence[str], size: int) -> Iterator[list[str]]:
         yield list(files[i : i + size])
 
 
-def _applied(spark: SparkSession, table: VersionedTable) -> tuple[DataFrame, set[str]]:
-    applied = table.read(APPLIED)
-    if applied is None:
-        return spark.createDataFrame([], _APPLIED_SCHEMA), set()
-    return applied, {r.src_file for r in applied.collect()}
-
-
 def merge_batches(
     spark: SparkSession,
     lines: DataFrame,
     table_path: str,
-    reduce_batch,
-    merge,
+    reduce_batch: Callable[[DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
     files_per_batch: int = 1,
-) -> VersionedTable:
+) -> ChangeLogTable:
     """Merge the files of ``lines`` in arrival order, ``files_per_batch`` at a time.
 
     ``reduce_batch(batch_lines)`` turns a batch's landing rows into keyed rows;
-    ``merge(current, reduced)`` combines them with the current table, which is
-    None for the first batch. Files already merged are skipped.
+    ``fold(rows)`` combines any number of such rows into one per key. Files
+    already merged are skipped; the applied file names are metadata, one row
+    per file.
     """
-    table = VersionedTable(spark, table_path)
+    table = ChangeLogTable(spark, table_path, fold)
     for batch in _batches(files_in_arrival_order(lines), files_per_batch):
-        applied_df, applied = _applied(spark, table)
+        applied_rows = table.read_part(APPLIED)
+        applied = set() if applied_rows is None else {r.src_file for r in applied_rows.collect()}
         new_files = [f for f in batch if f not in applied]
         if not new_files:
             continue
         reduced = reduce_batch(lines.where(F.col("src_file").isin(new_files)))
-        merged = merge(table.read(TABLE), reduced)
-        files = applied_df.unionByName(spark.createDataFrame([(f,) for f in new_files], _APPLIED_SCHEMA))
-        table.commit({TABLE: merged, APPLIED: files})
+        names = spark.createDataFrame([(f,) for f in new_files], _APPLIED_SCHEMA)
+        table.commit(reduced, **{APPLIED: names})
     return table
 
 
@@ -88,24 +82,17 @@ def _monthly_batch(batch_lines: DataFrame) -> DataFrame:
     return agg.select(month_label(F.col("_m"), "iso").alias("month"), "n_transactions", "total_value")
 
 
-def _merge_monthly(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if current is None:
-        return batch
-    a, b = current.alias("a"), batch.alias("b")
-    joined = a.join(b, F.col("a.month") == F.col("b.month"), "full")
-    return joined.select(
-        F.coalesce("a.month", "b.month").alias("month"),
-        (F.coalesce("a.n_transactions", F.lit(0)) + F.coalesce("b.n_transactions", F.lit(0))).alias("n_transactions"),
-        (F.coalesce("a.total_value", F.lit(0)) + F.coalesce("b.total_value", F.lit(0)))
-        .cast("decimal(38,0)")
-        .alias("total_value"),
+def _fold_monthly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month").agg(
+        F.sum("n_transactions").alias("n_transactions"),
+        F.sum("total_value").cast("decimal(38,0)").alias("total_value"),
     )
 
 
 def upsert_monthly_totals(spark: SparkSession, tx_lines: DataFrame, table_path: str, files_per_batch: int = 1) -> DataFrame:
     """Merge transaction files into monthly totals keyed by month; return the current table."""
-    table = merge_batches(spark, tx_lines, table_path, _monthly_batch, _merge_monthly, files_per_batch)
-    return table.read(TABLE)
+    table = merge_batches(spark, tx_lines, table_path, _monthly_batch, _fold_monthly, files_per_batch)
+    return table.read().orderBy("month")
 
 
 # --------------------------------------------------------------------------- contract registry
@@ -126,17 +113,12 @@ def _registry_batch(batch_lines: DataFrame) -> DataFrame:
     )
 
 
-def _merge_registry(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if current is None:
-        return batch
-    a, b = current.alias("a"), batch.alias("b")
-    joined = a.join(b, F.col("a.address") == F.col("b.address"), "full")
-    return joined.select(
-        F.coalesce("a.address", "b.address").alias("address"),
-        F.greatest(f"a.{_LATEST}", f"b.{_LATEST}").alias(_LATEST),
-        F.least("a.first_seen", "b.first_seen").alias("first_seen"),
-        F.greatest("a.last_seen", "b.last_seen").alias("last_seen"),
-        (F.coalesce("a.n_listings", F.lit(0)) + F.coalesce("b.n_listings", F.lit(0))).alias("n_listings"),
+def _fold_registry(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("address").agg(
+        F.max(_LATEST).alias(_LATEST),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_listings").alias("n_listings"),
     )
 
 
@@ -147,8 +129,7 @@ def upsert_contract_registry(
 
     bytecode comes from the latest listing by (ingested_at, src_file, line_no).
     """
-    table = merge_batches(spark, contract_lines, table_path, _registry_batch, _merge_registry, files_per_batch)
-    registry = table.read(TABLE)
-    return registry.select(
+    table = merge_batches(spark, contract_lines, table_path, _registry_batch, _fold_registry, files_per_batch)
+    return table.read().select(
         "address", F.col(f"{_LATEST}.bytecode").alias("bytecode"), "first_seen", "last_seen", "n_listings"
     )

@@ -1,0 +1,97 @@
+"""A keyed table kept as a compacted snapshot plus the change sets committed since.
+
+Each commit writes only its own rows, as one change set in a fresh folder
+``<path>/changes/c=<seq>-<attempt>`` with a commit marker, so a commit costs the
+size of its batch, not of the table. Reading folds the latest snapshot and the
+later change sets with ``fold``: a function that reduces rows to one per key,
+such as summing counts or keeping each key's latest row. Every
+``compact_every`` commits the folded table is written as a new snapshot
+``<path>/snapshots/s=<seq>-<attempt>``, which bounds what a read has to fold.
+
+A change set may carry extra parts written with it, such as the names of the
+files it merged. Nothing is overwritten or deleted; a commit stopped before
+its marker is invisible, and a retry writes a fresh folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerscope.sinks import storage
+
+ROWS = "rows"
+_CHANGES = "changes"
+_SNAPSHOTS = "snapshots"
+
+
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    found = []
+    for name in storage.list_names(spark, folder):
+        if not name.startswith(prefix):
+            continue
+        seq = name[len(prefix):].split("-", 1)[0]
+        if seq.isdigit() and storage.exists(spark, f"{folder}/{name}/{storage.COMPLETE_MARKER}"):
+            found.append((int(seq), f"{folder}/{name}"))
+    return sorted(found)
+
+
+class ChangeLogTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fold: Callable[[DataFrame], DataFrame],
+        compact_every: int = 16,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.fold = fold
+        self.compact_every = compact_every
+
+    def _changes(self) -> list[tuple[int, str]]:
+        return _committed(self.spark, f"{self.path}/{_CHANGES}", "c=")
+
+    def _snapshot(self) -> tuple[int, str] | None:
+        snapshots = _committed(self.spark, f"{self.path}/{_SNAPSHOTS}", "s=")
+        return snapshots[-1] if snapshots else None
+
+    def _pending(self) -> tuple[tuple[int, str] | None, list[str]]:
+        snapshot = self._snapshot()
+        after = snapshot[0] if snapshot else 0
+        return snapshot, [folder for seq, folder in self._changes() if seq > after]
+
+    def read_part(self, part: str) -> DataFrame | None:
+        """Union of ``part`` over the snapshot and the later change sets, unfolded; None if empty."""
+        snapshot, pending = self._pending()
+        folders = ([snapshot[1]] if snapshot else []) + pending
+        if not folders:
+            return None
+        return self.spark.read.parquet(*[f"{f}/{part}" for f in folders])
+
+    def read(self) -> DataFrame | None:
+        """The current table: the snapshot and later change sets folded to one row per key."""
+        rows = self.read_part(ROWS)
+        return None if rows is None else self.fold(rows)
+
+    def commit(self, rows: DataFrame, **parts: DataFrame) -> int:
+        """Append one change set (``rows`` plus any extra parts); returns its sequence number."""
+        changes = self._changes()
+        seq = (changes[-1][0] if changes else 0) + 1
+        base = f"{self.path}/{_CHANGES}/c={seq:010d}-{uuid.uuid4().hex[:8]}"
+        for name, df in {ROWS: rows, **parts}.items():
+            df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        storage.touch(self.spark, f"{base}/{storage.COMPLETE_MARKER}")
+        snapshot, pending = self._pending()
+        if len(pending) >= self.compact_every:
+            self._compact(seq, list(parts))
+        return seq
+
+    def _compact(self, seq: int, part_names: list[str]) -> None:
+        base = f"{self.path}/{_SNAPSHOTS}/s={seq:010d}-{uuid.uuid4().hex[:8]}"
+        self.read().write.mode("errorifexists").parquet(f"{base}/{ROWS}")
+        for name in part_names:
+            self.read_part(name).write.mode("errorifexists").parquet(f"{base}/{name}")
+        storage.touch(self.spark, f"{base}/{storage.COMPLETE_MARKER}")

@@ -6,11 +6,13 @@ running totals live in Spark's checkpointed state store, keyed by the report
 key (month, miner, address, category and month); there is no watermark, so a
 line that lands late still updates its month and nothing is dropped.
 
-Results are kept current in a versioned table (``ledgerscope.sinks.versioned``):
-each micro-batch emits, in ``update`` mode, the full current value of every
-key it touched, and those rows replace the keys' previous rows. Replaying a
-micro-batch after a stop rewrites the same values, so restarts neither lose
-nor double-count a line; the source offsets and state live in the checkpoint.
+Results are kept current in a keyed change-log table
+(``ledgerscope.sinks.changes``): each micro-batch emits, in ``update`` mode,
+the full current value of every key it touched, and commits only those rows;
+a read keeps each key's row from the latest micro-batch. Replaying a
+micro-batch after a stop commits the same values again, so restarts neither
+lose nor double-count a line; the source offsets and state live in the
+checkpoint.
 The quarantine stream appends to Spark's file sink, which commits each
 micro-batch exactly once.
 """
@@ -19,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,10 @@ from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.joins import broadcast_if_bounded
 from ledgerscope.plans.contracts import listing_counts
 from ledgerscope.sinks import storage
-from ledgerscope.sinks.versioned import VersionedTable
+from ledgerscope.sinks.changes import ChangeLogTable
 from ledgerscope.sources import LINE_SCHEMA, Ledger, landing_path
 from ledgerscope.sources import ledger as L
 
-TABLE = "table"
-
 
 def read_line_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Landing lines of table ``name`` under ``root`` as a stream, oldest files first.
@@ -50,7 +49,7 @@ def read_line_stream(spark: SparkSession, root: str, name: str, files_per_trigge
 
 
 #: Layout version of stream state and results; a new version starts from fresh folders.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def stream_folder(spark: SparkSession, job: str, root: str) -> str:
@@ -59,39 +58,53 @@ def stream_folder(spark: SparkSession, job: str, root: str) -> str:
     return storage.shared_folder(spark, f"ledgerscope/streams/v{STATE_VERSION}/{job}-{digest}")
 
 
-def _upsert_by_key(spark: SparkSession, table_path: str, keys: list[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            table = VersionedTable(spark, table_path)
-            current = table.read(TABLE)
-            merged = batch if current is None else current.join(batch, keys, "left_anti").unionByName(batch)
-            table.commit({TABLE: merged})
-        finally:
-            batch.unpersist()
+_BATCH = "_batch"
+
+
+def _latest_per_key(keys: list[str]):
+    """Fold change rows to each key's row from the latest micro-batch."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_row"))
+        return latest.select(*keys, "_row.*")
+
+    return fold
 
-    return write
+
+def _keyed_table(spark: SparkSession, folder: str, keys: list[str]) -> ChangeLogTable:
+    return ChangeLogTable(spark, f"{folder}/result", _latest_per_key(keys))
 
 
 def run_keyed_stream(
     spark: SparkSession, updates: DataFrame, keys: list[str], folder: str, wait: bool = True
-) -> VersionedTable:
-    """Run an aggregating stream until all available input is consumed; keep results by key."""
+) -> ChangeLogTable:
+    """Run an aggregating stream until all available input is consumed; keep results by key.
+
+    Each micro-batch commits only the keys it touched, tagged with its batch id;
+    a replayed micro-batch commits the same values again, which the fold keeps
+    once.
+    """
+    table = _keyed_table(spark, folder, keys)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+
     query = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(_upsert_by_key(spark, f"{folder}/result", keys))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     if wait:
         query.awaitTermination()
-    return VersionedTable(spark, f"{folder}/result")
+    return table
 
 
-def _current(spark: SparkSession, table: VersionedTable, empty_schema: str) -> DataFrame:
-    current = table.read(TABLE)
-    return current if current is not None else spark.createDataFrame([], empty_schema)
+def _current(spark: SparkSession, table: ChangeLogTable, empty_schema: str) -> DataFrame:
+    current = table.read()
+    return current.drop(_BATCH) if current is not None else spark.createDataFrame([], empty_schema)
 
 
 # --------------------------------------------------------------------------- monthly

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -102,3 +103,21 @@ def test_contract_registry_keeps_latest_bytecode(spark, make_lines, scratch):
     stored_twice = early.unionByName(early.where(F.col("line_no") == 1)).unionByName(late)
     again = {r.address: r for r in U.upsert_contract_registry(spark, stored_twice, f"{scratch}/registry2").collect()}
     assert again["0xa"].n_listings == 2
+
+
+def test_change_log_compacts_and_folds_to_the_same_table(spark, scratch):
+    from ledgerscope.sinks.changes import ChangeLogTable
+
+    def fold(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = ChangeLogTable(spark, f"{scratch}/changes", fold, compact_every=3)
+    want = {}
+    for i in range(8):
+        rows = [(f"k{j}", i + j) for j in range(i % 4 + 1)]
+        for k, n in rows:
+            want[k] = want.get(k, 0) + n
+        table.commit(spark.createDataFrame(rows, "k string, n bigint"))
+    assert {r.k: r.n for r in table.read().collect()} == want
+    snapshots = [n for n in os.listdir(f"{scratch}/changes/snapshots") if n.startswith("s=")]
+    assert len(snapshots) == 2
