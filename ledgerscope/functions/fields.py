@@ -14,8 +14,8 @@ FIELDS = "_f"
 
 
 def split_fields(line: Column) -> Column:
-    """All comma-separated fields of ``line``, empty ones kept."""
-    return F.split(line, ",", -1)
+    """All comma-separated fields of ``line``, empty ones kept; a null line splits like an empty one."""
+    return F.split(F.coalesce(line, F.lit("")), ",", -1)
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -24,7 +24,11 @@ from ledgerscope.sources.ledger_sql import integer_text_sql, with_tables
 
 
 def comma_field_count(line) -> F.Column:
-    """Fields of a line: its commas plus one, counted without building the split array."""
+    """Fields of a line: its commas plus one, counted without building the split array.
+
+    A null line counts as an empty one, with one field, as in the parsers.
+    """
+    line = F.coalesce(line, F.lit(""))
     return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
 
 

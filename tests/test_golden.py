@@ -146,3 +146,14 @@ def test_rank_shares_ranks_on_ties_and_puts_nulls_last(spark):
     df = spark.createDataFrame(rows, "k string, v bigint").repartition(3)
     got = {r.k: r.rank for r in rank_desc(df, "v").collect()}
     assert got == {"b": 1, "f": 1, "a": 3, "c": 3, "g": 3, "e": 6, "d": 7}
+
+
+def test_null_line_is_rejected_as_one_field(spark):
+    import datetime as dt
+
+    # Made-up landing rows: one valid line and one whose text is missing.
+    rows = [("f.csv", 1, dt.datetime(2020, 1, 1), G.TRANSACTIONS[1]), ("f.csv", 2, dt.datetime(2020, 1, 1), None)]
+    lines = spark.createDataFrame(rows, "src_file string, line_no bigint, ingested_at timestamp, line string")
+    assert L.clean_transactions(lines).count() == 1
+    rejected = L.transaction_line_quarantine(lines).collect()
+    assert [(r.line_no, r.n_fields, r.reason) for r in rejected] == [(2, 1, "field_count")]
