@@ -90,9 +90,16 @@ def contract_transactions(transactions: DataFrame, contracts: DataFrame) -> Data
 def contract_pair_totals(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contract address: pairs and exact wei summed over all pairs (listings multiply)."""
     listed = listing_counts(contracts)
-    bounded = is_bounded(contracts)
-    paid = payments_to_listed(transactions, listed, bounded=bounded)
-    joined = paid.join(F.broadcast(listed) if bounded else listed, "address")
+    if is_bounded(contracts):
+        # One map-side lookup of each transaction's listing count, then one aggregate.
+        small = F.broadcast(listed)
+        joined = transactions.join(small, transactions.to_address == small.address)
+        return joined.groupBy("address").agg(
+            F.sum(F.col("value") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),
+            F.sum("n_listings").alias("n_pairs"),
+        )
+    paid = payments_to_listed(transactions, listed, bounded=False)
+    joined = paid.join(listed, "address")
     return joined.select(
         "address",
         (F.col("total") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),

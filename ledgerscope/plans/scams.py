@@ -54,15 +54,24 @@ def scam_payments(transactions: DataFrame, scams: DataFrame) -> DataFrame:
     n_pairs, total_value, min_ts, max_ts.
     """
     listed = listing_counts(scams, "address", "scam_id", "category")
-    bounded = is_bounded(scams)
+    if is_bounded(scams):
+        # One map-side lookup of each transaction's listings, then one aggregate.
+        small = F.broadcast(listed)
+        pairs = transactions.join(small, transactions.to_address == small.address)
+        return pairs.groupBy("address", "scam_id", "category", month_key(F.col("ts")).alias(_M)).agg(
+            F.sum("n_listings").alias("n_pairs"),
+            F.sum(F.col("value") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),
+            F.min("ts").alias("min_ts"),
+            F.max("ts").alias("max_ts"),
+        )
     paid = payments_to_listed(
         transactions,
         listed,
         [month_key(F.col("ts")).alias(_M)],
         [F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")],
-        bounded=bounded,
+        bounded=False,
     )
-    joined = paid.join(F.broadcast(listed) if bounded else listed, "address")
+    joined = paid.join(listed, "address")
     return joined.select(
         "address",
         "scam_id",
