@@ -245,6 +245,14 @@ def block_number_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return B.block_number_conflicts(L.parse_blocks(Ledger(spark, root).block_lines))
 
 
+def monthly_block_summary(spark: SparkSession, root: str) -> DataFrame:
+    return B.monthly_block_summary(L.parse_blocks(Ledger(spark, root).block_lines))
+
+
+def monthly_miner_share(spark: SparkSession, root: str) -> DataFrame:
+    return B.monthly_miner_share(L.parse_blocks(Ledger(spark, root).block_lines))
+
+
 # --------------------------------------------------------------------------- scams
 
 

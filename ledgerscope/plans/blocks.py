@@ -1,16 +1,16 @@
-"""Block reports: miners ranked by block size and the space taken by hash fields."""
+"""Block reports: miners ranked by block size, the space taken by hash fields, and blocks over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import parse_long, payload_length
+from ledgerscope.functions import in_epoch_range, month_key, month_label, parse_long, payload_length
 from ledgerscope.operators.aggregate import exact_mean, sum_and_count
 from ledgerscope.operators.ranking import rank_desc, top_k
 from ledgerscope.operators.rows import unpivot_measures
 from ledgerscope.sources.ledger import BLOCK_WIDTH, HASH_FIELDS
-from ledgerscope.sources.ledger_sql import integer_text_sql, with_tables
+from ledgerscope.sources.ledger_sql import integer_text_sql, utc_month_sql, with_tables
 
 
 def miner_totals(blocks: DataFrame) -> DataFrame:
@@ -153,3 +153,66 @@ BLOCK_NUMBER_CONFLICTS_SQL = (
     + integer_text_sql("number_field")
     + " AS BIGINT) AS number FROM blocks) WHERE number IS NOT NULL GROUP BY number HAVING count(*) >= 2"
 )
+
+
+# --------------------------------------------------------------------------- blocks over time
+
+
+def timed_sized_blocks(parsed_blocks: DataFrame) -> DataFrame:
+    """Sized blocks whose timestamp (field 16) is an integer epoch time in UTC years 1 to 9999.
+
+    ``parsed_blocks`` is the output of ``parse_blocks``. Adds ``ts``.
+    """
+    ts = parse_long(F.col("timestamp_field"))
+    rows = parsed_blocks.where(F.col("reason").isNull()).select("miner", "size", ts.alias("ts"))
+    return rows.where(in_epoch_range(F.col("ts")))
+
+
+def monthly_block_summary(parsed_blocks: DataFrame) -> DataFrame:
+    """Per UTC month of the block time: blocks, total and mean size, and distinct miners."""
+    blocks = timed_sized_blocks(parsed_blocks)
+    agg = blocks.groupBy(month_key(F.col("ts")).alias("_m")).agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.sum("size").alias("total_size"),
+        F.count_distinct("miner").alias("n_miners"),
+    )
+    return agg.orderBy("_m").select(
+        month_label(F.col("_m"), "iso").alias("month"),
+        "n_blocks",
+        "total_size",
+        exact_mean(F.col("total_size"), F.col("n_blocks")).alias("avg_size"),
+        "n_miners",
+    )
+
+
+def monthly_miner_share(parsed_blocks: DataFrame) -> DataFrame:
+    """Per UTC month and miner: total valid block size and its share of the month's total.
+
+    The month total is a window over the reduced (month, miner) rows,
+    partitioned by month, never over raw blocks.
+    """
+    blocks = timed_sized_blocks(parsed_blocks)
+    per = blocks.groupBy(month_key(F.col("ts")).alias("_m"), "miner").agg(F.sum("size").alias("total_size"))
+    month_total = F.sum("total_size").over(Window.partitionBy("_m"))
+    share = F.when(month_total != 0, F.col("total_size").cast("double") / month_total.cast("double"))
+    return per.select(month_label(F.col("_m"), "iso").alias("month"), "miner", "total_size", share.alias("share"))
+
+
+_TIMED_BLOCKS = (
+    "SELECT miner, size, TRY_CAST("
+    + integer_text_sql("f[17]")
+    + " AS BIGINT) AS ts FROM block_fields WHERE n_fields = 19 AND size IS NOT NULL"
+)
+
+MONTHLY_BLOCK_SUMMARY_SQL = with_tables("block_fields") + (
+    f"SELECT {utc_month_sql('ts')} AS month, count(*) AS n_blocks, CAST(sum(size) AS BIGINT) AS total_size, "
+    "CAST(sum(size) AS DOUBLE) / count(*) AS avg_size, count(DISTINCT miner) AS n_miners "
+    f"FROM ({_TIMED_BLOCKS}) WHERE ts BETWEEN -62135596800 AND 253402300799 GROUP BY 1"
+)
+
+MONTHLY_MINER_SHARE_SQL = with_tables("block_fields") + (
+    "SELECT month, miner, total_size, CASE WHEN sum(total_size) OVER (PARTITION BY month) <> 0 "
+    "THEN CAST(total_size AS DOUBLE) / CAST(sum(total_size) OVER (PARTITION BY month) AS DOUBLE) END AS share "
+    f"FROM (SELECT {utc_month_sql('ts')} AS month, miner, CAST(sum(size) AS BIGINT) AS total_size "
+    f"FROM ({_TIMED_BLOCKS}) WHERE ts BETWEEN -62135596800 AND 253402300799 GROUP BY 1, 2)"
+)

@@ -170,6 +170,7 @@ def parse_blocks(lines: DataFrame) -> DataFrame:
         field(1).alias("hash"),
         *[field(4 + i).alias(name) for i, name in enumerate(HASH_FIELDS)],
         field(9).alias("miner"),
+        field(16).alias("timestamp_field"),
         reason.alias("reason"),
     )
     return parsed.drop(FIELDS)

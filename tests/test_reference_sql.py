@@ -60,6 +60,8 @@ CASES = {
     "block_hash_measures_long": (jobs.block_hash_measures_long, B.BLOCK_HASH_MEASURES_LONG_SQL),
     "block_hash_payload_lengths": (jobs.block_hash_payload_lengths, B.BLOCK_HASH_PAYLOAD_LENGTHS_SQL),
     "block_number_conflicts": (jobs.block_number_conflicts, B.BLOCK_NUMBER_CONFLICTS_SQL),
+    "monthly_block_summary": (jobs.monthly_block_summary, B.MONTHLY_BLOCK_SUMMARY_SQL),
+    "monthly_miner_share": (jobs.monthly_miner_share, B.MONTHLY_MINER_SHARE_SQL),
     "scam_transactions": (jobs.scam_transactions, S.SCAM_TRANSACTIONS_SQL),
     "top_scams_by_value": (jobs.top_scams_by_value, S.TOP_SCAMS_BY_VALUE_SQL),
     "top_scam_categories": (jobs.top_scam_categories, S.TOP_SCAM_CATEGORIES_SQL),
