@@ -55,19 +55,18 @@ def merge_batches(
 
     ``reduce_batch(batch_lines)`` turns a batch's landing rows into keyed rows;
     ``fold(rows)`` combines any number of such rows into one per key. Files
-    already merged are skipped; the applied file names are metadata, one row
-    per file.
+    already merged are skipped. The applied file names are metadata, one row
+    per file, read once; this merge is the table's only writer.
     """
     table = ChangeLogTable(spark, table_path, fold)
-    for batch in _batches(files_in_arrival_order(lines), files_per_batch):
-        applied_rows = table.read_part(APPLIED)
-        applied = set() if applied_rows is None else {r.src_file for r in applied_rows.collect()}
-        new_files = [f for f in batch if f not in applied]
-        if not new_files:
-            continue
-        reduced = reduce_batch(lines.where(F.col("src_file").isin(new_files)))
-        names = spark.createDataFrame([(f,) for f in new_files], _APPLIED_SCHEMA)
+    applied_rows = table.read_part(APPLIED)
+    applied = set() if applied_rows is None else {r.src_file for r in applied_rows.collect()}
+    pending = [f for f in files_in_arrival_order(lines) if f not in applied]
+    for batch in _batches(pending, files_per_batch):
+        reduced = reduce_batch(lines.where(F.col("src_file").isin(batch)))
+        names = spark.createDataFrame([(f,) for f in batch], _APPLIED_SCHEMA)
         table.commit(reduced, **{APPLIED: names})
+        applied.update(batch)
     return table
 
 
