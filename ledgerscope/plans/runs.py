@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,15 +211,15 @@ def load_typed_ledger_tables(spark: SparkSession, root: str, out_root: str | Non
     DECIMAL(38,0)). The nine tables of one load are committed together as a
     new version of ``out_root`` (see ``ledgerscope.sinks.versioned``); the
     current tables are those of the latest committed version, so a rerun
-    replaces them all and a load stopped midway is never visible. Each input
-    is parsed once and kept on executors (memory, then disk) while its tables
-    are written.
+    replaces them all and a load stopped midway is never visible. Each table
+    is written straight from the parse of its input; nothing is cached, so
+    executor memory does not grow with the input.
     """
     out_root = (out_root or storage.shared_folder(spark, "ledgerscope/typed-tables")).rstrip("/")
     versions = VersionedTable(spark, out_root)
     ledger = Ledger(spark, root)
-    tx = L.parse_transactions(ledger.tx_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks = L.parse_blocks(ledger.block_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    tx = L.parse_transactions(ledger.tx_lines)
+    blocks = L.parse_blocks(ledger.block_lines)
     contracts = L.parse_contracts(ledger.contract_lines)
     scams = L.parse_scams(ledger.scam_lines)
     q = list(L.QUARANTINE_COLUMNS)
@@ -238,11 +237,7 @@ def load_typed_ledger_tables(spark: SparkSession, root: str, out_root: str | Non
         "scams": scams.where(F.col("reason").isNull()).select("src_file", "line_no", "scam_id", "category", "address"),
         "scam_quarantine": scams.where(F.col("reason").isNotNull()).select(*q),
     }
-    try:
-        version = versions.commit({name: tables[name] for name in TYPED_TABLES})
-    finally:
-        tx.unpersist()
-        blocks.unpersist()
+    version = versions.commit({name: tables[name] for name in TYPED_TABLES})
     folder = versions.location(version)
     parts = [
         spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -47,25 +47,31 @@ def merge_batches(
     spark: SparkSession,
     lines: DataFrame,
     table_path: str,
-    reduce_batch: Callable[[DataFrame], DataFrame],
+    reduce_by_file: Callable[[DataFrame], DataFrame],
     fold: Callable[[DataFrame], DataFrame],
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> ChangeLogTable:
     """Merge the files of ``lines`` in arrival order, ``files_per_batch`` at a time.
 
-    ``reduce_batch(batch_lines)`` turns a batch's landing rows into keyed rows;
-    ``fold(rows)`` combines any number of such rows into one per key. Files
-    already merged are skipped. The applied file names are metadata, one row
-    per file, read once; this merge is the table's only writer.
+    ``reduce_by_file(lines)`` turns landing rows into keyed rows that also
+    carry ``src_file``; ``fold(rows)`` combines any number of keyed rows into
+    one per key. Files already merged are skipped. The pending files are
+    reduced in one pass, checkpointed, and each batch's change set is folded
+    from that small table, so the landing table is read once however many
+    batches there are. The applied file names are metadata, one row per file,
+    read once; this merge is the table's only writer.
     """
     table = ChangeLogTable(spark, table_path, fold)
     applied_rows = table.read_part(APPLIED)
     applied = set() if applied_rows is None else {r.src_file for r in applied_rows.collect()}
     pending = [f for f in files_in_arrival_order(lines) if f not in applied]
+    if not pending:
+        return table
+    by_file = reduce_by_file(lines.where(F.col("src_file").isin(pending))).checkpoint(eager=True)
     for batch in _batches(pending, files_per_batch):
-        reduced = reduce_batch(lines.where(F.col("src_file").isin(batch)))
+        rows = fold(by_file.where(F.col("src_file").isin(batch)).drop("src_file"))
         names = spark.createDataFrame([(f,) for f in batch], _APPLIED_SCHEMA)
-        table.commit(reduced, **{APPLIED: names})
+        table.commit(rows, **{APPLIED: names})
         applied.update(batch)
     return table
 
@@ -73,12 +79,12 @@ def merge_batches(
 # --------------------------------------------------------------------------- monthly totals
 
 
-def _monthly_batch(batch_lines: DataFrame) -> DataFrame:
-    tx = L.valid_transactions(batch_lines)
-    agg = tx.groupBy(month_key(F.col("ts")).alias("_m")).agg(
+def _monthly_by_file(lines: DataFrame) -> DataFrame:
+    tx = L.valid_transactions(lines)
+    agg = tx.groupBy("src_file", month_key(F.col("ts")).alias("_m")).agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum("value").alias("total_value")
     )
-    return agg.select(month_label(F.col("_m"), "iso").alias("month"), "n_transactions", "total_value")
+    return agg.select("src_file", month_label(F.col("_m"), "iso").alias("month"), "n_transactions", "total_value")
 
 
 def _fold_monthly(rows: DataFrame) -> DataFrame:
@@ -88,9 +94,9 @@ def _fold_monthly(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_monthly_totals(spark: SparkSession, tx_lines: DataFrame, table_path: str, files_per_batch: int = 1) -> DataFrame:
+def upsert_monthly_totals(spark: SparkSession, tx_lines: DataFrame, table_path: str, files_per_batch: int = 16) -> DataFrame:
     """Merge transaction files into monthly totals keyed by month; return the current table."""
-    table = merge_batches(spark, tx_lines, table_path, _monthly_batch, _fold_monthly, files_per_batch)
+    table = merge_batches(spark, tx_lines, table_path, _monthly_by_file, _fold_monthly, files_per_batch)
     return table.read().orderBy("month")
 
 
@@ -99,12 +105,12 @@ def upsert_monthly_totals(spark: SparkSession, tx_lines: DataFrame, table_path:
 _LATEST = "_latest"
 
 
-def _registry_batch(batch_lines: DataFrame) -> DataFrame:
-    rows = L.parse_contracts(batch_lines).where(F.col("reason").isNull())
+def _registry_by_file(lines: DataFrame) -> DataFrame:
+    rows = L.parse_contracts(lines).where(F.col("reason").isNull())
     # Rows equal in (src_file, line_no) are stored copies of one line: count them once.
     rows = rows.dropDuplicates(["src_file", "line_no"])
     latest = F.struct("ingested_at", "src_file", "line_no", "bytecode")
-    return rows.groupBy("address").agg(
+    return rows.groupBy("src_file", "address").agg(
         F.max(latest).alias(_LATEST),
         F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
@@ -122,13 +128,13 @@ def _fold_registry(rows: DataFrame) -> DataFrame:
 
 
 def upsert_contract_registry(
-    spark: SparkSession, contract_lines: DataFrame, table_path: str, files_per_batch: int = 1
+    spark: SparkSession, contract_lines: DataFrame, table_path: str, files_per_batch: int = 16
 ) -> DataFrame:
     """Merge contract files into a registry keyed by address; return the current registry.
 
     bytecode comes from the latest listing by (ingested_at, src_file, line_no).
     """
-    table = merge_batches(spark, contract_lines, table_path, _registry_batch, _fold_registry, files_per_batch)
+    table = merge_batches(spark, contract_lines, table_path, _registry_by_file, _fold_registry, files_per_batch)
     return table.read().select(
         "address", F.col(f"{_LATEST}.bytecode").alias("bytecode"), "first_seen", "last_seen", "n_listings"
     )

@@ -62,6 +62,8 @@ class VersionedTable:
         current = self.latest()
         version = 1 if current is None else current + 1
         base = f"{self.path}/{_PREFIX}{version:08d}-{uuid.uuid4().hex[:8]}"
+        # One part at a time: each write already uses every core, and parallel
+        # writers of wide rows would only add memory pressure.
         for part, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{base}/{part}")
         storage.touch(self.spark, f"{base}/{storage.COMPLETE_MARKER}")

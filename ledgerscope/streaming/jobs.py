@@ -33,7 +33,7 @@ from ledgerscope.sources import LINE_SCHEMA, Ledger, landing_path
 from ledgerscope.sources import ledger as L
 
 
-def read_line_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 16) -> DataFrame:
     """Landing lines of table ``name`` under ``root`` as a stream, oldest files first.
 
     A landing table stored as a folder of files is streamed file by file; one
