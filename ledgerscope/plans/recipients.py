@@ -67,22 +67,29 @@ def approx_monthly_value_quantiles(transactions: DataFrame, accuracy: int = 1000
     )
 
 
-_CANDIDATE_SCHEMA = T.StructType([T.StructField("to_address", T.StringType(), True)])
+_CANDIDATE_SCHEMA = T.StructType(
+    [T.StructField("to_address", T.StringType(), True), T.StructField("n_rows", T.LongType(), True)]
+)
 
 
 def _local_heavy_hitters(share: float):
     def find(batches):
         import pandas as pd
 
-        counts: dict = {}
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            for address, c in pdf["to_address"].value_counts(dropna=False).items():
-                counts[address] = counts.get(address, 0) + c
-        threshold = share * n
-        keep = [a for a, c in counts.items() if n and c >= threshold]
-        yield pd.DataFrame({"to_address": pd.Series(keep, dtype=object)})
+        # One partition is one input split, so its address column fits in a task.
+        columns = [pdf["to_address"] for pdf in batches]
+        if not columns:
+            return
+        addresses = pd.concat(columns, ignore_index=True)
+        counts = addresses.value_counts(dropna=False)
+        keep = list(counts[counts >= share * len(addresses)].index)
+        # The candidates, then one row with the partition's row count (no address).
+        yield pd.DataFrame(
+            {
+                "to_address": pd.Series(keep + [None], dtype=object),
+                "n_rows": pd.Series([None] * len(keep) + [len(addresses)], dtype="Int64"),
+            }
+        )
 
     return find
 
@@ -93,20 +100,22 @@ def approx_top_recipients(transactions: DataFrame, share: float = 0.01) -> DataF
     Two passes, with no shuffle of all addresses. An address that reaches
     ``share`` of the whole table reaches it in at least one partition, so the
     first pass keeps, per partition, only the addresses at or above ``share``
-    of that partition: at most ``1 / share`` per partition. The second pass
-    counts those candidates exactly through a broadcast semi-join, whose size
-    is bounded by that limit. ``est_count`` is therefore exact.
+    of that partition: at most ``1 / share`` per partition. It also counts each
+    partition's rows, which gives the grand total. Its small output is
+    checkpointed. The second pass counts the candidates exactly through a
+    broadcast semi-join, whose size is bounded by that limit. ``est_count`` is
+    therefore exact.
     """
     addresses = transactions.select("to_address")
-    candidates = addresses.mapInPandas(_local_heavy_hitters(share), _CANDIDATE_SCHEMA).distinct()
     n_partitions = addresses.rdd.getNumPartitions()
-    bound = int(n_partitions / share) + 1
-    if not has_at_most(candidates, bound):
+    local = addresses.mapInPandas(_local_heavy_hitters(share), _CANDIDATE_SCHEMA).checkpoint()
+    candidates = local.where(F.col("n_rows").isNull()).select("to_address").distinct()
+    if not has_at_most(local, int(n_partitions / share) + 1 + n_partitions):
         raise RuntimeError("heavy-hitter candidates exceed their proven bound")
+    total = local.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
     matched = addresses.join(F.broadcast(candidates), addresses.to_address.eqNullSafe(candidates.to_address), "left_semi")
     counts = matched.groupBy("to_address").agg(F.count(F.lit(1)).alias("n"))
-    total = transactions.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= F.lit(share) * total).select(
+    return counts.where(F.col("n") >= F.lit(share * total)).select(
         "to_address", F.col("n").cast("double").alias("est_count")
     )
 
