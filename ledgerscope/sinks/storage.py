@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``; the parent of ``dst`` is created if needed."""
     fs, s = _fs(spark, src)

@@ -41,9 +41,7 @@ def read_line_stream(spark: SparkSession, root: str, name: str, files_per_trigge
     """
     reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     path = landing_path(root, name)
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(fs_path) and fs.getFileStatus(fs_path).isDirectory():
+    if storage.is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 

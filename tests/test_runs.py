@@ -48,11 +48,15 @@ def test_report_run_values_match_queries(spark, data_dir, scratch):
         assert (row.total_chars, row.n_rows) == hashes[field]
 
 
-def test_a_staged_but_unpublished_run_is_not_visible(spark, scratch):
-    run = RunFolder(spark, scratch, "stopped")
-    run.write("partial", spark.range(3))
-    assert not run.is_published()
+def test_a_stopped_run_is_invisible_and_a_restart_publishes_once(spark, data_dir, scratch):
+    stopped = RunFolder(spark, scratch, "stopped")
+    stopped.write("monthlytrans", spark.range(3))
+    assert not stopped.is_published()
     assert storage.list_names(spark, scratch) == ["_staging"]
+    listing = {r.result: r.n_rows for r in jobs.ledger_report_run(spark, f"{data_dir}/sf0.001", scratch, "stopped").collect()}
+    assert storage.list_names(spark, scratch) == ["_staging", "stopped"]
+    assert sorted(listing) == sorted(runs.REPORT_RESULTS)
+    assert listing["monthlytrans"] == jobs.monthly_transaction_count(spark, f"{data_dir}/sf0.001").count()
 
 
 def test_json_round_trip_keeps_every_digit(spark, scratch):
