@@ -25,6 +25,18 @@ _N = "_n"
 _V = "_value"
 
 
+def order_bounded(df: DataFrame, *columns: str) -> DataFrame:
+    """Order a result whose row count has a fixed bound, in one partition.
+
+    For results keyed by calendar month (at most 12 rows for each of the years
+    1 to 9999, times a small fixed key such as a value band) or by a fixed list
+    of names; the bound does not grow with the data. Ordering such a result in
+    one partition after a small shuffle skips the sampling job that a
+    range-partitioned sort runs.
+    """
+    return df.repartition(1).sortWithinPartitions(*columns)
+
+
 def top_k(df: DataFrame, measure: str, key: str, k: int = 10) -> DataFrame:
     """The ``k`` rows with the largest ``measure``; ties broken by ascending ``key``."""
     if k < 1:

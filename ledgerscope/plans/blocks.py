@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import in_epoch_range, month_key, month_label, parse_long, payload_length
 from ledgerscope.operators.aggregate import exact_mean, sum_and_count
-from ledgerscope.operators.ranking import rank_desc, top_k
+from ledgerscope.operators.ranking import order_bounded, rank_desc, top_k
 from ledgerscope.operators.rows import unpivot_measures
 from ledgerscope.sources.ledger import BLOCK_WIDTH, HASH_FIELDS
 from ledgerscope.sources.ledger_sql import integer_text_sql, utc_month_sql, with_tables
@@ -64,7 +64,8 @@ def block_hash_field_overhead(blocks: DataFrame) -> DataFrame:
     lengths = blocks.select(*_payload_lengths(blocks))
     sums = sum_and_count(lengths, HASH_FIELDS, "n_rows")
     long = unpivot_measures(sums, ["n_rows"], HASH_FIELDS, "field", "total_chars")
-    return long.select("field", F.col("total_chars").cast("bigint").alias("total_chars"), "n_rows").orderBy("field")
+    out = long.select("field", F.col("total_chars").cast("bigint").alias("total_chars"), "n_rows")
+    return order_bounded(out, "field")
 
 
 def block_hash_measures_long(blocks: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def monthly_block_summary(parsed_blocks: DataFrame) -> DataFrame:
         F.sum("size").alias("total_size"),
         F.count_distinct("miner").alias("n_miners"),
     )
-    return agg.orderBy("_m").select(
+    return order_bounded(agg, "_m").select(
         month_label(F.col("_m"), "iso").alias("month"),
         "n_blocks",
         "total_size",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label, month_of
 from ledgerscope.operators.joins import broadcast_if_bounded, is_bounded
-from ledgerscope.operators.ranking import top_k
+from ledgerscope.operators.ranking import order_bounded, top_k
 from ledgerscope.sources.ledger_sql import with_tables
 
 
@@ -123,7 +123,9 @@ def monthly_contract_value(transactions: DataFrame, contracts: DataFrame) -> Dat
     """Per UTC month: transactions to listed contract addresses (each once) and their wei."""
     paid = payments_to_listed(transactions, contracts.select("address"), [month_key(F.col("ts")).alias("_m")])
     agg = paid.groupBy("_m").agg(F.sum("n").alias("n_transactions"), F.sum("total").alias("total_value"))
-    return agg.orderBy("_m").select(month_label(F.col("_m"), "iso").alias("month"), "n_transactions", "total_value")
+    return order_bounded(agg, "_m").select(
+        month_label(F.col("_m"), "iso").alias("month"), "n_transactions", "total_value"
+    )
 
 
 def duplicate_contract_listings(contracts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.aggregate import exact_mean
+from ledgerscope.operators.ranking import order_bounded
 from ledgerscope.sources.ledger import valid_transactions
 from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
 
@@ -24,7 +25,7 @@ def _by_month(transactions: DataFrame, *extra_keys: str):
 
 
 def _labelled(agg: DataFrame, fmt: str, *columns) -> DataFrame:
-    return agg.orderBy(_M).select(month_label(F.col(_M), fmt).alias("month"), *columns)
+    return order_bounded(agg, _M).select(month_label(F.col(_M), fmt).alias("month"), *columns)
 
 
 def monthly_transaction_count(transactions: DataFrame, fmt: str = "long") -> DataFrame:
@@ -74,7 +75,7 @@ def monthly_value_bands(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_transactions"),
         F.sum("value").alias("total_value"),
     )
-    return agg.orderBy(_M, "band").select(
+    return order_bounded(agg, _M, "band").select(
         month_label(F.col(_M), "iso").alias("month"), "band", "n_transactions", "total_value"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.joins import has_at_most
-from ledgerscope.operators.ranking import top_k
+from ledgerscope.operators.ranking import order_bounded, top_k
 from ledgerscope.sources.ledger_sql import with_tables
 
 
@@ -45,7 +45,9 @@ def approx_distinct_recipients_by_month(transactions: DataFrame, rsd: float = 0.
         F.count(F.lit(1)).alias("n_transactions"),
         F.approx_count_distinct("to_address", rsd).cast("double").alias("approx_recipients"),
     )
-    return agg.orderBy("_m").select(month_label(F.col("_m"), "iso").alias("month"), "n_transactions", "approx_recipients")
+    return order_bounded(agg, "_m").select(
+        month_label(F.col("_m"), "iso").alias("month"), "n_transactions", "approx_recipients"
+    )
 
 
 def approx_monthly_value_quantiles(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -58,7 +60,7 @@ def approx_monthly_value_quantiles(transactions: DataFrame, accuracy: int = 1000
     agg = transactions.groupBy(month_key(F.col("ts")).alias("_m")).agg(
         F.count(F.lit(1)).alias("n_transactions"), q.alias("_q")
     )
-    return agg.orderBy("_m").select(
+    return order_bounded(agg, "_m").select(
         month_label(F.col("_m"), "iso").alias("month"),
         "n_transactions",
         F.col("_q")[0].alias("p50"),

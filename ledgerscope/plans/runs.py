@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label, payload_length
 from ledgerscope.operators.joins import broadcast_if_bounded
-from ledgerscope.operators.ranking import top_k
+from ledgerscope.operators.ranking import order_bounded, top_k
 from ledgerscope.plans import scams as S
 from ledgerscope.plans.contracts import listing_counts
 from ledgerscope.sinks import storage
@@ -96,7 +96,7 @@ def report_results(
     tx: DataFrame, blocks: DataFrame, contract_listings: DataFrame, scam_listings: DataFrame, k: int = 10
 ) -> list[tuple[str, DataFrame]]:
     """The fourteen report results from the rollups and listing counts, in ``REPORT_RESULTS`` order."""
-    monthly = _monthly(tx).orderBy(_M)
+    monthly = order_bounded(_monthly(tx), _M)
     results = [
         ("monthlytrans", monthly.select(month_label(F.col(_M), "long").alias("month"), F.col("n").alias("n_transactions"))),
         (

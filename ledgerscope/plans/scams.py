@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label, month_of, short_month_key
 from ledgerscope.operators.joins import broadcast_if_bounded, is_bounded
-from ledgerscope.operators.ranking import top_k
+from ledgerscope.operators.ranking import order_bounded, top_k
 from ledgerscope.plans.contracts import listing_counts, payments_to_listed
 from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
 
@@ -107,7 +107,7 @@ def monthly_category_value(payments: DataFrame, category: str) -> DataFrame:
     rows = payments.where(F.col("category") == F.lit(category))
     agg = rows.groupBy(short_month_key(F.col(_M)).alias("_short")).agg(_total())
     labelled = agg.select(month_label(F.col("_short"), "short").alias("month"), "total_value")
-    return labelled.orderBy("month")
+    return order_bounded(labelled, "month")
 
 
 def monthly_scamming_value(payments: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def scam_report(payments: DataFrame, k: int = 10) -> DataFrame:
         short_month_key(F.col(_M)).alias("_short"),
     ).agg(_total())
     monthly = monthly.select("report", month_label(F.col("_short"), "short").alias("label"), "total_value")
-    return top.unionByName(monthly.orderBy("report", "label"))
+    return top.unionByName(order_bounded(monthly, "report", "label"))
 
 
 def monthly_value_by_category(payments: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def scam_share_of_monthly_value(transactions: DataFrame, scams: DataFrame) -> Da
     share = F.when(
         F.col("total_value") != 0, F.col("scam_value").cast("double") / F.col("total_value").cast("double")
     )
-    return agg.orderBy(_M).select(
+    return order_bounded(agg, _M).select(
         month_label(F.col(_M), "iso").alias("month"), "total_value", "scam_value", share.alias("scam_share")
     )
 

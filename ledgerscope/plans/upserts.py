@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label
+from ledgerscope.operators.ranking import order_bounded
 from ledgerscope.sinks.changes import ChangeLogTable
 from ledgerscope.sources import ledger as L
 
@@ -97,7 +98,7 @@ def _fold_monthly(rows: DataFrame) -> DataFrame:
 def upsert_monthly_totals(spark: SparkSession, tx_lines: DataFrame, table_path: str, files_per_batch: int = 16) -> DataFrame:
     """Merge transaction files into monthly totals keyed by month; return the current table."""
     table = merge_batches(spark, tx_lines, table_path, _monthly_by_file, _fold_monthly, files_per_batch)
-    return table.read().orderBy("month")
+    return order_bounded(table.read(), "month")
 
 
 # --------------------------------------------------------------------------- contract registry

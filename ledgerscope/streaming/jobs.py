@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.joins import broadcast_if_bounded
+from ledgerscope.operators.ranking import order_bounded
 from ledgerscope.plans.contracts import listing_counts
 from ledgerscope.sinks import storage
 from ledgerscope.sinks.changes import ChangeLogTable
@@ -121,7 +122,7 @@ def stream_monthly_totals(spark: SparkSession, root: str, folder: str | None = N
     folder = folder or stream_folder(spark, "monthly_totals", root)
     table = run_keyed_stream(spark, monthly_updates(read_line_stream(spark, root, "tx_lines")), ["month_key"], folder)
     current = _current(spark, table, "month_key int, n_transactions bigint, total_value decimal(38,0)")
-    return current.orderBy("month_key").select(
+    return order_bounded(current, "month_key").select(
         month_label(F.col("month_key"), "iso").alias("month"), "n_transactions", "total_value"
     )
 
