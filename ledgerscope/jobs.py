@@ -325,6 +325,10 @@ def scam_address_case_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return S.scam_address_case_mismatch(_scam_tx(spark, root), _scams(spark, root))
 
 
+def scam_first_payment_lag(spark: SparkSession, root: str) -> DataFrame:
+    return S.scam_first_payment_lag(_payments(spark, root), L.parse_scams(Ledger(spark, root).scam_lines))
+
+
 def category_label_variants(spark: SparkSession, root: str) -> DataFrame:
     return S.category_label_variants(_scams(spark, root))
 

@@ -4,10 +4,13 @@ A scam-valid transaction pairs with every valid scam line of the same address
 (exact text, case counting). An address listed under two scams counts for both,
 and a line listed twice counts twice.
 
-All reports derive from one reduced table, ``scam_payments``: transactions are
-reduced per (address, month) and scam lines per (address, scam id, category)
-before the join, and the pair counts and totals are the products of the two.
-The join then never sees a raw transaction, and a hot address is one row.
+All reports derive from one reduced table, ``scam_payments``, with a row per
+(address, scam id, category, month). Scam lines are reduced to a listing count
+per (address, scam id, category). When that list is proven small it is
+broadcast and each transaction is matched map-side, with no shuffle of
+transactions. Otherwise transactions are first reduced per (address, month),
+and the two reductions are joined: pair counts and totals are the products,
+the join never sees a raw transaction, and a hot address is one row.
 """
 
 from __future__ import annotations
@@ -365,3 +368,33 @@ SCAM_ADDRESS_CASE_MISMATCH_SQL = with_tables("scam_transactions", "scams") + (
     "AS DECIMAL(38,0)) AS value_lower "
     "FROM (SELECT DISTINCT address, lower(address) AS lower_address FROM scams WHERE address <> lower(address)) m"
 )
+
+
+def scam_first_payment_lag(payments: DataFrame, parsed_scams: DataFrame) -> DataFrame:
+    """Per paid scam id: first payment, first landing of its report lines, and the lag in seconds.
+
+    ``parsed_scams`` is ``parse_scams`` output (it keeps ``ingested_at``); only
+    valid scam lines count. A positive lag means the scam was paid before it
+    was reported.
+    """
+    first_paid = payments.groupBy("scam_id").agg(F.min("min_ts").alias("_first_ts"))
+    reported = (
+        parsed_scams.where(F.col("reason").isNull()).groupBy("scam_id").agg(F.min("ingested_at").alias("first_reported"))
+    )
+    joined = first_paid.join(reported, "scam_id")
+    return joined.select(
+        "scam_id",
+        F.timestamp_seconds(F.col("_first_ts")).alias("first_payment"),
+        "first_reported",
+        (F.unix_seconds(F.col("first_reported")) - F.col("_first_ts")).alias("lag_seconds"),
+    )
+
+
+SCAM_FIRST_PAYMENT_LAG_SQL = with_tables("scam_pairs", "scam_fields") + (
+    "SELECT p.scam_id, make_timestamp(p.first_ts * 1000000) AS first_payment, "
+    "CAST(r.first_reported AS TIMESTAMP) AS first_reported, "
+    "CAST(floor(epoch(r.first_reported)) AS BIGINT) - p.first_ts AS lag_seconds "
+    "FROM (SELECT scam_id, min(ts) AS first_ts FROM scam_pairs GROUP BY scam_id) p "
+    "JOIN (SELECT scam_id, min(ingested_at) AS first_reported FROM scam_fields "
+    "WHERE n_fields = 8 AND scam_id IS NOT NULL GROUP BY scam_id) r ON p.scam_id = r.scam_id"
+)

@@ -82,6 +82,7 @@ CASES = {
     "top_scam_addresses_by_value": (jobs.top_scam_addresses_by_value, S.TOP_SCAM_ADDRESSES_BY_VALUE_SQL),
     "scam_share_of_monthly_value": (jobs.scam_share_of_monthly_value, S.SCAM_SHARE_OF_MONTHLY_VALUE_SQL),
     "scam_address_case_mismatch": (jobs.scam_address_case_mismatch, S.SCAM_ADDRESS_CASE_MISMATCH_SQL),
+    "scam_first_payment_lag": (jobs.scam_first_payment_lag, S.SCAM_FIRST_PAYMENT_LAG_SQL),
 }
 
 
