@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                 F.min("label").alias("offer")
             )
             step = labels.join(offered, "node", "left").select(
-                "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+                "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
             )
             # Pointer jumping: adopt the label of the node named by the label.
             jump = step.alias("a").join(
@@ -45,9 +45,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                 F.col("a.label") == F.col("jnode"),
                 "left",
             )
-            nxt = jump.select("node", F.least("label", F.coalesce("jlabel", "label")).alias("label")).checkpoint()
-            changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-            labels = nxt
+            nxt = jump.select("node", "old", F.least("label", F.coalesce("jlabel", "label")).alias("label")).checkpoint()
+            # Each row carries its previous label, so convergence needs no join.
+            changed = nxt.where(F.col("label") != F.col("old")).count()
+            labels = nxt.drop("old")
             if changed == 0:
                 break
         else:
