@@ -175,7 +175,9 @@ def run_reports(
     # One read of each input; the four reductions are independent jobs.
     with ThreadPoolExecutor(max_workers=len(reduced)) as pool:
         tx, blocks, contract_listings, scam_listings = pool.map(lambda df: df.checkpoint(eager=True), reduced)
-    return publish_results(spark, report_results(tx, blocks, contract_listings, scam_listings, k), out_root, run.run_id)
+    # Every result is a top-k list, a monthly series or one row: one file each.
+    results = report_results(tx, blocks, contract_listings, scam_listings, k)
+    return publish_results(spark, results, out_root, run.run_id, single_file=True)
 
 
 def ledger_report_run(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:

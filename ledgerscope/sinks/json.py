@@ -64,7 +64,8 @@ class RunFolder:
     def is_published(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/{storage.COMPLETE_MARKER}")
 
-    def write(self, name: str, df: DataFrame, single_file: bool = True) -> None:
+    def write(self, name: str, df: DataFrame, single_file: bool = False) -> None:
+        """Stage result ``name``; ``single_file`` only for results of bounded size."""
         write_json(df, f"{self.staging}/{name}", single_file)
 
     def publish(self) -> str:
@@ -82,15 +83,20 @@ def publish_results(
     results: Iterable[tuple[str, DataFrame]],
     root: str,
     run_id: str | None = None,
+    single_file: bool = False,
 ) -> RunFolder:
-    """Write each (name, DataFrame) as a JSON result and publish them as one run folder."""
+    """Write each (name, DataFrame) as a JSON result and publish them as one run folder.
+
+    ``single_file`` writes each result as one file; use it only when every
+    result has a small, bounded size (top-k lists, monthly series).
+    """
     run = RunFolder(spark, root, run_id)
     if run.is_published():
         return run
     # The results are independent jobs; submitting them together lets the
     # scheduler run their small stages side by side.
     with ThreadPoolExecutor(max_workers=8) as pool:
-        for done in [pool.submit(run.write, name, df) for name, df in results]:
+        for done in [pool.submit(run.write, name, df, single_file) for name, df in results]:
             done.result()
     run.publish()
     return run
