@@ -30,7 +30,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     its label. Stops when a round changes no label. Returns (node, component).
     """
     adj = undirected(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    # Nodes come from the edges as given, so an address whose only edge is a
+    # self-loop is still a node (a component of its own).
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    labels = nodes.withColumn("label", F.col("node")).checkpoint()
     try:
         for _ in range(max_rounds):
             offered = adj.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(

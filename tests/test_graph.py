@@ -79,7 +79,7 @@ def test_components_match_union_find(spark, seed):
     # A long chain makes the label travel far; random edges add merges.
     pairs = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)] + _random_graph(60, 45, seed)
     labels = {r.node: r.component for r in G.connected_components(_edges(spark, pairs)).collect()}
-    want = _brute_components([p for p in pairs if p[0] != p[1]])
+    want = _brute_components(pairs)
     assert labels == {v: c for v, (c, _) in want.items()}
 
 
@@ -152,3 +152,10 @@ def test_components_on_landing_data(spark, data_dir):
     want = _brute_components([(e.src, e.dst) for e in edges if e.src != e.dst] + [(e.src, e.src) for e in edges])
     got = {r.address: (r.component_id, r.component_size) for r in jobs.transfer_graph_components(spark, folder).collect()}
     assert got == want
+
+
+def test_components_keep_nodes_whose_only_edge_is_a_self_loop(spark):
+    # Made-up edges: "solo" only ever pays itself.
+    pairs = [("a", "b"), ("solo", "solo"), ("b", "c")]
+    labels = {r.node: r.component for r in G.connected_components(_edges(spark, pairs)).collect()}
+    assert labels == {"a": "a", "b": "a", "c": "a", "solo": "solo"}
