@@ -65,46 +65,57 @@ def _inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Valid transactions: 15 fields, integer value (field 7) and time (field 11)."""
     return L.clean_transactions(Ledger(spark, root).tx_lines)
 
 
 def clean_scam_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions valid for the scam reports: as ``clean_transactions`` and field 8 an integer."""
     return L.clean_scam_transactions(Ledger(spark, root).tx_lines)
 
 
 def clean_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contract lines of exactly six fields (header lines included)."""
     return _contracts(spark, root)
 
 
 def clean_sized_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Block lines of 19 fields whose size (field 12) is a 64-bit integer."""
     return _sized_blocks(spark, root)
 
 
 def clean_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Block lines of 19 fields with no other check; ``size`` is null where not an integer."""
     return _blocks(spark, root)
 
 
 def clean_scams(spark: SparkSession, root: str) -> DataFrame:
+    """Scam lines of eight fields whose id is a 64-bit integer; address case kept."""
     return _scams(spark, root)
 
 
 def transaction_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction lines rejected by ``clean_transactions``, with the first failed check."""
     return L.transaction_line_quarantine(Ledger(spark, root).tx_lines)
 
 
 def block_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Block lines rejected by ``clean_sized_blocks``, with the first failed check."""
     return L.block_line_quarantine(Ledger(spark, root).block_lines)
 
 
 def contract_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Contract lines that do not split into exactly six fields."""
     return L.contract_line_quarantine(Ledger(spark, root).contract_lines)
 
 
 def scam_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Scam lines rejected by ``clean_scams``, with the first failed check."""
     return L.scam_line_quarantine(Ledger(spark, root).scam_lines)
 
 
 def scam_rows_by_category(spark: SparkSession, root: str, category: str = "Phishing") -> DataFrame:
+    """Valid scam lines whose category equals ``category`` exactly (case and blanks count)."""
     return L.scam_rows_by_category(Ledger(spark, root).scam_lines, category)
 
 
@@ -112,14 +123,17 @@ def scam_rows_by_category(spark: SparkSession, root: str, category: str = "Phish
 
 
 def field_count_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per (input, number of comma fields), flagging the expected width."""
     return Q.field_count_profile(_inputs(spark, root))
 
 
 def ingest_validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines kept and rejected (by first failed check) for each validation rule."""
     return Q.ingest_validation_summary(_inputs(spark, root))
 
 
 def transaction_integer_field_audit(spark: SparkSession, root: str) -> DataFrame:
+    """For value, gas and time of 15-field lines: integer, empty and other counts."""
     return Q.transaction_integer_field_audit(Ledger(spark, root).tx_lines)
 
 
@@ -127,36 +141,44 @@ def transaction_integer_field_audit(spark: SparkSession, root: str) -> DataFrame
 
 
 def monthly_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    """Valid transactions per UTC month; months labelled ``MM yyyy`` by default."""
     return M.monthly_transaction_count(_tx(spark, root))
 
 
 def monthly_average_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean value in wei per UTC month: the exact sum, rounded to double once, over the count."""
     return M.monthly_average_value(_tx(spark, root))
 
 
 def monthly_transaction_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month (yyyy-MM): count, zero-value count, exact total and mean, in one aggregate."""
     return M.monthly_transaction_summary(_tx(spark, root))
 
 
 def monthly_value_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month and order of magnitude of value: transactions and exact wei."""
     return M.monthly_value_bands(_tx(spark, root))
 
 
 def monthly_unique_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: valid lines, distinct transaction hashes, and the re-exported surplus."""
     return M.monthly_unique_transaction_count(_tx(spark, root))
 
 
 def late_transaction_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: lines that landed more than a day after their block time, and the longest delay."""
     return M.late_transaction_arrivals(_tx(spark, root))
 
 
 def transaction_month_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid transaction with its UTC month in the three label forms."""
     return M.transaction_month_labels(_tx(spark, root))
 
 
 def sampled_monthly_transaction_count(
     spark: SparkSession, root: str, p: float = 0.01, seed: int | None = None
 ) -> DataFrame:
+    """Estimate monthly valid transaction counts from a Bernoulli sample of lines."""
     return M.sampled_monthly_transaction_count(Ledger(spark, root).tx_lines, p, seed)
 
 
@@ -164,26 +186,32 @@ def sampled_monthly_transaction_count(
 
 
 def transaction_count_by_recipient(spark: SparkSession, root: str) -> DataFrame:
+    """Valid transactions received per recipient address."""
     return R.transaction_count_by_recipient(_tx(spark, root))
 
 
 def value_by_recipient(spark: SparkSession, root: str) -> DataFrame:
+    """Exact wei and transaction count per recipient address."""
     return R.value_by_recipient(_tx(spark, root))
 
 
 def top_recipients_by_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` recipients, contract or not, that received the most wei."""
     return R.top_recipients_by_value(_tx(spark, root), k)
 
 
 def approx_distinct_recipients_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: exact count and a HyperLogLog++ estimate of distinct recipients."""
     return R.approx_distinct_recipients_by_month(_tx(spark, root))
 
 
 def approx_monthly_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: count and approximate 50th, 90th and 99th percentiles of value."""
     return R.approx_monthly_value_quantiles(_tx(spark, root))
 
 
 def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Recipients of at least ``share`` of all valid transactions, with their counts."""
     return R.approx_top_recipients(_tx(spark, root), share)
 
 
@@ -191,22 +219,27 @@ def approx_top_recipients(spark: SparkSession, root: str, share: float = 0.01) -
 
 
 def contract_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of a valid transaction and a valid contract line of the same address."""
     return C.contract_transactions(_tx(spark, root), _contracts(spark, root))
 
 
 def top_contracts_by_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` contract addresses that received the most wei over all pairs."""
     return C.top_contracts_by_value(_tx(spark, root), _contracts(spark, root), k)
 
 
 def top_contracts_by_transaction_count(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` contract addresses with the most transaction pairs."""
     return C.top_contracts_by_transaction_count(_tx(spark, root), _contracts(spark, root), k)
 
 
 def monthly_contract_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: transactions to listed contract addresses (each once) and their wei."""
     return C.monthly_contract_value(_tx(spark, root), _contracts(spark, root))
 
 
 def duplicate_contract_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses listed by two or more valid contract lines, which multiply their totals."""
     return C.duplicate_contract_listings(_contracts(spark, root))
 
 
@@ -214,42 +247,52 @@ def duplicate_contract_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_miners_by_size(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` miners whose valid blocks add up to the largest size."""
     return B.top_miners_by_size(_sized_blocks(spark, root), k)
 
 
 def miner_block_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per miner: blocks, total size and mean block size."""
     return B.miner_block_stats(_sized_blocks(spark, root))
 
 
 def miner_size_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each miner's share of the total size of all valid blocks; null when that total is 0."""
     return B.miner_size_share(_sized_blocks(spark, root))
 
 
 def miners_ranked_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Every miner with its total size and SQL rank (1, 2, 2, 4) by descending size."""
     return B.miners_ranked_by_size(_sized_blocks(spark, root))
 
 
 def block_hash_field_overhead(spark: SparkSession, root: str) -> DataFrame:
+    """Per hash field: total characters after the two-character prefix, and the line count."""
     return B.block_hash_field_overhead(_blocks(spark, root))
 
 
 def block_hash_measures_long(spark: SparkSession, root: str) -> DataFrame:
+    """One row per block line and hash field with the field's length minus two."""
     return B.block_hash_measures_long(_blocks(spark, root))
 
 
 def block_hash_payload_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Per block line, the length minus two of each of the five hash fields."""
     return B.block_hash_payload_lengths(_blocks(spark, root))
 
 
 def block_number_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Block numbers held by two or more 19-field lines, and how much the copies disagree."""
     return B.block_number_conflicts(L.parse_blocks(Ledger(spark, root).block_lines))
 
 
 def monthly_block_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month of the block time: blocks, total and mean size, and distinct miners."""
     return B.monthly_block_summary(L.parse_blocks(Ledger(spark, root).block_lines))
 
 
 def monthly_miner_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month and miner: total valid block size and its share of the month's total."""
     return B.monthly_miner_share(L.parse_blocks(Ledger(spark, root).block_lines))
 
 
@@ -257,79 +300,98 @@ def monthly_miner_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scam_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of a scam-valid transaction and a valid scam line of the same address."""
     return S.scam_transactions(_scam_tx(spark, root), _scams(spark, root))
 
 
 def top_scams_by_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` scam ids whose addresses received the most wei over all pairs."""
     return S.top_scams_by_value(_payments(spark, root), k)
 
 
 def top_scam_categories(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` categories, exactly as written, that received the most wei."""
     return S.top_scam_categories(_payments(spark, root), k)
 
 
 def monthly_category_value(spark: SparkSession, root: str, category: str = "Scamming") -> DataFrame:
+    """Wei per UTC month (``MM yy``) sent to addresses listed under ``category`` exactly."""
     return S.monthly_category_value(_payments(spark, root), category)
 
 
 def monthly_scamming_value(spark: SparkSession, root: str) -> DataFrame:
+    """Wei per UTC month sent to addresses reported under ``Scamming``."""
     return S.monthly_scamming_value(_payments(spark, root))
 
 
 def monthly_phishing_value(spark: SparkSession, root: str) -> DataFrame:
+    """Wei per UTC month sent to addresses reported under ``Phishing``."""
     return S.monthly_phishing_value(_payments(spark, root))
 
 
 def monthly_fake_ico_value(spark: SparkSession, root: str) -> DataFrame:
+    """Wei per UTC month sent to addresses reported under ``Fake ICO``."""
     return S.monthly_fake_ico_value(_payments(spark, root))
 
 
 def scam_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     # The four parts share one small reduced table; checkpoint it so transactions are read once.
+    """The four scam reports as one table of (report, label, total_value)."""
     return S.scam_report(_payments(spark, root).checkpoint(), k)
 
 
 def monthly_value_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per category (as written) and UTC month (yyyy-MM): pairs and wei."""
     return S.monthly_value_by_category(_payments(spark, root))
 
 
 def scam_value_by_id_and_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per scam id and UTC month (yyyy-MM): pairs and wei."""
     return S.scam_value_by_id_and_month(_payments(spark, root))
 
 
 def scam_category_transaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per category as written: pairs, distinct scams with payments, and wei."""
     return S.scam_category_transaction_counts(_payments(spark, root))
 
 
 def scam_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per scam id: first and last paying transaction time, pairs and active months."""
     return S.scam_activity_span(_payments(spark, root))
 
 
 def scams_without_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Scam ids none of whose addresses received a scam-valid transaction."""
     return S.scams_without_payments(_scams(spark, root), _payments(spark, root))
 
 
 def shared_scam_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses listed under two or more scam ids, with their categories."""
     return S.shared_scam_addresses(_scams(spark, root))
 
 
 def top_scam_addresses_by_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` scam addresses that received the most wei, each transaction counted once."""
     return S.top_scam_addresses_by_value(_scam_tx(spark, root), _scams(spark, root), k)
 
 
 def scam_share_of_monthly_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: all wei, wei to scam addresses (each transaction once) and the share."""
     return S.scam_share_of_monthly_value(_scam_tx(spark, root), _scams(spark, root))
 
 
 def scam_address_case_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Scam addresses written with capitals, and the payments their lower-case form gets."""
     return S.scam_address_case_mismatch(_scam_tx(spark, root), _scams(spark, root))
 
 
 def scam_first_payment_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per paid scam id: first payment, first landing of its report lines, and the lag in seconds."""
     return S.scam_first_payment_lag(_payments(spark, root), L.parse_scams(Ledger(spark, root).scam_lines))
 
 
 def category_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Category texts with their normalised form (trimmed, case folded) and spelling count."""
     return S.category_label_variants(_scams(spark, root))
 
 
@@ -381,26 +443,32 @@ def upsert_contract_registry(spark: SparkSession, root: str, table_path: str | N
 
 
 def stream_monthly_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly count of valid transactions, kept current as lines arrive."""
     return streaming.stream_monthly_transaction_count(spark, root)
 
 
 def stream_monthly_average_value(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count, exact total and mean value, kept current as lines arrive."""
     return streaming.stream_monthly_average_value(spark, root)
 
 
 def stream_top_miners(spark: SparkSession, root: str) -> DataFrame:
+    """Every miner's total valid block size and block count, kept current as block lines arrive."""
     return streaming.stream_top_miners(spark, root)
 
 
 def stream_top_contracts_by_value(spark: SparkSession, root: str) -> DataFrame:
+    """Every contract address's total received wei over all pairs, kept current as lines arrive."""
     return streaming.stream_top_contracts_by_value(spark, root)
 
 
 def stream_scam_value_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Wei and pairs per scam category (as written) and UTC month, kept current as lines arrive."""
     return streaming.stream_scam_value_by_category(spark, root)
 
 
 def stream_transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Append rejected transaction lines, with their reason, to a quarantine table as they arrive."""
     return streaming.stream_transaction_quarantine(spark, root)
 
 
@@ -408,14 +476,17 @@ def stream_transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scam_fund_flow_hops(spark: SparkSession, root: str, max_hops: int = 3) -> DataFrame:
+    """Non-seed addresses within ``max_hops`` transfers downstream of a reported scam address."""
     return GR.scam_fund_flow_hops(_tx(spark, root), _scams(spark, root), max_hops)
 
 
 def transfer_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Each address with its undirected component (smallest address) and the component's size."""
     return GR.transfer_graph_components(_tx(spark, root))
 
 
 def address_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Random-surfer importance of each address in the weighted directed transfer graph."""
     return GR.address_rank(_tx(spark, root))
 
 
@@ -423,8 +494,10 @@ def address_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Scores for unreported recipient addresses, most scam-like first."""
     return MD.scam_address_classifier(_scam_tx(spark, root), _scams(spark, root))
 
 
 def address_behaviour_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Recipient addresses grouped by receiving behaviour with k-means on standardised features."""
     return MD.address_behaviour_clusters(_tx(spark, root), k)
