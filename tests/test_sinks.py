@@ -1,0 +1,17 @@
+"""Versioned tables: a commit stopped before its marker stays invisible and the retry wins."""
+
+from __future__ import annotations
+
+from ledgerscope.sinks.versioned import VersionedTable
+
+
+def test_stopped_commit_is_invisible_and_retry_commits(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/table")
+    # A commit that wrote its part but stopped before the marker.
+    spark.range(5).write.parquet(f"{scratch}/table/v=00000001-stopped/rows")
+    assert table.latest() is None and table.read("rows") is None
+    assert table.commit({"rows": spark.range(3)}) == 1
+    assert table.read("rows").count() == 3
+    assert table.commit({"rows": spark.range(7)}) == 2
+    assert table.read("rows").count() == 7
+    assert table.read("rows", version=1).count() == 3
