@@ -22,43 +22,49 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("least"))
+    return (
+        both.join(least, "src")
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them. ``src`` is the larger end of each edge."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    others = edges.join(least, "src").where(F.col("dst") > F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return others.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
-    Min-label propagation with a pointer-jumping shortcut: each round a node
-    takes the smallest label among itself and its neighbours, then the label of
-    its label. Stops when a round changes no label. Returns (node, component).
+    Alternates two rewrites of the edges that keep the components: large-star
+    and small-star. The edges become one star per component, after a number of
+    rounds that grows with the logarithm of the graph's size even for long
+    chains. Stops when a round changes no edge. Returns (node, component).
     """
-    adj = undirected(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    # Nodes come from the edges as given, so an address whose only edge is a
-    # self-loop is still a node (a component of its own).
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    try:
-        for _ in range(max_rounds):
-            offered = adj.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-                F.min("label").alias("offer")
-            )
-            step = labels.join(offered, "node", "left").select(
-                "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-            )
-            # Pointer jumping: adopt the label of the node named by the label.
-            jump = step.alias("a").join(
-                step.select(F.col("node").alias("jnode"), F.col("label").alias("jlabel")),
-                F.col("a.label") == F.col("jnode"),
-                "left",
-            )
-            nxt = jump.select("node", "old", F.least("label", F.coalesce("jlabel", "label")).alias("label")).checkpoint()
-            # Each row carries its previous label, so convergence needs no join.
-            changed = nxt.where(F.col("label") != F.col("old")).count()
-            labels = nxt.drop("old")
-            if changed == 0:
-                break
-        else:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    finally:
-        adj.unpersist()
-    return labels.withColumnRenamed("label", "component")
+    stars = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    # A round that changes nothing keeps the number of edges and the sum of their hashes.
+    state = lambda e: tuple(e.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+    before, after = None, state(stars)
+    while before != after:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        before, after = after, state(stars)
+    return nodes.join(stars.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
+    )
 
 
 def reachable_within(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
