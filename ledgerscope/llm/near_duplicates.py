@@ -12,7 +12,7 @@
 5. Confirmed links are grouped by union-find within partitions, then across.
 
 A bucket's members are first compared with its smallest member. Where that
-leaves a bucket in several groups, pairs across those groups are compared too,
+leaves a bucket in several groups, members of different groups are compared too,
 so no link is lost by comparing with one member only.
 """
 
@@ -39,6 +39,9 @@ SLOTS = BANDS * BAND_ROWS
 #: Comparisons with one document that a task handles before others share them.
 GROUP_PAIRS = 500
 
+#: Members up to which a bucket's pairs are listed; larger buckets are compared in blocks of at most so many documents.
+LISTED, BLOCK = 16, 500
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Orders in which elements enter the slots; an element uses the one that its hash names.
 _ORDERS = np.argsort(np.random.default_rng(7).random((16_384, SLOTS), dtype=np.float32), axis=1).astype(np.uint8)
@@ -164,6 +167,63 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
     return dealt.mapInArrow(run, schema)
 
 
+def linked_in_blocks(entries: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between different groups of the same bucket, compared inside tasks so that only links leave them.
+
+    ``entries`` has (bucket, id, group, main), ``main`` being the bucket's
+    largest group. Members outside of it are compared with all members. Of a
+    document's links to one group, one is returned per block: (src, dst).
+    """
+    apart = F.col("group") != F.col("main")
+    parts = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = entries.groupBy("bucket").agg(parts(F.count("*")).alias("rows"), parts(F.count_if(apart)).alias("columns"))
+    sized = entries.join(sizes, "bucket")
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    side = lambda df, number, i, j: (
+        df.select("*", F.explode(i).alias("i")).select("bucket", "i", F.explode(j).alias("j"), F.lit(number).alias("side"), "id", "group")
+    )
+    both = side(sized.where(apart), 0, own("columns"), every("rows")).unionByName(side(sized, 1, every("columns"), own("rows")))
+    dealt = both.join(texts, "id").select("bucket", "i", "j", "side", "id", "group", "text")
+    schema = StructType([StructField(name, entries.schema["id"].dataType) for name in ("src", "dst")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, index = None, [], None
+        for batch in batches:
+            found = []
+            keys = list(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
+            sides, ids, groups = (batch.column(i).to_pylist() for i in (3, 4, 5))
+            for first, offsets, raw in text_chunks(batch.column(6)):
+                codes, firsts = shingle_sets(offsets, raw, shingle_words)
+                for i in range(len(firsts) - 1):
+                    row, own_codes = first + i, codes[firsts[i] : firsts[i + 1]]
+                    if keys[row] != key:
+                        key, held, index = keys[row], [], None
+                    if sides[row] == 0:
+                        held.append((ids[row], groups[row], own_codes.copy()))
+                        continue
+                    if not held:
+                        continue
+                    if index is None:
+                        counts = np.array([len(c) for _, _, c in held])
+                        all_codes = np.concatenate([c for _, _, c in held])
+                        order = np.argsort(all_codes)
+                        index = all_codes[order], np.repeat(np.arange(len(held)), counts)[order], counts, np.array([g for _, g, _ in held])
+                    sorted_codes, owners, counts, held_groups = index
+                    low, high = (np.searchsorted(sorted_codes, own_codes, side=s) for s in ("left", "right"))
+                    hits = high - low
+                    at = np.arange(hits.sum()) + np.repeat(low - (np.cumsum(hits) - hits), hits)
+                    common = np.bincount(owners[at], minlength=len(held))
+                    near = (100 * common >= percent * (len(own_codes) + counts - common)) & (held_groups != groups[row])
+                    linked = np.flatnonzero(near)
+                    found += [(ids[row], held[linked[k]][0]) for k in np.unique(held_groups[linked], return_index=True)[1]]
+            if found:
+                ends = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(e, batch.column(4).type) for e in ends], schema.names)
+
+    return dealt.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "side").mapInArrow(run, schema)
+
+
 def spanning_forest(edges: DataFrame) -> DataFrame:
     """Fewer edges with the same components: union-find within each partition links nodes to the smallest one of their tree."""
 
@@ -228,16 +288,21 @@ def near_duplicates(
     )
     sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
     largest = (
-        sizes.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
+        sizes.groupBy("bucket")
+        .agg(F.max(F.struct("size", "group")).alias("most"), F.sum("size").alias("members"), F.count("*").alias("groups"))
+        .where("groups > 1")
     )
-    split = stored(grouped.join(largest.select("bucket", F.col("most.group").alias("main")), "bucket"))
+    split = stored(grouped.join(largest.select("bucket", "members", F.col("most.group").alias("main")), "bucket"))
+    listed = split.where(F.col("members") <= LISTED)
     apart = (
-        split.where("group != main").alias("a").join(split.alias("b"), "bucket")
+        listed.where("group != main").alias("a").join(listed.alias("b"), "bucket")
         .where("a.group != b.group and a.id != b.hub and b.id != a.hub")
         .select(F.greatest("a.id", "b.id").alias("src"), F.least("a.id", "b.id").alias("dst"))
         .distinct()
     )
-    more = confirmed(stored(apart), texts, shingle_words, percent)
+    more = confirmed(stored(apart), texts, shingle_words, percent).unionByName(
+        linked_in_blocks(split.where(F.col("members") > LISTED), texts, shingle_words, percent)
+    )
     groups = connected_components(spanning_forest(links.unionByName(more)))
 
     labels = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
