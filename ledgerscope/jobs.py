@@ -442,34 +442,34 @@ def upsert_contract_registry(spark: SparkSession, root: str, table_path: str | N
 # --------------------------------------------------------------------------- streams
 
 
-def stream_monthly_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_transaction_count(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The monthly count of valid transactions, kept current as lines arrive."""
-    return streaming.stream_monthly_transaction_count(spark, root)
+    return streaming.stream_monthly_transaction_count(spark, root, folder)
 
 
-def stream_monthly_average_value(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_average_value(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Monthly count, exact total and mean value, kept current as lines arrive."""
-    return streaming.stream_monthly_average_value(spark, root)
+    return streaming.stream_monthly_average_value(spark, root, folder)
 
 
-def stream_top_miners(spark: SparkSession, root: str) -> DataFrame:
+def stream_top_miners(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every miner's total valid block size and block count, kept current as block lines arrive."""
-    return streaming.stream_top_miners(spark, root)
+    return streaming.stream_top_miners(spark, root, folder)
 
 
-def stream_top_contracts_by_value(spark: SparkSession, root: str) -> DataFrame:
+def stream_top_contracts_by_value(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every contract address's total received wei over all pairs, kept current as lines arrive."""
-    return streaming.stream_top_contracts_by_value(spark, root)
+    return streaming.stream_top_contracts_by_value(spark, root, folder)
 
 
-def stream_scam_value_by_category(spark: SparkSession, root: str) -> DataFrame:
+def stream_scam_value_by_category(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Wei and pairs per scam category (as written) and UTC month, kept current as lines arrive."""
-    return streaming.stream_scam_value_by_category(spark, root)
+    return streaming.stream_scam_value_by_category(spark, root, folder)
 
 
-def stream_transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def stream_transaction_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Append rejected transaction lines, with their reason, to a quarantine table as they arrive."""
-    return streaming.stream_transaction_quarantine(spark, root)
+    return streaming.stream_transaction_quarantine(spark, root, folder)
 
 
 # --------------------------------------------------------------------------- graph

@@ -18,6 +18,23 @@ def exact_mean(total: Column, n: Column) -> Column:
     return total.cast("double") / n
 
 
+def wide_mean(value: str) -> Column:
+    """Mean of a ``DECIMAL(38,0)`` column as a double, also where the exact sum has more than 38 digits.
+
+    Then the upper and lower 19 digits are summed apart and put together as
+    text, so the sum is still rounded once. Of mixed signs, the halves are
+    rounded apart.
+    """
+    half = F.lit("1" + 19 * "0").cast("decimal(20,0)")
+    upper = F.sum((F.col(value) - F.col(value) % half).cast("decimal(38,0)") / half).cast("decimal(38,0)")
+    lower = F.sum((F.col(value) % half).cast("decimal(20,0)")).cast("decimal(38,0)")
+    carry = ((lower - F.pmod(lower, half)) / half).cast("decimal(38,0)")
+    digits = F.concat((upper + carry).cast("string"), F.lpad(F.pmod(lower, half).cast("decimal(20,0)").cast("string"), 19, "0"))
+    apart = upper.cast("double") * 1e19 + lower.cast("double")
+    beyond = F.when(F.min(value) >= 0, digits.cast("double")).otherwise(apart)
+    return exact_mean(F.coalesce(F.try_sum(value).cast("double"), beyond), F.count(value))
+
+
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Rows per key."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -1,13 +1,8 @@
 """Joins with a checked broadcast side.
 
-A side is broadcast only after a bounded count proves it small. The count is
-``limit(n + 1).count()`` over rows that are not yet aggregated, so Spark reads
-only as many input partitions as it needs to find ``n + 1`` rows and stops: on
-a huge table the check costs a few partitions, not a pass. When the side to
-broadcast is an aggregate or a distinct projection, the caller passes the rows
-it is derived from as ``rows_from``; the side can hold no more rows than they
-do. Otherwise the join is left to the planner, which shuffles both sides (with
-adaptive execution splitting skewed partitions).
+A side is broadcast only after a count proves it small. The count runs on every
+partition of the side, so callers pass reduced tables that are already
+checkpointed. Otherwise the join is left to the planner.
 """
 
 from __future__ import annotations
@@ -21,25 +16,12 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    """True when ``df`` has no more than ``max_rows`` rows."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` is proven to hold at most ``max_rows`` (default ``BROADCAST_MAX_ROWS``) rows."""
-    return has_at_most(df, BROADCAST_MAX_ROWS if max_rows is None else max_rows)
-
-
-def broadcast_if_bounded(
-    df: DataFrame, max_rows: int | None = None, rows_from: DataFrame | None = None
-) -> tuple[DataFrame, bool]:
-    """Return ``df`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows.
-
-    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. ``rows_from``, when given,
-    is a frame with at least as many rows as ``df`` (the rows ``df``
-    aggregates), counted instead of ``df`` so the check can stop early.
-    """
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    if has_at_most(df if rows_from is None else rows_from, limit):
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """``df`` with a broadcast hint, and True, when it holds at most ``max_rows`` (default ``BROADCAST_MAX_ROWS``) rows."""
+    if has_at_most(df, BROADCAST_MAX_ROWS if max_rows is None else max_rows):
         return F.broadcast(df), True
     return df, False

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.joins import broadcast_if_bounded
 
 _PID = "_pid"
 _N = "_n"
@@ -62,6 +61,5 @@ def rank_desc(df: DataFrame, measure: str, rank_col: str = "rank") -> DataFrame:
     greater = Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(_N).over(greater), F.lit(0))
     ranks = ordered.select(_V, (offset_of + before + 1).cast("int").alias(rank_col))
-    ranks, _ = broadcast_if_bounded(ranks, rows_from=ordered)
     joined = df.join(ranks, df[measure].eqNullSafe(ranks[_V]))
     return joined.select(*[df[c] for c in df.columns], rank_col)

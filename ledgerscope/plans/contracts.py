@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label, month_of
-from ledgerscope.operators.joins import broadcast_if_bounded, is_bounded
 from ledgerscope.operators.ranking import order_bounded, top_k
 from ledgerscope.sources.ledger_sql import with_tables
 
@@ -27,52 +26,33 @@ def listing_counts(listings: DataFrame, key: str = "address", *extra: str) -> Da
 
 
 def payments_to_listed(
-    transactions: DataFrame,
-    listings: DataFrame,
-    keys: Sequence[Column | str] = (),
-    extra_aggs: Sequence[Column] = (),
-    lines: DataFrame | None = None,
-    bounded: bool | None = None,
+    transactions: DataFrame, listings: DataFrame, keys: Sequence[Column] = (), extra_aggs: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per listed address (and ``keys``): matching transactions and their exact wei.
-
-    ``listings`` holds an ``address`` column; ``lines`` are the raw listing
-    rows it was derived from (default: ``listings``), used for the broadcast
-    size check unless the caller already made it (``bounded``). When the
-    listed addresses are few enough to broadcast, transactions are filtered
-    against them map-side before any shuffle; otherwise transactions are
-    reduced per address first and the two reductions are joined.
+    """Transactions reduced to one row per listed address (and ``keys``): count ``n`` and exact ``total``.
+
+    Transactions are combined per address before the join, so an address that
+    receives much of them costs one row per task. Spark picks the join from the
+    sizes it finds.
     """
-    addresses = listings.select("address").distinct()
-    if bounded is None:
-        bounded = is_bounded(listings if lines is None else lines)
-    tx = transactions
-    if bounded:
-        small = F.broadcast(addresses)
-        tx = tx.join(small, tx.to_address == small.address, "left_semi")
-    per_address = tx.groupBy(F.col("to_address").alias("address"), *keys).agg(
+    per_address = transactions.groupBy(F.col("to_address").alias("address"), *keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("total"),
         *extra_aggs,
     )
-    if not bounded:
-        per_address = per_address.join(addresses, "address", "left_semi")
-    return per_address
+    return per_address.join(listings.select("address").distinct(), "address", "left_semi")
 
 
 def contract_transactions(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every pair of a valid transaction and a valid contract line of the same address.
 
-    The pairs themselves are the output, so rows are joined as they are; a
-    bounded contract list is broadcast, otherwise adaptive execution splits the
-    partitions of hot addresses.
+    The pairs themselves are the output, so rows are joined as they are, and
+    adaptive execution splits the partitions of hot addresses.
     """
     side = contracts.select(
         F.col("address"),
         F.col("src_file").alias("contract_src_file"),
         F.col("line_no").alias("contract_line_no"),
     )
-    side, _ = broadcast_if_bounded(side)
     tx = transactions.select("to_address", "value", "ts", "src_file", "line_no")
     pairs = tx.join(side, tx.to_address == side.address, "inner")
     return pairs.select(
@@ -90,16 +70,7 @@ def contract_transactions(transactions: DataFrame, contracts: DataFrame) -> Data
 def contract_pair_totals(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contract address: pairs and exact wei summed over all pairs (listings multiply)."""
     listed = listing_counts(contracts)
-    if is_bounded(contracts):
-        # One map-side lookup of each transaction's listing count, then one aggregate.
-        small = F.broadcast(listed)
-        joined = transactions.join(small, transactions.to_address == small.address)
-        return joined.groupBy("address").agg(
-            F.sum(F.col("value") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),
-            F.sum("n_listings").alias("n_pairs"),
-        )
-    paid = payments_to_listed(transactions, listed, bounded=False)
-    joined = paid.join(listed, "address")
+    joined = payments_to_listed(transactions, listed).join(listed, "address")
     return joined.select(
         "address",
         (F.col("total") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label
-from ledgerscope.operators.aggregate import exact_mean
+from ledgerscope.operators.aggregate import exact_mean, wide_mean
 from ledgerscope.operators.ranking import order_bounded
 from ledgerscope.sources.ledger import valid_transactions
 from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
@@ -39,7 +39,7 @@ def monthly_transaction_count(transactions: DataFrame, fmt: str = "long") -> Dat
 
 def monthly_average_value(transactions: DataFrame, fmt: str = "long") -> DataFrame:
     """Mean value in wei per UTC month: the exact sum, rounded to double once, over the count."""
-    agg = _by_month(transactions).agg(exact_mean(F.sum("value"), F.count(F.lit(1))).alias("avg_value"))
+    agg = _by_month(transactions).agg(wide_mean("value").alias("avg_value"))
     return _labelled(agg, fmt, "avg_value")
 
 

@@ -131,7 +131,7 @@ def report_results(
         _M,
         (F.col("n") * F.col("n_listings")).alias("n_pairs"),
         (F.col("total") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),
-    )
+    ).checkpoint()  # five results read it
     results.append(("lucscam", S.top_scams_by_value(payments, k)))
     results.append(("datescam", S.monthly_scamming_value(payments)))
     results.append(("datephishing", S.monthly_phishing_value(payments)))

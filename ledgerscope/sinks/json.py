@@ -8,14 +8,17 @@ does.
 A run folder groups the results of one run under ``<root>/<run_id>``. Each
 attempt writes its results to a fresh ``<root>/_staging/<run_id>-<attempt>``
 (Hadoop and Spark skip folders whose names start with an underscore), and the
-whole folder is renamed into place only when every result is complete. A
-stopped attempt therefore never leaves a partial run folder; restarting with
-the same run id writes a new attempt and publishes once. Nothing is
-overwritten or deleted.
+whole folder is renamed into place only when every result is complete. On an
+object store a rename copies file by file and can stop halfway. The marker
+therefore lists all files with their lengths, and a folder counts as published
+only if they are all there. A restart over a partial folder publishes next to
+it, as ``<run_id>-<attempt>``. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -55,14 +58,30 @@ class RunFolder:
 
     @property
     def path(self) -> str:
-        return f"{self.root}/{self.run_id}"
+        """The published folder, or the one where this attempt will publish."""
+        names = [n for n in storage.list_names(self.spark, self.root) if re.fullmatch(f"{re.escape(self.run_id)}(-[0-9a-f]{{8}})?", n)]
+        for name in names:
+            if self._complete(f"{self.root}/{name}"):
+                return f"{self.root}/{name}"
+        return f"{self.root}/{self.run_id}" + (f"-{self.attempt}" if names else "")
+
+    def _complete(self, folder: str) -> bool:
+        marker = f"{folder}/{storage.COMPLETE_MARKER}"
+        if not storage.exists(self.spark, marker):
+            return False
+        try:
+            wanted = json.loads(storage.read_text(self.spark, marker))
+        except ValueError:  # the marker itself was cut short
+            return False
+        found = storage.file_sizes(self.spark, folder)
+        return all(found.get(name) == size for name, size in wanted.items())
 
     @property
     def staging(self) -> str:
         return f"{self.root}/{STAGING}/{self.run_id}-{self.attempt}"
 
     def is_published(self) -> bool:
-        return storage.exists(self.spark, f"{self.path}/{storage.COMPLETE_MARKER}")
+        return self._complete(self.path)
 
     def write(self, name: str, df: DataFrame, single_file: bool = False) -> None:
         """Stage result ``name``; ``single_file`` only for results of bounded size."""
@@ -70,9 +89,11 @@ class RunFolder:
 
     def publish(self) -> str:
         """Mark the staged run complete and move it into place; returns the run folder."""
-        storage.touch(self.spark, f"{self.staging}/{storage.COMPLETE_MARKER}")
-        storage.rename(self.spark, self.staging, self.path)
-        return self.path
+        path = self.path
+        files = json.dumps(storage.file_sizes(self.spark, self.staging))
+        storage.write_text(self.spark, f"{self.staging}/{storage.COMPLETE_MARKER}", files)
+        storage.rename(self.spark, self.staging, path)
+        return path
 
     def results(self) -> list[str]:
         return [n for n in storage.list_names(self.spark, self.path) if not n.startswith("_")]

@@ -47,6 +47,33 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    size = fs.getFileStatus(p).getLen()
+    source = fs.open(p)
+    data = source.readNBytes(int(size))
+    source.close()
+    return bytes(data).decode()
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Length of every file below ``path``, by its path from there."""
+    fs, p = _fs(spark, path)
+    top = fs.getFileStatus(p).getPath().toString() if fs.exists(p) else ""
+    found, files = {}, fs.listFiles(p, True) if top else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()[len(top) + 1 :]] = int(status.getLen())
+    return found
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``, or an empty list if it does not exist."""
     fs, p = _fs(spark, path)

@@ -52,9 +52,13 @@ STATE_VERSION = 2
 
 
 def stream_folder(spark: SparkSession, job: str, root: str) -> str:
-    """Shared folder for one streaming job over one landing root (checkpoint and result)."""
+    """A fresh shared folder for one streaming job over one landing root (checkpoint and result).
+
+    Files under a root can be replaced, so old state is never picked up by
+    itself. To continue a stream, pass the folder of its earlier run.
+    """
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return storage.shared_folder(spark, f"ledgerscope/streams/v{STATE_VERSION}/{job}-{digest}")
+    return storage.shared_folder(spark, f"ledgerscope/streams/v{STATE_VERSION}/{job}-{digest}/{storage.new_run_id()}")
 
 
 _BATCH = "_batch"
@@ -168,7 +172,7 @@ def stream_top_contracts_by_value(spark: SparkSession, root: str, folder: str |
     """
     folder = folder or stream_folder(spark, "contracts", root)
     contracts = L.clean_contracts(Ledger(spark, root).contract_lines)
-    listed, _ = broadcast_if_bounded(listing_counts(contracts), rows_from=contracts)
+    listed, _ = broadcast_if_bounded(listing_counts(contracts).checkpoint())
     tx = L.valid_transactions(read_line_stream(spark, root, "tx_lines"))
     pairs = tx.join(listed, tx.to_address == listed.address)
     updates = pairs.groupBy("address").agg(
@@ -183,7 +187,7 @@ def stream_scam_value_by_category(spark: SparkSession, root: str, folder: str |
     """Wei and pairs per scam category (as written) and UTC month, kept current as lines arrive."""
     folder = folder or stream_folder(spark, "scam_categories", root)
     scams = L.clean_scams(Ledger(spark, root).scam_lines)
-    listed, _ = broadcast_if_bounded(listing_counts(scams, "address", "category"), rows_from=scams)
+    listed, _ = broadcast_if_bounded(listing_counts(scams, "address", "category").checkpoint())
     tx = L.valid_scam_transactions(read_line_stream(spark, root, "tx_lines"))
     pairs = tx.join(listed, tx.to_address == listed.address)
     updates = pairs.groupBy("category", month_key(F.col("ts")).alias("month_key")).agg(

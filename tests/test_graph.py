@@ -159,3 +159,12 @@ def test_components_keep_nodes_whose_only_edge_is_a_self_loop(spark):
     pairs = [("a", "b"), ("solo", "solo"), ("b", "c")]
     labels = {r.node: r.component for r in G.connected_components(_edges(spark, pairs)).collect()}
     assert labels == {"a": "a", "b": "a", "c": "a", "solo": "solo"}
+
+
+def test_a_long_chain_in_random_order_is_one_component(spark):
+    import random
+
+    names = [f"n{i:04d}" for i in range(1000)]
+    random.Random(8).shuffle(names)
+    labels = G.connected_components(_edges(spark, list(zip(names, names[1:], strict=False)))).collect()
+    assert len(labels) == 1000 and {r.component for r in labels} == {"n0000"}

@@ -40,3 +40,15 @@ def test_grouped_sums_counts_and_means(spark):
     assert sorted(tuple(r) for r in A.mean_by(df, ["k"], "v").collect()) == [("a", 1.5), ("b", 7.0)]
     assert A.sum_and_count(df, ["v"]).collect()[0].n_rows == 3
     assert A.sum_and_count(df.where("k = 'z'"), ["v"]).count() == 0
+
+
+def test_wide_mean_survives_sums_beyond_38_digits(spark):
+    from decimal import Decimal
+
+    from ledgerscope.operators.aggregate import wide_mean
+
+    a, b = 10**38 - 1, 10**38 - 12_345_678_901_234_567_890
+    rows = [("wide", Decimal(a)), ("wide", Decimal(b)), ("small", Decimal(7)), ("small", Decimal(-2))]
+    df = spark.createDataFrame(rows, "k string, v decimal(38,0)")
+    got = {r.k: r.m for r in df.groupBy("k").agg(wide_mean("v").alias("m")).collect()}
+    assert got == {"wide": float(a + b) / 2, "small": 2.5}

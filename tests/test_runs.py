@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
+import pytest
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -87,3 +91,18 @@ def test_typed_tables_replace_on_rerun(spark, data_dir, scratch):
     assert dict(written.dtypes)["value"] == "decimal(38,0)"
     expected = jobs.clean_transactions(spark, folder).agg(F.sum("value")).collect()[0][0]
     assert written.agg(F.sum("value")).collect()[0][0] == expected
+
+
+@pytest.mark.parametrize("marked", [True, False])
+def test_a_restart_over_a_half_copied_run_folder_is_complete(spark, data_dir, scratch, marked):
+    """An object store copies file by file, so a stopped rename leaves a part of the folder, with or without its marker."""
+    folder = f"{data_dir}/sf0.001"
+    whole = runs.run_reports(spark, folder, f"{scratch}/whole", "run")
+    half = Path(f"{scratch}/half/run")
+    shutil.copytree(f"{whole.path}/monthlytrans", half / "monthlytrans")
+    if marked:
+        shutil.copy(f"{whole.path}/{storage.COMPLETE_MARKER}", half)
+    listing = {r.result: r.n_rows for r in jobs.ledger_report_run(spark, folder, f"{scratch}/half", "run").collect()}
+    assert sorted(listing) == sorted(runs.REPORT_RESULTS)
+    again = RunFolder(spark, f"{scratch}/half", "run")
+    assert again.is_published() and sorted(again.results()) == sorted(runs.REPORT_RESULTS)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
+import pytest
 import datetime as dt
 import os
 import time
@@ -121,3 +125,18 @@ def test_change_log_compacts_and_folds_to_the_same_table(spark, scratch):
     assert {r.k: r.n for r in table.read().collect()} == want
     snapshots = [n for n in os.listdir(f"{scratch}/changes/snapshots") if n.startswith("s=")]
     assert len(snapshots) == 2
+
+
+def test_replaced_landing_files_are_read_again(spark, data_dir, scratch):
+    """Without a folder to continue from, streams and upserts start from fresh state."""
+    root = Path(scratch) / "landing"
+    root.mkdir()
+    for size in ("sf0.001", "odd"):
+        for source in Path(f"{data_dir}/{size}").glob("*_lines.parquet"):
+            shutil.copyfile(source, root / source.name)
+        spark.catalog.clearCache()
+        streamed = jobs.stream_monthly_transaction_count(spark, str(root))
+        merged = jobs.upsert_monthly_totals(spark, str(root))
+        batch = sum(r.n_transactions for r in jobs.monthly_transaction_count(spark, str(root)).collect())
+        assert sum(r.n_transactions for r in streamed.collect()) == batch
+        assert sum(r.n_transactions for r in merged.collect()) == batch
