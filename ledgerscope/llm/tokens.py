@@ -28,7 +28,7 @@ from .tables import replace_column
 #: How byte-level vocabularies split text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Encoded chunks that a Python worker remembers, about 200 bytes each.
+#: Encoded chunks, and pieces of them, that a Python worker remembers, about 200 bytes each.
 REMEMBERED = 400_000
 
 
@@ -74,6 +74,7 @@ class Vocabulary:
         self._chunks = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
         self._other_space = re.compile(r"[^\S \n]")
         self._encoded = lru_cache(REMEMBERED)(self._encode_chunk)
+        self._merged = lru_cache(REMEMBERED)(self.merge)  # words recur with other signs around them
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -111,7 +112,7 @@ class Vocabulary:
         return [s for s in symbols if s >= 0]
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [i for piece in self._pieces.findall(chunk) for i in self.merge(piece.encode())]
+        ids = [i for piece in self._pieces.findall(chunk) for i in self._merged(piece.encode())]
         return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
