@@ -90,9 +90,18 @@ class ToxicityModel:
 
 def _columns(lists: list[np.ndarray], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, column) of every feature that ``known`` numbers; it holds -1 for the others."""
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    columns = known[np.concatenate(lists)] if len(lists) else np.zeros(0, np.int64)
-    return rows[columns >= 0], columns[columns >= 0]
+    found = [columns[columns >= 0] for columns in (known[x] for x in lists)]
+    rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    return rows, np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def _arrays(column: pa.ChunkedArray) -> list[np.ndarray | None]:
+    """The lists of a column as views of its memory; None for null."""
+    out = []
+    for chunk in column.chunks:
+        values, ends = np.asarray(chunk.values), np.asarray(chunk.offsets).tolist()
+        out += [values[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], chunk.is_valid().to_pylist(), strict=False)]
+    return out
 
 
 def fit(
@@ -106,13 +115,13 @@ def fit(
     texts get the smoothed share of that class.
     """
     weights = np.zeros(2**FEATURE_BITS, dtype=np.float32)
-    texts = [np.asarray(x, dtype=np.int64) for x in texts]
-    swapped = [None if x is None else np.asarray(x, dtype=np.int64) for x in swapped]
     n, n1 = len(toxic), int(toxic.sum())
     intercept = float(np.log((n1 + 0.5) / (n - n1 + 0.5)))
     if n1 in (0, n):
         return ToxicityModel(weights, intercept)
-    count = [np.bincount(np.concatenate([t for t, y in zip(texts, toxic, strict=True) if y == c]), minlength=len(weights)) for c in (0, 1)]
+    count = np.zeros((2, len(weights)))
+    for text, label in zip(texts, toxic.tolist(), strict=True):
+        count[label, text] += 1  # a text has each feature once
     share = (count[0] + count[1]) / n
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n1 + 1 / (n - n1)))
     chosen = np.flatnonzero(np.abs(count[1] / n1 - count[0] / (n - n1)) >= LEAST_Z * error)
@@ -175,8 +184,8 @@ def learn_toxicity(
 
     schema_type = pa.list_(pa.int32())
     joined = docs.select(id_col, F.col(text_col).alias("_text")).join(chosen, id_col).select("_label", "_text")
-    found = joined.mapInArrow(run, schema).toPandas()
-    return fit(list(found["features"]), found["label"].to_numpy(np.int64), list(found["swapped"]))
+    found = joined.mapInArrow(run, schema).toArrow()
+    return fit(_arrays(found["features"]), found["label"].to_numpy().astype(np.int64), _arrays(found["swapped"]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
