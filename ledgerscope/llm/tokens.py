@@ -15,6 +15,7 @@ import heapq
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -43,6 +44,19 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """Results of a function by argument. Starts afresh when it holds ``REMEMBERED`` of them."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[key] = value = self.compute(key)
+        return value
+
+
 class Vocabulary:
     """Merge ranks, token bytes and special tokens of one byte-level vocabulary file."""
 
@@ -73,8 +87,8 @@ class Vocabulary:
         # cut there first. That holds for these two as long as no other white space occurs.
         self._chunks = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
         self._other_space = re.compile(r"[^\S \n]")
-        self._encoded = lru_cache(REMEMBERED)(self._encode_chunk)
-        self._merged = lru_cache(REMEMBERED)(self.merge)  # words recur with other signs around them
+        self._encoded = Remembered(self._encode_chunk).__getitem__
+        self._merged = Remembered(lambda piece: array("i", self.merge(piece.encode())).tobytes()).__getitem__  # words recur with other signs around them
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -112,8 +126,7 @@ class Vocabulary:
         return [s for s in symbols if s >= 0]
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [i for piece in self._pieces.findall(chunk) for i in self._merged(piece.encode())]
-        return array("i", ids).tobytes()
+        return b"".join(map(self._merged, self._pieces.findall(chunk)))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; special tokens written in it are recognised."""
