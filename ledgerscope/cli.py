@@ -1,11 +1,11 @@
 """Command line: run one report over a landing root.
 
-    spark-submit ledgerscope/cli.py JOB LANDING_ROOT [--out PATH] [--out-root PATH] [--run-id ID]
+    spark-submit ledgerscope/cli.py JOB LANDING_ROOT [--out PATH] [--out-root PATH] [--run-id ID] [--k K] ...
 
 Without ``--out`` the result is printed (at most ``--show`` rows); with it the
-result is written as JSON Lines. ``--out-root`` and ``--run-id`` are passed to
-the jobs that publish run folders or tables (``ledger_report_run``,
-``load_typed_ledger_tables``, ``export_results_json``).
+result is written as JSON Lines. With ``--out-root``, jobs that publish run
+folders or tables write there (see ``ledgerscope.publishing``). The other
+options are parameters of single jobs; one that the job lacks is an error.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ if __package__ in (None, ""):
 
 from pyspark.sql import SparkSession
 
-from ledgerscope import jobs
+from ledgerscope import jobs, publishing
 from ledgerscope.sinks.json import write_json
 
 
@@ -38,19 +38,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("root", help="folder holding tx_lines, block_lines, contract_lines and scam_lines")
     parser.add_argument("--out", help="write the result here as JSON Lines")
-    parser.add_argument("--out-root", help="output location for jobs that publish run folders or tables")
-    parser.add_argument("--run-id", help="run id for ledger_report_run; reuse it to resume a stopped run")
+    options = [
+        parser.add_argument("--out-root", help="publish the result in a run folder or table below this location"),
+        parser.add_argument("--run-id", help="name of the run folder; reuse it to resume a stopped run"),
+        parser.add_argument("--k", type=int, help="length of a top list, or number of clusters"),
+        parser.add_argument("--category", help="scam category, exactly as written"),
+        parser.add_argument("--max-hops", type=int, help="transfers to follow from a scam address"),
+        parser.add_argument("--table-path", help="table that an upsert continues"),
+        parser.add_argument("--folder", help="folder of the earlier run that a stream continues"),
+    ]
     parser.add_argument("--show", type=int, default=50, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
+    fn = getattr(publishing, args.job, known[args.job]) if args.out_root else known[args.job]
+    kwargs = {o.dest: getattr(args, o.dest) for o in options if getattr(args, o.dest) is not None}
+    for name in kwargs.keys() - inspect.signature(fn).parameters.keys():
+        parser.error(f"{args.job} does not take --{name.replace('_', '-')}")
     spark = SparkSession.builder.appName(f"ledgerscope-{args.job}").getOrCreate()
-    fn = known[args.job]
-    params = inspect.signature(fn).parameters
-    kwargs = {}
-    if args.out_root and "out_root" in params:
-        kwargs["out_root"] = args.out_root
-    if args.run_id and "run_id" in params:
-        kwargs["run_id"] = args.run_id
     result = fn(spark, args.root, **kwargs)
     if args.out:
         write_json(result, args.out)

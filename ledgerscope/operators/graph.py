@@ -90,15 +90,17 @@ def reachable_within(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataF
     return reached.where(F.col("hop") > 0)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """Stationary random-surfer scores of a weighted directed graph; scores sum to 1.
 
     ``edges`` has ``src``, ``dst`` and ``weight``. A node without out-edges
     spreads its score evenly over all nodes. Iterates until the total absolute
-    change is below ``tol``. Each round is checkpointed, and one aggregate over
+    change is below ``tol``, which every ``damping`` below 1 reaches. Each round is checkpointed, and one aggregate over
     it yields both the change and the dangling mass for the next round.
     Returns (node, score).
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = (
         edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
@@ -114,7 +116,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     scores = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
     dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     try:
-        for _ in range(max_rounds):
+        while True:
             contrib = (
                 links.join(scores.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy(F.col("dst").alias("node"))

@@ -27,15 +27,15 @@ _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    found = []
-    for name in storage.list_names(spark, folder):
-        if not name.startswith(prefix):
-            continue
-        seq = name[len(prefix):].split("-", 1)[0]
-        if seq.isdigit() and storage.exists(spark, f"{folder}/{name}/{storage.COMPLETE_MARKER}"):
-            found.append((int(seq), f"{folder}/{name}"))
-    return sorted(found)
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    """Every (sequence number, path) under ``folder``, committed or not, in order."""
+    names = [n for n in storage.list_names(spark, folder) if n.startswith(prefix)]
+    found = [(n[len(prefix):].split("-", 1)[0], f"{folder}/{n}") for n in names]
+    return sorted((int(seq), path) for seq, path in found if seq.isdigit())
+
+
+def _is_committed(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/{storage.COMPLETE_MARKER}")
 
 
 class ChangeLogTable:
@@ -52,16 +52,17 @@ class ChangeLogTable:
         self.compact_every = compact_every
 
     def _changes(self) -> list[tuple[int, str]]:
-        return _committed(self.spark, f"{self.path}/{_CHANGES}", "c=")
+        return _numbered(self.spark, f"{self.path}/{_CHANGES}", "c=")
 
     def _snapshot(self) -> tuple[int, str] | None:
-        snapshots = _committed(self.spark, f"{self.path}/{_SNAPSHOTS}", "s=")
-        return snapshots[-1] if snapshots else None
+        snapshots = reversed(_numbered(self.spark, f"{self.path}/{_SNAPSHOTS}", "s="))
+        return next((s for s in snapshots if _is_committed(self.spark, s[1])), None)
 
     def _pending(self) -> tuple[tuple[int, str] | None, list[str]]:
+        """The latest snapshot and the change sets committed after it; older ones are not looked at."""
         snapshot = self._snapshot()
         after = snapshot[0] if snapshot else 0
-        return snapshot, [folder for seq, folder in self._changes() if seq > after]
+        return snapshot, [path for seq, path in self._changes() if seq > after and _is_committed(self.spark, path)]
 
     def read_part(self, part: str) -> DataFrame | None:
         """Union of ``part`` over the snapshot and the later change sets, unfolded; None if empty."""

@@ -6,8 +6,8 @@ its line number in that file (0 is the header), when it landed, and the line
 itself. Nothing is parsed or deduplicated at this stage.
 
 Landing tables are Parquet, one table per input, stored as ``<root>/<name>.parquet``
-(a file or a folder of part files). ``read_export_text`` reads plain
-comma-separated export files instead, for jobs that start from the files.
+(a file or a folder of part files). Plain comma-separated export files can
+stand in for a table, as ``<root>/<name>.csv``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerscope.sinks import storage
+
 #: Layout shared by the four landing tables.
 LINE_SCHEMA = T.StructType(
     [
@@ -40,9 +42,16 @@ def landing_path(root: str, name: str) -> str:
 
 
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landing table; only the columns a query uses are scanned."""
+    """Read one landing table; only the columns a query uses are scanned.
+
+    Export files at ``<root>/<name>.csv`` (a file or a folder) are read where
+    there is no Parquet table.
+    """
     if name not in INPUT_WIDTHS:
         raise ValueError(f"unknown landing table {name!r}")
+    exports = f"{root.rstrip('/')}/{name}.csv"
+    if not storage.exists(spark, landing_path(root, name)) and storage.exists(spark, exports):
+        return read_export_text(spark, exports)
     return spark.read.schema(LINE_SCHEMA).parquet(landing_path(root, name))
 
 

@@ -21,3 +21,11 @@ def test_cli_writes_a_report_and_refuses_to_overwrite(spark, data_dir, scratch,
 
 def test_cli_lists_every_job():
     assert {"ledger_report_run", "scam_report", "stream_top_miners"} <= set(cli.available_jobs())
+
+
+def test_cli_passes_job_parameters_and_publishes(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    assert cli.main(["top_miners_by_size", folder, "--k", "2", "--out-root", scratch, "--run-id", "run"]) == 0
+    assert spark.read.json(f"{scratch}/run/top_miners_by_size").count() == 2
+    with pytest.raises(SystemExit):
+        cli.main(["clean_blocks", folder, "--k", "2"])

@@ -1,7 +1,11 @@
-"""Versioned tables: a commit stopped before its marker stays invisible and the retry wins."""
+"""Written tables: stopped commits stay invisible, and a commit costs the same however many came before."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ledgerscope.sinks import storage
+from ledgerscope.sinks.changes import ChangeLogTable
 from ledgerscope.sinks.versioned import VersionedTable
 
 
@@ -15,3 +19,17 @@ def test_stopped_commit_is_invisible_and_retry_commits(spark, scratch):
     assert table.commit({"rows": spark.range(7)}) == 2
     assert table.read("rows").count() == 7
     assert table.read("rows", version=1).count() == 3
+
+
+def test_a_commit_looks_only_at_change_sets_after_the_snapshot(spark, scratch, monkeypatch):
+    fold = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = ChangeLogTable(spark, scratch, fold, compact_every=3)
+    looked, exists = [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda s, path: looked.append(path) or exists(s, path))
+    checks = []
+    for _ in range(12):
+        looked.clear()
+        table.commit(spark.createDataFrame([("a", 1)], "k string, n bigint"))
+        checks.append(len(looked))
+    assert [r.n for r in table.read().collect()] == [12]
+    assert max(checks[-3:]) <= max(checks[3:6])

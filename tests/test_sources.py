@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from ledgerscope import jobs
 from ledgerscope.sources import Ledger, read_export_text
 from ledgerscope.sources import ledger as L
 
@@ -22,3 +23,11 @@ def test_text_exports_parse_like_landing_tables(spark, data_dir, scratch):
     want = L.clean_transactions(lines).drop("line_no")
     got = L.clean_transactions(text).drop("line_no")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_reports_read_export_files_like_landing_tables(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{folder}/tx_lines.parquet").select("line")
+    lines.write.text(f"{scratch}/tx_lines.csv")
+    want = jobs.monthly_transaction_count(spark, folder).collect()
+    assert want and jobs.monthly_transaction_count(spark, scratch).collect() == want
