@@ -1,8 +1,8 @@
 """Quality rules for texts, by how far their letters and words diverge from their language.
 
 Every text gets two histograms: its characters by class, and its occurrences of
-common words. The same histograms over all texts of a language are that
-language's reference. A text passes if, for some language, the Jensen-Shannon
+common words, which are the most frequent words of every labelled language. The
+same histograms over all texts of a language are that language's reference. A text passes if, for some language, the Jensen-Shannon
 distance to its reference stays within a limit. Short texts are not judged by a
 histogram that they cannot fill.
 
@@ -13,18 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import stored
 
-#: Frequent short words of each language.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "with", "was"],
-    "de": ["der", "die", "und", "das", "ist", "nicht", "den", "ein", "zu", "von", "mit", "sich"],
-    "fr": ["le", "la", "les", "de", "et", "des", "une", "du", "est", "dans", "pour", "pas"],
-    "es": ["el", "la", "los", "de", "y", "que", "una", "por", "las", "con", "para", "del"],
-}
+#: The most frequent words of a language that count as common.
+COMMON_WORDS = 12
+#: A language has a reference if its labelled texts have so many words, and if its common words make up this share of
+#: them. Scripts without blanks between words stay below the share.
+MIN_LANGUAGE_WORDS, MIN_COMMON_SHARE = 1000, 0.05
 
 #: Character classes as bodies of regular-expression brackets. Lower-case letters, white space and all
 #: other characters are three more classes.
@@ -48,16 +46,33 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def listed_words() -> list[str]:
-    """All common words, once each."""
-    return list(dict.fromkeys(word for group in COMMON_WORDS.values() for word in group))
-
-
 def word_list(text: Column) -> Column:
     """Maximal runs of characters other than blanks, tabs and line breaks; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{BREAKS}]+"), "")
 
 
+def common_words(docs: DataFrame, text_col: str, lang_col: str) -> dict[str, dict[str, int]]:
+    """How often each common word occurs in each language that has a reference.
+
+    All languages have the same words: those that are common in any of them.
+    """
+    known = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), F.lower(text_col).alias("text"))
+    words = known.select("lang", F.explode(word_list(F.col("text"))).alias("word"))
+    counts = stored(words.groupBy("lang", "word").agg(F.count("*").alias("n")))
+    totals = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    lettered = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    most: dict[str, dict[str, int]] = {}
+    for row in lettered.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS).orderBy("lang", "place").collect():
+        most.setdefault(row["lang"], {})[row["word"]] = row["n"]
+    usable = [x for x in most if totals[x] >= MIN_LANGUAGE_WORDS and sum(most[x].values()) >= MIN_COMMON_SHARE * totals[x]]
+    found = {lang: dict.fromkeys((word for x in usable for word in most[x]), 0) for lang in usable}
+    if found:
+        for row in counts.where(F.col("lang").isin(usable) & F.col("word").isin(list(found[usable[0]]))).collect():
+            found[row["lang"]][row["word"]] = row["n"]
+    return found
+
+
 def repeated_words(words: Column, size: int = WINDOW) -> Column:
     """Words in windows of ``size`` consecutive words that occur twice or more, first occurrences included."""
 
@@ -88,8 +103,10 @@ def repeated_words(words: Column, size: int = WINDOW) -> Column:
     return F.when(F.size(words) > size, found).otherwise(F.lit(0)).cast("long")
 
 
-def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
-    """Counts of every text, and its two histograms.
+def text_statistics(
+    docs: DataFrame, listed: list[str], id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang"
+) -> DataFrame:
+    """Counts of every text, and its two histograms, the second one over the words ``listed``.
 
     Returns (id, lang, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, characters, common_words). A null text counts as empty.
@@ -97,7 +114,6 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col("_text"), F.lit(""))
     words = F.col("_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BREAKS}]"))
-    listed = listed_words()
     common = F.filter(F.transform(words, F.lower), lambda w: w.isin(listed))
     read = docs.select(
         F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), (F.col(lang_col) if lang_col else F.lit(None)).cast("string").alias("lang")
@@ -124,7 +140,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.length(text).alias("_length"),
         let(
             common,
-            lambda found: F.transform(F.array(*map(F.lit, listed)), lambda w: F.size(found) - F.size(F.array_remove(found, w))),
+            lambda found: F.transform(F.array(*map(F.lit, listed)).cast("array<string>"), lambda w: F.size(found) - F.size(F.array_remove(found, w))),
         ).alias("common_words"),
     ).select(
         id_col, "lang", "n_words", "word_chars", F.col("_rest.counts")[SYMBOLS].cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",
@@ -136,13 +152,12 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def language_references(statistics: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Character and common-word shares over all texts of each language that has a word list."""
-    sizes = {"characters": len(CHARACTER_CLASSES) + 3, "common_words": len(listed_words())}
-    sums = [F.array(*(F.sum(F.col(name)[i]) for i in range(size))).alias(name) for name, size in sizes.items()]
-    rows = statistics.where(F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(*sums).orderBy("lang").collect()
-    shares = lambda counts: [n / max(1, sum(counts)) for n in counts]
-    return [(shares(row["characters"]), shares(row["common_words"])) for row in rows if sum(row["characters"])]
+def language_references(statistics: DataFrame, common: dict[str, dict[str, int]]) -> list[tuple[list[float], list[float]]]:
+    """Character and common-word shares over all texts of each language in ``common``."""
+    sums = F.array(*(F.sum(F.col("characters")[i]) for i in range(len(CHARACTER_CLASSES) + 3)))
+    rows = statistics.where(F.col("lang").isin(list(common))).groupBy("lang").agg(sums.alias("characters")).orderBy("lang").collect()
+    shares = lambda counts: [n / sum(counts) for n in counts]
+    return [(shares(row["characters"]), shares(common[row["lang"]].values())) for row in rows]
 
 
 def divergence(counts: Column, reference: list[float]) -> Column:
@@ -168,13 +183,18 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base_failed, character_distance, word_distance, kept). ``base_failed``
     marks texts of fewer than 20 words, null ones included, and those with over
     30 % of their words in repeated windows. The distances are those to the
-    nearest language, and null if no text names a language with a word list;
-    then only the fixed limits decide.
+    nearest language. They are null for texts labelled with a language that has
+    no reference, and for all texts if none has; then only the fixed limits
+    decide.
     """
-    found = stored(text_statistics(docs, id_col, text_col, lang_col))
-    references = language_references(found)
+    common = common_words(docs, text_col, lang_col) if lang_col else {}
+    found = stored(text_statistics(docs, list(next(iter(common.values()), {})), id_col, text_col, lang_col))
+    references = language_references(found, common) if common else []
+    comparable = F.col("lang").isNull() | F.col("lang").isin(list(common))
     nearest = lambda column, side: (
-        F.array_min(F.array(*(divergence(F.col(column), r[side]) for r in references))) if references else F.lit(None).cast("double")
+        F.when(comparable, F.array_min(F.array(*(divergence(F.col(column), r[side]) for r in references))))
+        if references
+        else F.lit(None).cast("double")
     )
     judged = found.select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -295,6 +295,19 @@ def test_quality_rejects_texts_unlike_their_language(spark):
     assert all(kept[i] for i in range(60)) and not any(kept[100 + i] for i in range(3))
 
 
+def test_quality_knows_every_labelled_language(spark):
+    """Made-up Russian beside more English, and a language whose words don't repeat."""
+    rng = random.Random(8)
+    text = lambda words: " ".join(rng.choice(words.split()) for _ in range(150))
+    english = [(i, text("the of and house river green walks to in small a table"), "en") for i in range(60)]
+    russian = [(100 + i, text("и в не на что дом река он с как это стол"), "ru") for i in range(20)]
+    unique = [(200 + i, " ".join("".join(rng.choices("天地人山水火木金土日月", k=9)) for _ in range(150)), "zh") for i in range(20)]
+    made = spark.createDataFrame([*english, *russian, *unique], "doc_id long, text string, lang string")
+    got = quality.judge_quality(made).collect()
+    assert len(got) == 100 and all(r.kept for r in got)
+    assert all((r.word_distance is None) == (r.doc_id >= 200) for r in got)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
