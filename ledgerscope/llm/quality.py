@@ -35,6 +35,9 @@ SYMBOLS = 3
 MIN_CHARACTERS, MIN_WORDS = 200, 100
 #: Largest distances, from 0 for equal histograms to 1 for disjoint ones, that a text may have.
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.7
+#: The word distance of clean texts has two parts: style, which stays at any length, and chance, which falls with the
+#: square root of the number of words.
+STYLE_DISTANCE, CHANCE_DISTANCE = 0.2, 7.0
 
 BREAKS = r"\x20\x09-\x0D"
 #: Words in a window that may repeat; a power of two.
@@ -176,6 +179,11 @@ def divergence(counts: Column, reference: list[float]) -> Column:
     return F.when(total > 0, let(total, distance)).otherwise(1.0)
 
 
+def word_limit(n_words: Column) -> Column:
+    """The largest word distance that a text of so many words may have."""
+    return F.least(F.lit(MAX_WORD_DISTANCE), F.sqrt(STYLE_DISTANCE**2 + CHANCE_DISTANCE**2 / n_words))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
     """Judge every text by fixed limits and by its divergence from all languages.
 
@@ -203,6 +211,6 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         nearest("common_words", 1).alias("word_distance"),
     )
     far = ((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)) | (
-        (F.col("n_words") >= MIN_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)
+        (F.col("n_words") >= MIN_WORDS) & (F.col("word_distance") > word_limit(F.nullif("n_words", F.lit(0))))
     )
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))

@@ -308,6 +308,17 @@ def test_quality_knows_every_labelled_language(spark):
     assert all((r.word_distance is None) == (r.doc_id >= 200) for r in got)
 
 
+def test_quality_limit_falls_with_length(spark):
+    """Made-up English, and long texts in which one common word stands for most others."""
+    rng = random.Random(9)
+    text = lambda words, n: " ".join(rng.choice(words.split()) for _ in range(n))
+    prose = [(i, text("the of and house river green walks to in small a table", 100 + 20 * i), "en") for i in range(60)]
+    skewed = [(100 + i, text("the house the river of green walks small table", 1000), "en") for i in range(3)]
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame([*prose, *skewed], "doc_id long, text string, lang string")).collect()}
+    assert all(got[i].kept for i in range(60))
+    assert all(got[100 + i].word_distance < 0.7 and not got[100 + i].kept for i in range(3))
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
