@@ -42,6 +42,8 @@ IMPLIED_ENDS = {
     "body": ("head", "html"),
 }
 IMPLIED_ENDS = {tag: (frozenset(ends.split()), frozenset(within.split())) for tag, (ends, within) in IMPLIED_ENDS.items()}
+#: What a head may hold; any other tag, and text, ends an open head.
+HEAD_CONTENT = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements whose content an open paragraph outside of them doesn't reach.
 _SCOPES = frozenset("table td th caption button html".split())
 #: Deeper elements become siblings, as in browsers; this also bounds the recursion.
@@ -86,6 +88,11 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head":
+            if tag == "head":
+                return
+            if tag not in HEAD_CONTENT:
+                self.open.pop()
         if tag in BLOCKS and tag not in ("tr", "td", "th", "thead", "tbody", "tfoot", "caption"):
             self._close(frozenset(["p"]), _SCOPES)
         if tag in IMPLIED_ENDS:
@@ -104,6 +111,8 @@ class TreeBuilder(HTMLParser):
                 return  # an end tag inside a cell doesn't close what surrounds the table
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

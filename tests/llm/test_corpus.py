@@ -130,6 +130,11 @@ end"""
     assert {r.id: r.text for r in html.extract_text(made).collect()} == {1: expected, 2: None, 3: "", 4: "deep"}
 
 
+@pytest.mark.parametrize("body", ["<p>text", "text", "</head>text", "<body>text", "<noscript><p>no</p></noscript><b>text</b>"])
+def test_a_head_ends_where_the_body_begins(body):
+    assert html.page_text(f"<html><head>\n<meta charset=utf-8><title>T</title><style>p {{}}</style>\n{body}") == "text"
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     """Made-up labelled texts in which the toxic ones also name one group more often."""
     rng = random.Random(5)
