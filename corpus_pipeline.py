@@ -25,14 +25,22 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    kept = quality.judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    judged = quality.judge_quality(docs.select(F.struct("*").alias("row"), "text", "lang"), id_col="row")
+    return judged.where("kept").select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Rows with the same id and text are one document, and an id with several
+    texts is several. Documents without an id take part, and come after those
+    that have one.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(keyed, id_col="_key").select("_key", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")
+    kept = groups.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("component_id").agg(first).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

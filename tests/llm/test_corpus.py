@@ -333,3 +333,20 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     assert 0.7 * docs.count() < packed.select("doc_id").distinct().count() < docs.count()
     stage = dict(corpus_pipeline.STAGES)["language"]
     assert stage(spark, docs, folder).columns == docs.columns
+
+
+def test_pipeline_stages_judge_rows_without_an_id_and_rows_that_share_one(spark):
+    """Made-up texts: a good one without an id, repeated rows, and a good and a bad text under one id."""
+    import corpus_pipeline
+
+    rng = random.Random(10)
+    text = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.choice('aeiou')}{rng.choice('klmnrst')}" for _ in range(60))
+    lone, twice, good, copied = text(), text(), text(), text()
+    rows = [(None, lone), (None, lone), (1, twice), (1, twice), (2, good), (2, "too short"), (3, copied), (None, copied), (9, copied)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    stages = dict(corpus_pipeline.STAGES)
+    passed = stages["quality"](spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in passed.collect()) == Counter(r for r in rows if r[1] != "too short")
+    single = stages["near duplicates"](spark, passed, "")
+    assert single.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == Counter([(None, lone), (1, twice), (2, good), (3, copied)])
