@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Generator, Iterable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -46,8 +49,9 @@ IMPLIED_ENDS = {tag: (frozenset(ends.split()), frozenset(within.split())) for ta
 HEAD_CONTENT = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements whose content an open paragraph outside of them doesn't reach.
 _SCOPES = frozenset("table td th caption button html".split())
-#: Deeper elements become siblings, as in browsers; this also bounds the recursion.
-MAX_DEPTH = 200
+_CELLS = ("td", "th", "table")
+#: Lists, quotes and tables inside so many others keep their lines and markers, but are not indented or aligned further.
+MAX_NESTING = 200
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -73,17 +77,26 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.places: dict[str, list[int]] = defaultdict(list, html=[0])  # of the open elements of each tag
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of ``tags``; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def _cut(self, place: int) -> None:
+        """Close the open element at a place and all inside it."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def _close(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the outermost open element of ``tags`` inside the nearest one of ``within``."""
-        found = 0
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in within:
-                break
-            if self.open[depth].tag in tags:
-                found = depth
-        if found:
-            del self.open[found:]
+        found = [at for tag in tags if (at := self.places.get(tag))]
+        if not found:
+            return
+        limit = self._last(within)
+        inside = [at[i] for at in found if (i := bisect_right(at, limit)) < len(at)]
+        if inside:
+            self._cut(min(inside))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -92,27 +105,30 @@ class TreeBuilder(HTMLParser):
             if tag == "head":
                 return
             if tag not in HEAD_CONTENT:
-                self.open.pop()
+                self._cut(len(self.open) - 1)
         if tag in BLOCKS and tag not in ("tr", "td", "th", "thead", "tbody", "tfoot", "caption"):
             self._close(frozenset(["p"]), _SCOPES)
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in ("td", "th", "table") and tag not in ("tr", "thead", "tbody", "tfoot", "table"):
-                return  # an end tag inside a cell doesn't close what surrounds the table
+        if self.open[-1].tag == tag and len(self.open) > 1:
+            self._cut(len(self.open) - 1)
+            return
+        place = self._last([tag])
+        if tag not in ("tr", "thead", "tbody", "tfoot", "table") and self._last(_CELLS) > place:
+            return  # an end tag inside a cell doesn't close what surrounds the table
+        if place:
+            self._cut(place)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -126,7 +142,8 @@ def width(text: str) -> int:
 class Layout:
     """Lines of text; white space collapses, and empty lines never pile up."""
 
-    def __init__(self):
+    def __init__(self, nesting: int = 0):
+        self.nesting = nesting  # layouts around this one
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap = False  # a blank stands before the next text of this line
@@ -154,41 +171,71 @@ class Layout:
         self.spaced = False
 
 
-def render(element: Element, out: Layout) -> None:
+def finished(step: Generator) -> object:
+    """The result of a generator that yields further generators and is sent their results, as calls at any depth."""
+    steps, result = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as end:
+            steps.pop()
+            result = end.value
+    return result
+
+
+def render(element: Element, out: Layout) -> Generator:
     """Add the visible content of an element to a layout."""
-    number = _start(element)
-    for child in element.children:
-        if isinstance(child, str):
-            out.text(child)
-        elif not child.visible():
-            continue
-        elif child.tag == "br":
-            out.end_line(keep_empty=True)
-        elif child.tag == "wbr":
-            continue
-        elif child.tag == "input":
-            shown = (child.attributes.get("type") or "text").lower() in ("button", "submit", "reset", "text")
-            out.text(f" {child.attributes.get('value') or ''} " if shown else "")
-        elif child.tag in BLOCKS:
-            out.end_line()
-            out.spaced |= child.tag in SPACED and element.tag != "li"
-            if child.tag == "table":
-                out.put(table(child))
-            elif child.tag == "pre":
-                out.put(_raw(child).strip("\n").split("\n"))
-            elif child.tag in ("li", "dd", "blockquote"):
-                marker = "  "
-                if child.tag == "li":
-                    marker = "- " if number is None else f"{number}. "
-                    number = None if number is None else number + 1
-                if lines := laid_out(child):
-                    out.put([marker + lines[0], *(" " * len(marker) + line if line else "" for line in lines[1:])])
-            else:
-                render(child, out)
+    entered = [(element, iter(element.children), False)]  # with whether it is a block of its own
+    numbers = [_start(element)]
+    while entered:
+        parent, children, block = entered[-1]
+        for child in children:
+            if isinstance(child, str):
+                out.text(child)
+            elif not child.visible():
+                continue
+            elif child.tag == "br":
+                out.end_line(keep_empty=True)
+            elif child.tag == "wbr":
+                continue
+            elif child.tag == "input":
+                shown = (child.attributes.get("type") or "text").lower() in ("button", "submit", "reset", "text")
+                out.text(f" {child.attributes.get('value') or ''} " if shown else "")
+            elif child.tag in BLOCKS:
                 out.end_line()
-            out.spaced |= child.tag in SPACED and element.tag != "li"
+                spaced = child.tag in SPACED and parent.tag != "li"
+                out.spaced |= spaced
+                marker = ""
+                if child.tag in ("li", "dd", "blockquote"):
+                    marker = "  "
+                    if child.tag == "li":
+                        marker = "- " if numbers[-1] is None else f"{numbers[-1]}. "
+                        numbers[-1] = None if numbers[-1] is None else numbers[-1] + 1
+                if child.tag == "pre":
+                    out.put(_raw(child).strip("\n").split("\n"))
+                elif out.nesting < MAX_NESTING and child.tag == "table":
+                    out.put((yield table(child, out.nesting + 1)))
+                elif out.nesting < MAX_NESTING and marker:
+                    if lines := (yield laid_out(child, out.nesting + 1)):
+                        out.put([marker + lines[0], *(" " * len(marker) + line if line else "" for line in lines[1:])])
+                else:
+                    if marker:
+                        out.text(marker)
+                    entered.append((child, iter(child.children), True))
+                    numbers.append(_start(child))
+                    break
+                out.spaced |= spaced
+            else:
+                entered.append((child, iter(child.children), False))
+                numbers.append(None)
+                break
         else:
-            render(child, out)
+            entered.pop()
+            numbers.pop()
+            if block:
+                out.end_line()
+                out.spaced |= parent.tag in SPACED and entered[-1][0].tag != "li"
 
 
 def _start(element: Element) -> int | None:
@@ -200,23 +247,32 @@ def _start(element: Element) -> int | None:
 
 
 def _raw(element: Element) -> str:
-    parts = (c if isinstance(c, str) else "\n" if c.tag == "br" else _raw(c) if c.visible() else "" for c in element.children)
+    parts, rest = [], element.children[::-1]
+    while rest:
+        child = rest.pop()
+        if isinstance(child, str):
+            parts.append(child)
+        elif child.tag == "br":
+            parts.append("\n")
+        elif child.visible():
+            rest += reversed(child.children)
     return "".join(parts).replace("\r\n", "\n")
 
 
-def laid_out(element: Element) -> list[str]:
-    out = Layout()
-    render(element, out)
+def laid_out(element: Element, nesting: int = 0) -> Generator:
+    """The lines of an element in a layout of its own."""
+    out = Layout(nesting)
+    yield render(element, out)
     out.end_line()
     return out.lines
 
 
-def table(element: Element) -> list[str]:
+def table(element: Element, nesting: int) -> Generator:
     """The lines of a table: its other content first, then its rows with aligned cells."""
     rows: list[list[list[str]]] = []
     above = Element("div", {})
 
-    def collect(parent: Element) -> None:
+    def collect(parent: Element) -> Generator:
         for child in parent.children:
             if isinstance(child, str) or child.tag not in ("thead", "tbody", "tfoot", "tr", "td", "th", "colgroup"):
                 above.children.append(child)
@@ -225,21 +281,21 @@ def table(element: Element) -> list[str]:
             elif child.tag in ("td", "th"):
                 if not rows or parent.tag != "tr":
                     rows.append([])
-                rows[-1].append(laid_out(child) or [""])
+                rows[-1].append((yield laid_out(child, nesting)) or [""])
                 span = child.attributes.get("colspan") or ""
                 rows[-1] += [[""]] * (min(int(span), 100) - 1 if re.fullmatch("[0-9]{1,4}", span) else 0)
             else:
                 if child.tag == "tr":
                     rows.append([])
-                collect(child)
+                yield collect(child)
 
-    collect(element)
+    yield collect(element)
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
         for i, cell in enumerate(row):
             widths[i] = max(widths[i], *map(width, cell)) if i + 1 < len(row) else widths[i]  # nothing follows a last cell
-    lines = laid_out(above)
+    lines = yield laid_out(above, nesting)
     for row in rows:
         for k in range(max(map(len, row), default=0)):
             cells = [cell[k] if k < len(cell) else "" for cell in row]
@@ -252,7 +308,7 @@ def page_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return "\n".join(laid_out(builder.root)).strip("\n")
+    return "\n".join(finished(laid_out(builder.root))).strip("\n")
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -135,6 +135,14 @@ def test_a_head_ends_where_the_body_begins(body):
     assert html.page_text(f"<html><head>\n<meta charset=utf-8><title>T</title><style>p {{}}</style>\n{body}") == "text"
 
 
+@pytest.mark.parametrize("tag", ["b", "div", "blockquote", "ul><li", "table><tr><td", "colgroup"])
+def test_deep_pages_hide_and_lay_out_as_others(tag):
+    inner = "<script>no()</script><p style='display:none'>no <b>no</b></p><div>one</div><div>two <i>three</i></div>"
+    lines = html.page_text(f"<{tag}>" * 3000 + inner).split("\n")
+    assert [line.strip(" -") for line in lines if line.strip(" -")] == ["one", "two three"]
+    assert html.page_text("<span>" * 300 + "<table><tr><td>a<td>b<tr><td>long<td>c</table>") == "a     b\nlong  c"
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     """Made-up labelled texts in which the toxic ones also name one group more often."""
     rng = random.Random(5)
