@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import html, languages, near_duplicates, packing, quality, repeats, tokens, top_k, toxicity
+from . import html, infill, languages, near_duplicates, packing, quality, repeats, tokens, top_k, toxicity
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -90,3 +90,13 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality counts and verdict of every document."""
     return quality.judge_quality(read_table(spark, folder, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged for infilling, with digests of the result and of the text restored from it."""
+    made = infill.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = infill.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )

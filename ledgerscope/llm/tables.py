@@ -29,7 +29,7 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str | int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch in which ``column`` takes about ``limit`` bytes; a longer value is a part of its own."""
     rows, first = batch.num_rows, 0
     each = max(1, int(rows * limit / max(1, batch.column(column).nbytes)))
