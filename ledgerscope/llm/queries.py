@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import html, infill, languages, near_duplicates, packing, quality, repeats, tokens, top_k, toxicity
+from . import fingerprints, html, infill, languages, near_duplicates, packing, quality, repeats, tokens, top_k, toxicity
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -100,3 +100,8 @@ def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def fingerprint_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document over shingles of four words, and its group within 4 differing bits."""
+    return fingerprints.fingerprint_groups(read_table(spark, folder, "documents"), shingle_words=4)
