@@ -137,7 +137,7 @@ def fingerprint_groups(docs: DataFrame, shingle_words: int = 5, id_col: str = "d
     read = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = stored(with_fingerprints(read, shingle_words))
     classes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    groups = connected_components(links(classes))
+    groups = connected_components(stored(links(classes)))
     labels = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
