@@ -11,7 +11,7 @@ first, so that small ones fill the gaps of large ones.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,13 +30,25 @@ TASK_TOKENS = 2**25
 
 
 @lru_cache(maxsize=2)
-def fast_encoder(tokenizer_file: str) -> tiktoken.Encoding:
-    """The vocabulary file as an encoder of the tiktoken library, which yields the same ids."""
+def fast_encoder(tokenizer_file: str) -> Callable[[str], Sequence[int]]:
+    """Encodes a text with the vocabulary file by the tiktoken library, which yields the same ids.
+
+    The library refuses about a million blanks in a row; such texts are
+    encoded by the vocabulary itself.
+    """
     known = vocabulary(tokenizer_file)
     ranks = {token: i for i, token in known.bytes_of.items() if i not in known.special.values()}
     if known.joined != sorted(known.joined):
         raise ValueError(f"{tokenizer_file} does not number its tokens in merge order")
-    return tiktoken.Encoding(tokenizer_file, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=known.special)
+    library = tiktoken.Encoding(tokenizer_file, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=known.special)
+
+    def encode(text: str) -> Sequence[int]:
+        try:
+            return library.encode(text, allowed_special="all")
+        except ValueError:
+            return known.encode(text)
+
+    return encode
 
 
 def token_pieces(
@@ -54,12 +66,12 @@ def token_pieces(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = fast_encoder(tokenizer_file).encode
+        encode = fast_encoder(tokenizer_file)
         for batch in batches:
             for part in slices(batch, text_col):
                 rows, found = [], []
                 for row, text in enumerate(part.column(text_col).to_pylist()):
-                    ids = np.array([*encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                    ids = np.array([*encode(text or ""), end_id], dtype="<u4")
                     first = len(ids) % capacity or capacity
                     cuts = [0, *range(first, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):

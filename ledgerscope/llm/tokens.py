@@ -16,10 +16,12 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
@@ -30,7 +32,7 @@ from .tables import replace_column
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Encoded chunks, and pieces of them, that a Python worker remembers, about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -45,15 +47,17 @@ def byte_symbols() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Results of a function by argument. Starts afresh when it holds ``REMEMBERED`` of them."""
+    """Results of a function by argument. When it holds half of ``REMEMBERED``, the half before that goes."""
 
     def __init__(self, compute: Callable):
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.compute(key)
+        value = self.older.get(key)
+        self[key] = value = self.compute(key) if value is None else value
         return value
 
 
@@ -70,16 +74,17 @@ class Vocabulary:
             raise ValueError(f"{path} splits text in an unsupported way")
         as_byte = byte_symbols()
         ids = model["vocab"]
-        self.bytes_of = {i: bytes(as_byte[c] for c in token) for token, i in ids.items()}
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self.bytes_of = {i: bytes(as_byte[c] for c in token) for token, i in ids.items() if token not in self.special}
+        self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
-        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self.width = 1 + max(self.bytes_of)  # a pair of ids as one number
+        self.ranks = {left * self.width + right: rank for rank, (left, right, _) in enumerate(merges)}
         self.joined = [both for _, _, both in merges]
         self.byte_ids = [0] * 256
         for char, byte in as_byte.items():
             self.byte_ids[byte] = ids[char]
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.special else None
         self._pieces = regex.compile(PIECES)
@@ -96,33 +101,38 @@ class Vocabulary:
         n = len(symbols)
         if n == 1:
             return symbols
-        rank_of, joined = self.ranks.get, self.joined
+        rank_of, joined, width, push, pop = self.ranks.get, self.joined, self.width, heapq.heappush, heapq.heappop
         # The rank of the merge that starts at each symbol, -1 for none. A queue entry
         # holds a rank and a place in one number; it is stale once the ranks differ.
-        ranks = [rank_of(pair, -1) for pair in zip(symbols, symbols[1:], strict=False)]
+        ranks = [rank_of(a * width + b, -1) for a, b in pairwise(symbols)]
         ranks.append(-1)
         queue = [rank * n + i for i, rank in enumerate(ranks) if rank >= 0]
         heapq.heapify(queue)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
+            first = pop(queue)
+            i = first % n
+            rank = first // n
             if ranks[i] != rank:
                 continue
             j = after[i]
-            symbols[i], symbols[j], ranks[j] = joined[rank], -1, -1
+            symbols[i] = both = joined[rank]
+            symbols[j] = ranks[j] = ranks[i] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                ranks[i] = rank = rank_of((symbols[i], symbols[k]), -1)
-                if rank >= 0:
-                    heapq.heappush(queue, rank * n + i)
-            else:
-                ranks[i] = -1
+                rank = rank_of(both * width + symbols[k])
+                if rank is not None:
+                    ranks[i] = rank
+                    push(queue, rank * n + i)
             h = before[i]
             if h >= 0:
-                ranks[h] = rank = rank_of((symbols[h], symbols[i]), -1)
-                if rank >= 0:
-                    heapq.heappush(queue, rank * n + h)
+                rank = rank_of(symbols[h] * width + both)
+                if rank is None:
+                    ranks[h] = -1
+                else:
+                    ranks[h] = rank
+                    push(queue, rank * n + h)
         return [s for s in symbols if s >= 0]
 
     def _encode_chunk(self, chunk: str) -> bytes:
@@ -140,9 +150,26 @@ class Vocabulary:
                 out.extend(map(self._encoded, self._chunks.findall(part)))
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of token ids; ids outside the vocabulary are skipped, broken UTF-8 becomes U+FFFD."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
+    @cached_property
+    def _strings(self) -> pa.LargeBinaryArray:
+        """The byte string of every id, and an empty one at the end for ids outside the vocabulary."""
+        return pa.array([self.bytes_of.get(i, b"") for i in range(self.width)] + [b""], pa.large_binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of token ids; ids outside the vocabulary are skipped, broken UTF-8 becomes U+FFFD."""
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        flat = pc.fill_null(ids.flatten(), -1).to_numpy()
+        if not len(flat):
+            return pa.array([""] * len(ids), pa.string())
+        flat = np.where((flat < 0) | (flat >= self.width), self.width, flat)
+        _, ends, data = self._strings.take(pa.array(flat)).buffers()
+        # The strings lie one after the other, so a text is what lies between the ends of its tokens.
+        ends = np.frombuffer(ends, np.int64)[np.concatenate(([0], np.cumsum(lengths)))]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -180,7 +207,6 @@ def decode_tokens(df: DataFrame, tokenizer_file: str, ids_col: str = "ids", text
     """
 
     def compute():
-        decode = vocabulary(tokenizer_file).decode
-        return lambda ids: pa.array([decode(i) if i else "" for i in ids.to_pylist()], pa.string())
+        return vocabulary(tokenizer_file).decode
 
     return replace_column(df, ids_col, StructField(text_col, StringType()), compute)

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -92,8 +93,27 @@ def test_merging_follows_ranks_on_hard_texts():
     for text in hard:
         ids = library.encode(text, add_special_tokens=False).ids
         assert own.encode(text).tolist() == ids
-        assert own.decode(ids) == library.decode(ids, skip_special_tokens=False) == text
-    assert own.decode([10**6, 64]) == own.decode([64])
+        assert library.decode(ids, skip_special_tokens=False) == text
+        assert own.decode(pa.array([ids])).to_pylist() == [text]
+
+
+def test_decoding_skips_unknown_ids_and_replaces_broken_characters():
+    own = tokens.vocabulary(TOKENIZER)
+    half = own.encode("é").tolist()[:1] if len(own.encode("é")) > 1 else [own.byte_ids["é".encode()[0]]]
+    lists = pa.array([[10**6, *own.encode("one"), -5, None], [], None, [*own.encode("a"), *half], [*own.encode("two")]], pa.list_(pa.int32()))
+    assert own.decode(lists).to_pylist() == ["one", "", "", "a\ufffd", "two"]
+    assert own.decode(lists.slice(4)).to_pylist() == ["two"]
+    assert own.decode(lists.slice(1, 2)).to_pylist() == ["", ""]
+
+
+def test_the_cache_keeps_what_was_used_last(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 10)
+    asked = []
+    known = tokens.Remembered(lambda x: asked.append(x) or x)
+    for i in range(40):
+        assert (known[i], known["often"]) == (i, "often")
+        assert len(known) + len(known.older) <= 10
+    assert asked.count("often") == 1
 
 
 def test_pages_read_as_laid_out(spark):
@@ -257,6 +277,12 @@ def test_packing_is_gapless_and_tight(docs, rows, no_docs):
     assert packing.pack_documents(no_docs, TOKENIZER).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "x", "=" * 1_000_000, "a" * 1_000_000, "\n" * 1_000_001 + "b"])
+def test_packing_takes_endless_runs_of_one_character(spark, text):
+    placed = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), TOKENIZER).collect()
+    assert sum(r.length for r in placed) == len(tokens.vocabulary(TOKENIZER).encode(text)) + 1
+
+
 def test_the_fullest_sequence_closes_first():
     bins = packing.OpenSequences(10, limit=2)
     assert [bins.place(n) for n in (5, 7, 8, 2, 3, 5)] == [(0, 0), (1, 0), (2, 0), (1, 7), (0, 5), (3, 0)]
