@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.plans import blocks as B
+from ledgerscope.plans import chain as CH
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import graph as GR
 from ledgerscope.plans import models as MD
@@ -21,10 +22,12 @@ from ledgerscope.plans import quality as Q
 from ledgerscope.plans import recipients as R
 from ledgerscope.plans import runs
 from ledgerscope.plans import scams as S
+from ledgerscope.plans import transfers as T
 from ledgerscope.plans import upserts as U
 from ledgerscope.sinks import storage
 from ledgerscope.streaming import jobs as streaming
 from ledgerscope.sources import BLOCK_LINES, CONTRACT_LINES, SCAM_LINES, TX_LINES, Ledger
+from ledgerscope.sources import exports
 from ledgerscope.sources import ledger as L
 
 
@@ -472,6 +475,65 @@ def stream_transaction_quarantine(spark: SparkSession, root: str, folder: str |
     return streaming.stream_transaction_quarantine(spark, root, folder)
 
 
+def stream_unique_ledger(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One row per transaction hash, kept current as lines arrive; copies that are exported again add none."""
+    return streaming.stream_unique_ledger(spark, root, folder)
+
+
+# --------------------------------------------------------------------------- landing
+
+
+def land_text_exports(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Land the export files ``<root>/transactions.csv`` and so on as the landing tables below ``out_root``."""
+    return exports.land_text_exports(spark, root, out_root)
+
+
+# --------------------------------------------------------------------------- transfers between addresses
+
+
+def monthly_account_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per address and month, the wei received and sent and the balance so far, each transaction counted once."""
+    return T.monthly_account_ledger(Ledger(spark, root).tx_lines)
+
+
+def round_trip_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of addresses that sent wei to each other, with the value each way."""
+    return T.round_trip_transfers(Ledger(spark, root).tx_lines)
+
+
+def scam_victim_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per sender, the wei that went to reported scam addresses, to how many scams and over what time."""
+    return S.scam_victim_losses(_scam_tx(spark, root), _scams(spark, root))
+
+
+# --------------------------------------------------------------------------- chain, gas and contract code
+
+
+def unbroken_block_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of exported blocks joined by their parent hashes, with missing parents and forks."""
+    return CH.unbroken_block_runs(L.parse_blocks(Ledger(spark, root).block_lines))
+
+
+def block_transaction_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks whose exported transactions don't match the number they declare."""
+    return CH.block_transaction_gaps(L.parse_blocks(Ledger(spark, root).block_lines), _tx(spark, root))
+
+
+def monthly_gas_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month, gas prices, the gas allowed to contract calls and the fullness of blocks."""
+    return M.monthly_gas_report(_tx(spark, root), _contracts(spark, root), L.parse_blocks(Ledger(spark, root).block_lines))
+
+
+def monthly_token_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month, transactions and wei sent to token contracts, other contracts and plain accounts."""
+    return C.monthly_token_activity(_tx(spark, root), Ledger(spark, root).contract_lines)
+
+
+def contract_code_families(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts that share identical bytecode, with what each family received."""
+    return C.contract_code_families(_tx(spark, root), _contracts(spark, root))
+
+
 # --------------------------------------------------------------------------- graph
 
 

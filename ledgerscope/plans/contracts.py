@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import month_key, month_label, month_of
 from ledgerscope.operators.ranking import order_bounded, top_k
+from ledgerscope.sources.ledger import CONTRACT_WIDTH
 from ledgerscope.sources.ledger_sql import with_tables
 
 
@@ -115,6 +116,57 @@ def duplicate_contract_listings(contracts: DataFrame) -> DataFrame:
     return repeated.join(agg, "address").select("address", "n_listings", "n_files", "n_bytecodes")
 
 
+def quoted_fields(line: Column) -> Column:
+    """The comma-separated fields of a line in which commas between double quotes don't separate.
+
+    The line is cut at its quotes, so every second part lies inside them. Their
+    commas are written as another character while the line is split, and put
+    back afterwards.
+    """
+    mark, comma, itself = F.lit("\x01"), F.lit("\x01c"), F.lit("\x01m")
+    parts = F.transform(
+        F.split(F.replace(line, mark, itself), '"', -1), lambda part, i: F.when(i % 2 == 1, F.replace(part, F.lit(","), comma)).otherwise(part)
+    )
+    return F.transform(F.split(F.array_join(parts, '"'), ",", -1), lambda f: F.replace(F.replace(f, comma, F.lit(",")), itself, mark))
+
+
+def contract_kinds(contract_lines: DataFrame) -> DataFrame:
+    """Per listed address, whether it is a token contract (erc20, else erc721) or another contract."""
+    fields = contract_lines.select(F.explode(F.array(quoted_fields(F.coalesce("line", F.lit(""))))).alias("f"))
+    listed = fields.where(F.size("f") == CONTRACT_WIDTH).select(
+        F.get("f", F.lit(0)).alias("address"), (F.get("f", F.lit(3)) == "True").alias("fungible"), (F.get("f", F.lit(4)) == "True").alias("unique")
+    )
+    kind = F.when(F.bool_or("fungible"), "erc20").when(F.bool_or("unique"), "erc721").otherwise("contract")
+    return listed.groupBy("address").agg(kind.alias("kind"))
+
+
+def monthly_token_activity(transactions: DataFrame, contract_lines: DataFrame) -> DataFrame:
+    """Per UTC month and kind of recipient, its transactions, distinct recipients and wei; plain accounts are "unlisted"."""
+    paid = transactions.groupBy(F.col("to_address").alias("address"), month_key(F.col("ts")).alias("_m")).agg(
+        F.count("*").alias("n"), F.sum("value").alias("total")
+    )
+    kinds = paid.join(contract_kinds(contract_lines), "address", "left").withColumn("kind", F.coalesce("kind", F.lit("unlisted")))
+    return kinds.groupBy("_m", "kind").agg(
+        F.sum("n").alias("n_transactions"), F.count("*").alias("n_recipients"), F.sum("total").cast("decimal(38,0)").alias("total_value")
+    ).select(month_label(F.col("_m"), "iso").alias("month"), "kind", "n_transactions", "n_recipients", "total_value")
+
+
+def contract_code_families(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Contracts with identical bytecode, and what each family of copies received.
+
+    Bytecode is up to 49,000 characters long, so only its digest is shuffled.
+    """
+    code = [F.sha2("bytecode", 256).alias("code_digest"), F.length("bytecode").cast("bigint").alias("code_length")]
+    members = contracts.select("address", *code).distinct()
+    paid = transactions.groupBy(F.col("to_address").alias("address")).agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    none = F.lit(0).cast("decimal(38,0)")
+    return members.join(paid, "address", "left").groupBy("code_digest", "code_length").agg(
+        F.count("*").alias("n_addresses"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_transactions"),
+        F.coalesce(F.sum("total").cast("decimal(38,0)"), none).alias("total_value"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 CONTRACT_TRANSACTIONS_SQL = with_tables("contract_pairs") + "SELECT * FROM contract_pairs"
@@ -142,3 +194,23 @@ DUPLICATE_CONTRACT_LISTINGS_SQL = with_tables("contracts") + (
     "SELECT address, count(*) AS n_listings, count(DISTINCT src_file) AS n_files, "
     "count(DISTINCT bytecode) AS n_bytecodes FROM contracts GROUP BY address HAVING count(*) >= 2"
 )
+
+# A quoted part of a line goes before the line is split: none of the fields read here is quoted.
+MONTHLY_TOKEN_ACTIVITY_SQL = (
+    with_tables("transactions")
+    + """, listed AS (
+  SELECT string_split(regexp_replace(line, '"[^"]*("|$)', 'quoted', 'g'), ',') AS f FROM contract_lines
+), kinds AS (
+  SELECT f[1] AS address, CASE WHEN bool_or(f[4] = 'True') THEN 'erc20' WHEN bool_or(f[5] = 'True') THEN 'erc721' ELSE 'contract' END AS kind
+  FROM listed WHERE len(f) = 6 GROUP BY 1
+)
+SELECT month, coalesce(kind, 'unlisted'), count(*), count(DISTINCT to_address), CAST(sum(value) AS DECIMAL(38,0))
+FROM transactions LEFT JOIN kinds ON to_address = address GROUP BY 1, 2"""
+)
+
+CONTRACT_CODE_FAMILIES_SQL = (
+    with_tables("transactions", "contracts")
+    + """, members AS (SELECT DISTINCT address, bytecode FROM contracts)
+SELECT sha256(bytecode), length(bytecode), count(DISTINCT address), count(value), CAST(coalesce(sum(value), 0) AS DECIMAL(38,0))
+FROM members LEFT JOIN transactions ON to_address = address GROUP BY bytecode"""
+)

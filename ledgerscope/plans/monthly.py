@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import month_key, month_label
+from ledgerscope.functions import in_epoch_range, month_key, month_label, parse_long
 from ledgerscope.operators.aggregate import exact_mean, wide_mean
 from ledgerscope.operators.ranking import order_bounded
-from ledgerscope.sources.ledger import valid_transactions
-from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
+from ledgerscope.sources.ledger import BLOCK_WIDTH, valid_transactions
+from ledgerscope.sources.ledger_sql import integer_text_sql, utc_month_sql, with_tables
 
 _M = "_month"
 
@@ -133,6 +133,42 @@ def sampled_monthly_transaction_count(tx_lines: DataFrame, p: float = 0.01, seed
     return _labelled(agg, "iso", "n_sampled", (F.col("n_sampled") / F.lit(float(p))).alias("est_count"))
 
 
+def monthly_gas_report(transactions: DataFrame, contracts: DataFrame, parsed_blocks: DataFrame) -> DataFrame:
+    """Per UTC month, the mean gas price, the mean gas allowed to contract calls, and how full blocks were.
+
+    Each input is reduced on its own before they meet by month. Sums are exact,
+    and a month that only one input has appears too.
+    """
+    exact = lambda c: F.sum(F.col(c).cast("decimal(20,0)")).cast("decimal(38,0)")
+    calls = transactions.select("to_address", "ts", parse_long(F.col("gas_field")).alias("gas"), parse_long(F.col("gas_price_field")).alias("price"))
+    calls = (
+        calls.where("gas is not null and price is not null")
+        .groupBy(F.col("to_address").alias("address"), month_key(F.col("ts")).alias(_M))
+        .agg(F.count("*").alias("n"), exact("price").alias("price"), exact("gas").alias("gas"))
+        .join(contracts.select("address", F.lit(True).alias("listed")).distinct(), "address", "left")
+        .groupBy(_M)
+        .agg(
+            F.sum("n").alias("n_transactions"), F.sum("price").alias("price"),
+            F.sum(F.when(F.col("listed"), F.col("n"))).alias("n_contract_transactions"), F.sum(F.when(F.col("listed"), F.col("gas"))).alias("gas"),
+        )
+    )
+    numbers = [parse_long(F.col(f"{name}_field")).alias(name) for name in ("gas_limit", "gas_used", "timestamp")]
+    blocks = parsed_blocks.where(F.col("n_fields") == BLOCK_WIDTH).select(*numbers)
+    blocks = (
+        blocks.where(F.col("gas_limit").isNotNull() & F.col("gas_used").isNotNull() & in_epoch_range(F.col("timestamp")))
+        .groupBy(month_key(F.col("timestamp")).alias(_M))
+        .agg(F.count("*").alias("n_blocks"), exact("gas_used").alias("used"), exact("gas_limit").alias("limit"))
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    ratio = lambda a, b: F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
+    return _labelled(
+        calls.join(blocks, _M, "full"), "iso",
+        count("n_transactions"), ratio("price", "n_transactions").alias("mean_gas_price"),
+        count("n_contract_transactions"), ratio("gas", "n_contract_transactions").alias("mean_contract_gas"),
+        count("n_blocks"), ratio("used", "limit").alias("block_fullness"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _LONG = utc_month_sql("ts", "%m %Y")
@@ -173,3 +209,24 @@ TRANSACTION_MONTH_LABELS_SQL = with_tables("transactions") + (
     f"SELECT src_file, line_no, ts, month AS month_iso, {_LONG} AS month_long, "
     f"{utc_month_sql('ts', '%m %y')} AS month_short FROM transactions"
 )
+
+MONTHLY_GAS_REPORT_SQL = (
+    with_tables("transactions", "contracts", "blocks")
+    + f""", calls AS (
+  SELECT month, to_address IN (SELECT address FROM contracts) AS listed,
+         TRY_CAST({integer_text_sql('gas_field')} AS BIGINT) AS gas, TRY_CAST({integer_text_sql('gas_price_field')} AS BIGINT) AS price
+  FROM transactions
+), c AS (
+  SELECT month, count(*) AS n, sum(price) / count(*) AS price, count(*) FILTER (WHERE listed) AS listed,
+         sum(gas) FILTER (WHERE listed) / nullif(count(*) FILTER (WHERE listed), 0) AS gas
+  FROM calls WHERE gas IS NOT NULL AND price IS NOT NULL GROUP BY month
+), timed AS (
+  SELECT TRY_CAST({integer_text_sql('f[15]')} AS BIGINT) AS gas_limit, TRY_CAST({integer_text_sql('f[16]')} AS BIGINT) AS gas_used,
+         TRY_CAST({integer_text_sql('f[17]')} AS BIGINT) AS ts FROM blocks
+), b AS (
+  SELECT {utc_month_sql('ts')} AS month, count(*) AS n, sum(gas_used) / nullif(sum(gas_limit), 0) AS fullness FROM timed
+  WHERE gas_limit IS NOT NULL AND gas_used IS NOT NULL AND ts BETWEEN -62135596800 AND 253402300799 GROUP BY 1
+)
+SELECT coalesce(c.month, b.month), coalesce(c.n, 0), c.price, coalesce(c.listed, 0), c.gas, coalesce(b.n, 0), b.fullness
+FROM c FULL JOIN b ON c.month = b.month"""
+)

@@ -23,7 +23,6 @@ from ledgerscope.plans import scams as S
 from ledgerscope.plans.contracts import listing_counts
 from ledgerscope.sinks import storage
 from ledgerscope.sinks.json import RunFolder, publish_results, read_json_result
-from ledgerscope.sinks.versioned import VersionedTable
 from ledgerscope.sources import Ledger
 from ledgerscope.sources import ledger as L
 
@@ -210,15 +209,12 @@ def load_typed_ledger_tables(spark: SparkSession, root: str, out_root: str | Non
     """Write the typed tables and quarantine tables; list each with its row count.
 
     Tables are Parquet with their declared column types (values stay
-    DECIMAL(38,0)). The nine tables of one load are committed together as a
-    new version of ``out_root`` (see ``ledgerscope.sinks.versioned``); the
-    current tables are those of the latest committed version, so a rerun
-    replaces them all and a load stopped midway is never visible. Each table
-    is written straight from the parse of its input; nothing is cached, so
-    executor memory does not grow with the input.
+    DECIMAL(38,0)). Each load writes its nine tables into a new folder of
+    ``out_root``, named by the time it began, and never touches an earlier
+    one. Each table is written straight from the parse of its input; nothing
+    is cached, so executor memory does not grow with the input.
     """
     out_root = (out_root or storage.shared_folder(spark, "ledgerscope/typed-tables")).rstrip("/")
-    versions = VersionedTable(spark, out_root)
     ledger = Ledger(spark, root)
     tx = L.parse_transactions(ledger.tx_lines)
     blocks = L.parse_blocks(ledger.block_lines)
@@ -239,8 +235,9 @@ def load_typed_ledger_tables(spark: SparkSession, root: str, out_root: str | Non
         "scams": scams.where(F.col("reason").isNull()).select("src_file", "line_no", "scam_id", "category", "address"),
         "scam_quarantine": scams.where(F.col("reason").isNotNull()).select(*q),
     }
-    version = versions.commit({name: tables[name] for name in TYPED_TABLES})
-    folder = versions.location(version)
+    folder = f"{out_root}/{storage.new_run_id()}"
+    for name in TYPED_TABLES:
+        tables[name].write.parquet(f"{folder}/{name}")
     parts = [
         spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows"

@@ -262,6 +262,29 @@ def category_label_variants(scams: DataFrame) -> DataFrame:
     return per.select("category", "normalized", "n_lines", variants.alias("n_variants"))
 
 
+def scam_victim_losses(transactions: DataFrame, scams: DataFrame) -> DataFrame:
+    """Per sender, the payments and wei that went to reported addresses, to how many scams and over what time.
+
+    Payments are reduced to one row per sender and recipient before the join.
+    An address listed under several scams yields a row for each, of which only
+    the first carries the payments, so each payment counts once.
+    """
+    paid = (
+        transactions.where("to_address != ''")
+        .groupBy(F.col("from_address").alias("sender"), F.col("to_address").alias("address"))
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    )
+    place = F.row_number().over(Window.partitionBy("address").orderBy("scam_id"))
+    listed = scams.select("address", "scam_id").distinct().withColumn("once", place == 1)
+    return paid.join(listed, "address").groupBy("sender").agg(
+        F.sum(F.when(F.col("once"), F.col("n"))).alias("n_payments"),
+        F.count_distinct("scam_id").alias("n_scams"),
+        F.sum(F.when(F.col("once"), F.col("total"))).cast("decimal(38,0)").alias("total_value"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 SCAM_TRANSACTIONS_SQL = with_tables("scam_pairs") + "SELECT * FROM scam_pairs"
@@ -383,3 +406,10 @@ SCAM_FIRST_PAYMENT_LAG_SQL = with_tables("scam_pairs", "scam_fields") + (
     "JOIN (SELECT scam_id, min(ingested_at) AS first_reported FROM scam_fields "
     "WHERE n_fields = 8 AND scam_id IS NOT NULL GROUP BY scam_id) r ON p.scam_id = r.scam_id"
 )
+
+SCAM_VICTIM_LOSSES_SQL = with_tables("scam_transactions", "scams") + (
+    "SELECT from_address AS sender, count(*) AS n_payments, (SELECT count(DISTINCT scam_id) FROM scams s "
+    "WHERE s.address IN (SELECT p.to_address FROM scam_transactions p WHERE p.from_address = t.from_address AND p.to_address <> '')) AS n_scams, "
+    "CAST(sum(value) AS DECIMAL(38,0)) AS total_value, min(ts) AS first_ts, max(ts) AS last_ts FROM scam_transactions t "
+    "WHERE to_address <> '' AND to_address IN (SELECT address FROM scams) GROUP BY from_address"
+)

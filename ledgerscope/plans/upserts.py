@@ -1,80 +1,41 @@
 """Incremental merges of newly landed export files into keyed tables.
 
-Files land one after another; each batch of whole files is reduced to one row
-per key and committed as a change set of a keyed table
-(``ledgerscope.sinks.changes``), together with the names of the files it
-merged. A file that is offered again, for example after a stop, is recognised
-and skipped, so the table does not change.
-
-Every merge here is associative (counts and sums add, first and last times
-take the minimum and maximum, the latest listing wins), so the current table is
-the fold of the change sets, and a commit costs the size of its batch rather
-than the size of the table.
+A table is kept as two folders of plain Parquet: ``rows`` holds what each file
+adds to each key, and ``files`` the names of the files merged so far. A merge
+appends the rows of all files that are not merged yet, then their names, so it
+costs the size of the new files. The table is the sum of its rows by key.
+
+A run that stops between the two writes leaves rows without names. The next run
+appends them again; equal rows of one file and key count once on reading, so
+nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.ranking import order_bounded
-from ledgerscope.sinks.changes import ChangeLogTable
+from ledgerscope.sinks import storage
 from ledgerscope.sources import ledger as L
 
-APPLIED = "applied_files"
 
-_APPLIED_SCHEMA = T.StructType([T.StructField("src_file", T.StringType(), False)])
+def merge_files(lines: DataFrame, table_path: str, key: str, reduce_by_file: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the files of ``lines`` that the table doesn't have yet; return its rows, one per file and key.
 
-
-def files_in_arrival_order(lines: DataFrame) -> list[str]:
-    """Names of the landed files, ordered by their first arrival time (then name).
-
-    Only one row per file reaches the driver.
-    """
-    firsts = lines.groupBy("src_file").agg(F.min("ingested_at").alias("first")).orderBy("first", "src_file")
-    return [r.src_file for r in firsts.collect()]
-
-
-def _batches(files: Sequence[str], size: int) -> Iterator[list[str]]:
-    for i in range(0, len(files), size):
-        yield list(files[i : i + size])
-
-
-def merge_batches(
-    spark: SparkSession,
-    lines: DataFrame,
-    table_path: str,
-    reduce_by_file: Callable[[DataFrame], DataFrame],
-    fold: Callable[[DataFrame], DataFrame],
-    files_per_batch: int = 16,
-) -> ChangeLogTable:
-    """Merge the files of ``lines`` in arrival order, ``files_per_batch`` at a time.
-
-    ``reduce_by_file(lines)`` turns landing rows into keyed rows that also
-    carry ``src_file``; ``fold(rows)`` combines any number of keyed rows into
-    one per key. Files already merged are skipped. The pending files are
-    reduced in one pass, checkpointed, and each batch's change set is folded
-    from that small table, so the landing table is read once however many
-    batches there are. The applied file names are metadata, one row per file,
-    read once; this merge is the table's only writer.
+    ``reduce_by_file`` turns landing lines into one row per ``src_file`` and
+    ``key``. A file has to be complete when it is offered.
     """
-    table = ChangeLogTable(spark, table_path, fold)
-    applied_rows = table.read_part(APPLIED)
-    applied = set() if applied_rows is None else {r.src_file for r in applied_rows.collect()}
-    pending = [f for f in files_in_arrival_order(lines) if f not in applied]
-    if not pending:
-        return table
-    by_file = reduce_by_file(lines.where(F.col("src_file").isin(pending))).checkpoint(eager=True)
-    for batch in _batches(pending, files_per_batch):
-        rows = fold(by_file.where(F.col("src_file").isin(batch)).drop("src_file"))
-        names = spark.createDataFrame([(f,) for f in batch], _APPLIED_SCHEMA)
-        table.commit(rows, **{APPLIED: names})
-        applied.update(batch)
-    return table
+    spark, rows, files = lines.sparkSession, f"{table_path}/rows", f"{table_path}/files"
+    if storage.exists(spark, files):
+        lines = lines.join(spark.read.schema("src_file string").parquet(files), "src_file", "left_anti")
+    reduced = reduce_by_file(lines)
+    reduced.write.mode("append").parquet(rows)
+    lines.select("src_file").distinct().write.mode("append").parquet(files)
+    return spark.read.schema(reduced.schema).parquet(rows).dropDuplicates(["src_file", key])
 
 
 # --------------------------------------------------------------------------- monthly totals
@@ -95,10 +56,10 @@ def _fold_monthly(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_monthly_totals(spark: SparkSession, tx_lines: DataFrame, table_path: str, files_per_batch: int = 16) -> DataFrame:
+def upsert_monthly_totals(spark: SparkSession, tx_lines: DataFrame, table_path: str) -> DataFrame:
     """Merge transaction files into monthly totals keyed by month; return the current table."""
-    table = merge_batches(spark, tx_lines, table_path, _monthly_by_file, _fold_monthly, files_per_batch)
-    return order_bounded(table.read(), "month")
+    rows = merge_files(tx_lines, table_path, "month", _monthly_by_file)
+    return order_bounded(_fold_monthly(rows), "month")
 
 
 # --------------------------------------------------------------------------- contract registry
@@ -128,14 +89,12 @@ def _fold_registry(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_contract_registry(
-    spark: SparkSession, contract_lines: DataFrame, table_path: str, files_per_batch: int = 16
-) -> DataFrame:
+def upsert_contract_registry(spark: SparkSession, contract_lines: DataFrame, table_path: str) -> DataFrame:
     """Merge contract files into a registry keyed by address; return the current registry.
 
     bytecode comes from the latest listing by (ingested_at, src_file, line_no).
     """
-    table = merge_batches(spark, contract_lines, table_path, _registry_by_file, _fold_registry, files_per_batch)
-    return table.read().select(
+    rows = merge_files(contract_lines, table_path, "address", _registry_by_file)
+    return _fold_registry(rows).select(
         "address", F.col(f"{_LATEST}.bytecode").alias("bytecode"), "first_seen", "last_seen", "n_listings"
     )

@@ -3,8 +3,8 @@
 Each job computes a report of ``ledgerscope.jobs``, writes it, and returns what
 it wrote as read back. Report results are JSON in a run folder under
 ``out_root``, published whole or not at all; a finished run with the same
-``run_id`` is read, not computed again. Rejected lines go to a versioned
-quarantine table. Without ``out_root``, both go below the cluster's shared
+``run_id`` is read, not computed again. Rejected lines go to a
+quarantine table, a new folder for each run. Without ``out_root``, both go below the cluster's shared
 checkpoint folder.
 """
 
@@ -19,7 +19,6 @@ from ledgerscope import jobs
 from ledgerscope.plans.runs import HASH_FIELD_RESULTS, read_result
 from ledgerscope.sinks import storage
 from ledgerscope.sinks.json import publish_results
-from ledgerscope.sinks.versioned import VersionedTable
 
 #: The parts of the scam report, each a result of its own.
 SCAM_RESULTS = ("top_scams", "fake_ico", "phishing", "scamming")
@@ -46,10 +45,11 @@ def _publish_parts(
 
 
 def _quarantine(name: str, rejected: DataFrame, out_root: str | None) -> DataFrame:
-    """Write rejected lines as the next version of a quarantine table."""
+    """Write rejected lines as a Parquet table in a folder of this run."""
     spark = rejected.sparkSession
-    table = VersionedTable(spark, out_root or storage.shared_folder(spark, f"ledgerscope/quarantine/{name}"))
-    return table.read(name, table.commit({name: rejected}))
+    path = f"{out_root or storage.shared_folder(spark, 'ledgerscope/quarantine')}/{name}/{storage.new_run_id()}"
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def monthly_transaction_count(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:

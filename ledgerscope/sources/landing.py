@@ -12,7 +12,7 @@ stand in for a table, as ``<root>/<name>.csv``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,16 +58,36 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_export_text(spark: SparkSession, uri: str) -> DataFrame:
     """Read comma-separated export files as landing rows.
 
-    ``uri`` is any Hadoop path or glob (local, HDFS, ``s3a://`` and so on).
-    ``src_file`` is the file name and ``ingested_at`` the file's modification
-    time. Plain text stores no line numbers, and a large file is split across
-    tasks, so ``line_no`` is null; every job that only reads ``line`` works
-    unchanged on the result.
+    ``uri`` is any Hadoop path or glob (local, HDFS, ``s3a://`` and so on); the
+    files of subfolders count too. ``src_file`` is the path below that folder,
+    ``line_no`` the line's place in its file from 0, and ``ingested_at`` the
+    file's modification time.
+
+    A large file is read by several tasks, and none knows how many lines came
+    before its part. The lines are therefore checkpointed with their place in
+    their part; the parts are counted, and each is moved on by the counts of the
+    earlier ones. To read the same files often, land them once
+    (``ledgerscope.sources.exports``).
     """
-    raw = spark.read.format("text").load(uri)
-    return raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("src_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
-        F.col("value").alias("line"),
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = f"{storage.qualified(spark, uri)}/"
+    below = F.when(F.startswith(path, F.lit(folder)), F.substr(path, F.lit(len(folder) + 1))).otherwise(
+        F.regexp_extract(path, r"([^/]*)$", 1) if storage.exists(spark, uri) else path
+    )
+    lines = (
+        spark.read.option("recursiveFileLookup", True).text(uri)
+        .select(
+            below.alias("src_file"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("at"),
+            F.col("_metadata.file_modification_time").alias("ingested_at"),
+            F.col("value").alias("line"),
+        )
+        .checkpoint()
+    )
+    parts = lines.groupBy("src_file", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("src_file").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shifts = parts.select("src_file", "part", (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("shift"))
+    return lines.join(shifts, ["src_file", "part"]).select(
+        "src_file", (F.col("at") + F.col("shift")).alias("line_no"), "ingested_at", "line"
     )

@@ -105,9 +105,11 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
         lines,
         typed,
         field(0).alias("hash"),
+        field(2).alias("block_hash"),
         field(5).alias("from_address"),
         field(6).alias("to_address"),
         field(8).alias("gas_field"),
+        field(9).alias("gas_price_field"),
         ts.alias("ts"),
         reason.alias("reason"),
         scam_reason.alias("scam_reason"),
@@ -168,9 +170,13 @@ def parse_blocks(lines: DataFrame) -> DataFrame:
         typed,
         field(0).alias("number_field"),
         field(1).alias("hash"),
+        field(2).alias("parent_hash"),
         *[field(4 + i).alias(name) for i, name in enumerate(HASH_FIELDS)],
         field(9).alias("miner"),
+        field(14).alias("gas_limit_field"),
+        field(15).alias("gas_used_field"),
         field(16).alias("timestamp_field"),
+        field(17).alias("transaction_count_field"),
         reason.alias("reason"),
     )
     return parsed.drop(FIELDS)

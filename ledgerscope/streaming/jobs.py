@@ -6,13 +6,11 @@ running totals live in Spark's checkpointed state store, keyed by the report
 key (month, miner, address, category and month); there is no watermark, so a
 line that lands late still updates its month and nothing is dropped.
 
-Results are kept current in a keyed change-log table
-(``ledgerscope.sinks.changes``): each micro-batch emits, in ``update`` mode,
-the full current value of every key it touched, and commits only those rows;
-a read keeps each key's row from the latest micro-batch. Replaying a
-micro-batch after a stop commits the same values again, so restarts neither
-lose nor double-count a line; the source offsets and state live in the
-checkpoint.
+Results are plain Parquet: each micro-batch appends, in ``update`` mode, the
+full current value of every key it touched, and a read keeps each key's row
+from the latest micro-batch. Replaying a micro-batch after a stop appends the
+same values again, so restarts neither lose nor double-count a line; the source
+offsets and state live in the checkpoint.
 The quarantine stream appends to Spark's file sink, which commits each
 micro-batch exactly once.
 """
@@ -23,13 +21,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label
 from ledgerscope.operators.joins import broadcast_if_bounded
 from ledgerscope.operators.ranking import order_bounded
 from ledgerscope.plans.contracts import listing_counts
+from ledgerscope.plans.transfers import first_exports, unique_ledger
 from ledgerscope.sinks import storage
-from ledgerscope.sinks.changes import ChangeLogTable
 from ledgerscope.sources import LINE_SCHEMA, Ledger, landing_path
 from ledgerscope.sources import ledger as L
 
@@ -48,7 +47,7 @@ def read_line_stream(spark: SparkSession, root: str, name: str, files_per_trigge
 
 
 #: Layout version of stream state and results; a new version starts from fresh folders.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def stream_folder(spark: SparkSession, job: str, root: str) -> str:
@@ -64,34 +63,12 @@ def stream_folder(spark: SparkSession, job: str, root: str) -> str:
 _BATCH = "_batch"
 
 
-def _latest_per_key(keys: list[str]):
-    """Fold change rows to each key's row from the latest micro-batch."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in keys]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_row"))
-        return latest.select(*keys, "_row.*")
-
-    return fold
-
-
-def _keyed_table(spark: SparkSession, folder: str, keys: list[str]) -> ChangeLogTable:
-    return ChangeLogTable(spark, f"{folder}/result", _latest_per_key(keys))
-
-
-def run_keyed_stream(
-    spark: SparkSession, updates: DataFrame, keys: list[str], folder: str, wait: bool = True
-) -> ChangeLogTable:
-    """Run an aggregating stream until all available input is consumed; keep results by key.
-
-    Each micro-batch commits only the keys it touched, tagged with its batch id;
-    a replayed micro-batch commits the same values again, which the fold keeps
-    once.
-    """
-    table = _keyed_table(spark, folder, keys)
+def run_keyed_stream(updates: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Run an aggregating stream until all available input is consumed; return the current row of every key."""
+    result = f"{folder}/result"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(result)
 
     query = (
         updates.writeStream.outputMode("update")
@@ -100,14 +77,13 @@ def run_keyed_stream(
         .trigger(availableNow=True)
         .start()
     )
-    if wait:
-        query.awaitTermination()
-    return table
-
-
-def _current(spark: SparkSession, table: ChangeLogTable, empty_schema: str) -> DataFrame:
-    current = table.read()
-    return current.drop(_BATCH) if current is not None else spark.createDataFrame([], empty_schema)
+    query.awaitTermination()
+    spark = updates.sparkSession
+    if not storage.exists(spark, result):  # nothing has landed yet
+        return spark.createDataFrame([], updates.schema)
+    rows = spark.read.schema(T.StructType([*updates.schema, T.StructField(_BATCH, T.LongType())])).parquet(result)
+    values = [c for c in updates.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), _BATCH).alias("_row")).select(*keys, "_row.*")
 
 
 # --------------------------------------------------------------------------- monthly
@@ -124,8 +100,7 @@ def monthly_updates(tx_stream: DataFrame) -> DataFrame:
 def stream_monthly_totals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Consume all landed transaction lines; return month, count and exact total."""
     folder = folder or stream_folder(spark, "monthly_totals", root)
-    table = run_keyed_stream(spark, monthly_updates(read_line_stream(spark, root, "tx_lines")), ["month_key"], folder)
-    current = _current(spark, table, "month_key int, n_transactions bigint, total_value decimal(38,0)")
+    current = run_keyed_stream(monthly_updates(read_line_stream(spark, root, "tx_lines")), ["month_key"], folder)
     return order_bounded(current, "month_key").select(
         month_label(F.col("month_key"), "iso").alias("month"), "n_transactions", "total_value"
     )
@@ -157,8 +132,7 @@ def stream_top_miners(spark: SparkSession, root: str, folder: str | None = None)
     folder = folder or stream_folder(spark, "miners", root)
     blocks = L.parse_blocks(read_line_stream(spark, root, "block_lines")).where(F.col("reason").isNull())
     updates = blocks.groupBy("miner").agg(F.sum("size").alias("total_size"), F.count(F.lit(1)).alias("n_blocks"))
-    table = run_keyed_stream(spark, updates, ["miner"], folder)
-    return _current(spark, table, "miner string, total_size bigint, n_blocks bigint")
+    return run_keyed_stream(updates, ["miner"], folder)
 
 
 # --------------------------------------------------------------------------- contracts and scams
@@ -179,8 +153,7 @@ def stream_top_contracts_by_value(spark: SparkSession, root: str, folder: str |
         F.sum(F.col("value") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),
         F.sum("n_listings").alias("n_pairs"),
     )
-    table = run_keyed_stream(spark, updates, ["address"], folder)
-    return _current(spark, table, "address string, total_value decimal(38,0), n_pairs bigint")
+    return run_keyed_stream(updates, ["address"], folder)
 
 
 def stream_scam_value_by_category(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -194,13 +167,28 @@ def stream_scam_value_by_category(spark: SparkSession, root: str, folder: str |
         F.sum("n_listings").alias("n_pairs"),
         F.sum(F.col("value") * F.col("n_listings")).cast("decimal(38,0)").alias("total_value"),
     )
-    table = run_keyed_stream(spark, updates, ["category", "month_key"], folder)
-    current = _current(spark, table, "category string, month_key int, n_pairs bigint, total_value decimal(38,0)")
+    current = run_keyed_stream(updates, ["category", "month_key"], folder)
     return current.orderBy("category", "month_key").select(
         "category", month_label(F.col("month_key"), "iso").alias("month"), "n_pairs", "total_value"
     )
 
 
+# --------------------------------------------------------------------------- unique transactions
+
+
+def stream_unique_ledger(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """A ledger with one row per transaction hash, kept current as lines arrive.
+
+    Transactions are exported again in later files. The state store keeps the
+    line of each hash that landed first, by (ingested_at, src_file, line_no).
+    That is a minimum, so neither the order of reading nor a late copy changes
+    the result, and no copy ever adds a row.
+    """
+    folder = folder or stream_folder(spark, "unique_ledger", root)
+    firsts = first_exports(read_line_stream(spark, root, "tx_lines"))
+    return unique_ledger(run_keyed_stream(firsts, ["hash"], folder))
+
+
 # --------------------------------------------------------------------------- quarantine
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerscope import jobs
 from ledgerscope.plans import monthly as M
 from ledgerscope.plans import scams as S
+from ledgerscope.plans import transfers
 from ledgerscope.sources import INPUT_WIDTHS, Ledger
 from ledgerscope.sources import ledger as L
 
@@ -150,3 +151,36 @@ def test_repartitioning_changes_nothing(spark, folder):
     once = M.monthly_average_value(L.valid_transactions(lines)).collect()
     spread = M.monthly_average_value(L.valid_transactions(lines.repartition(7))).collect()
     assert once == spread
+
+
+def test_all_that_accounts_receive_is_sent_by_others(spark, folder):
+    both = transfers.unique_ledger(transfers.first_exports(Ledger(spark, folder).tx_lines)).where("from_address != '' and to_address != ''")
+    ledger = jobs.monthly_account_ledger(spark, folder)
+    creations = transfers.unique_ledger(transfers.first_exports(Ledger(spark, folder).tx_lines)).where("to_address = '' and from_address != ''")
+    received, sent = ledger.agg(F.sum("received"), F.sum("sent")).first()
+    assert received == both.agg(F.sum("value")).first()[0] > 0
+    assert sent - received == (creations.agg(F.sum("value")).first()[0] or 0)
+    last = ledger.groupBy("address").agg(F.max_by("balance", "month").alias("last"), F.sum(F.col("received") - F.col("sent")).alias("sum"))
+    assert last.where("last != sum").count() == 0
+
+
+def test_swapping_senders_and_recipients_swaps_the_directions_of_round_trips(spark, folder):
+    lines = Ledger(spark, folder).tx_lines
+    f = F.split("line", ",", -1)
+    swapped = F.concat_ws(",", F.slice(f, 1, 5), F.get(f, F.lit(6)), F.get(f, F.lit(5)), F.slice(f, 8, 100))
+    back = lines.withColumn("line", F.when(F.size(f) >= 7, swapped).otherwise(F.col("line")))
+    there = {tuple(r) for r in transfers.round_trip_transfers(lines).collect()}
+    again = transfers.round_trip_transfers(back).select(
+        "address_a", "address_b", "n_b_to_a", "value_b_to_a", "n_a_to_b", "value_a_to_b", "match_ratio"
+    )
+    assert {tuple(r) for r in again.collect()} == there
+    assert all(0 < r[-1] <= 1 for r in there)
+
+
+def test_losses_of_senders_add_up_to_what_scams_received(spark, folder):
+    scams = jobs.clean_scams(spark, folder)
+    share = jobs.scam_share_of_monthly_value(spark, folder).agg(F.sum("scam_value")).first()[0] or 0
+    nobody = jobs.clean_scam_transactions(spark, folder).where("to_address = ''").agg(F.sum("value")).first()[0] or 0
+    listed_nobody = nobody if scams.where("address = ''").count() else 0
+    lost = jobs.scam_victim_losses(spark, folder).agg(F.sum("total_value")).first()[0] or 0
+    assert lost == share - listed_nobody

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from ledgerscope import jobs, publishing
 from ledgerscope.plans.runs import HASH_FIELD_RESULTS
 from ledgerscope.sinks.json import RunFolder
-from ledgerscope.sinks.versioned import VersionedTable
 
 RESULTS = {
     "monthly_transaction_count": ["monthly_transaction_count"],
@@ -39,4 +40,7 @@ def test_rejected_lines_are_written_to_a_quarantine_table(spark, data_dir, scrat
     folder, name = f"{data_dir}/sf0.001", f"{kind}_line_quarantine"
     want = sorted(getattr(jobs, name)(spark, folder).collect())
     assert sorted(getattr(publishing, name)(spark, folder, scratch).collect()) == want
-    assert sorted(VersionedTable(spark, scratch).read(f"{part}_quarantine").collect()) == want
+    (run,) = Path(f"{scratch}/{part}_quarantine").iterdir()
+    assert sorted(spark.read.parquet(str(run)).collect()) == want
+    getattr(publishing, name)(spark, folder, scratch)
+    assert len(list(run.parent.iterdir())) == 2  # a later run leaves the table of this one alone

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from decimal import Decimal
 
 import duckdb
@@ -11,14 +12,21 @@ import pytest
 
 from ledgerscope import jobs
 from ledgerscope.plans import blocks as B
+from ledgerscope.plans import chain as CH
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import monthly as M
 from ledgerscope.plans import quality as Q
 from ledgerscope.plans import recipients as R
 from ledgerscope.plans import scams as S
+from ledgerscope.plans import transfers as T
 from ledgerscope.sources import INPUT_WIDTHS
 from ledgerscope.sources import ledger_sql as L
 
+
+def stream_unique_ledger(spark, folder: str):
+    return jobs.stream_unique_ledger(spark, folder, tempfile.mkdtemp(prefix="ledgerscope-stream-"))
+
+
 CASES = {
     "clean_transactions": (jobs.clean_transactions, L.CLEAN_TRANSACTIONS_SQL),
     "clean_scam_transactions": (jobs.clean_scam_transactions, L.CLEAN_SCAM_TRANSACTIONS_SQL),
@@ -83,6 +91,14 @@ CASES = {
     "scam_share_of_monthly_value": (jobs.scam_share_of_monthly_value, S.SCAM_SHARE_OF_MONTHLY_VALUE_SQL),
     "scam_address_case_mismatch": (jobs.scam_address_case_mismatch, S.SCAM_ADDRESS_CASE_MISMATCH_SQL),
     "scam_first_payment_lag": (jobs.scam_first_payment_lag, S.SCAM_FIRST_PAYMENT_LAG_SQL),
+    "stream_unique_ledger": (stream_unique_ledger, T.UNIQUE_LEDGER_SQL),
+    "monthly_account_ledger": (jobs.monthly_account_ledger, T.MONTHLY_ACCOUNT_LEDGER_SQL),
+    "round_trip_transfers": (jobs.round_trip_transfers, T.ROUND_TRIP_TRANSFERS_SQL),
+    "scam_victim_losses": (jobs.scam_victim_losses, S.SCAM_VICTIM_LOSSES_SQL),
+    "block_transaction_gaps": (jobs.block_transaction_gaps, CH.BLOCK_TRANSACTION_GAPS_SQL),
+    "monthly_gas_report": (jobs.monthly_gas_report, M.MONTHLY_GAS_REPORT_SQL),
+    "monthly_token_activity": (jobs.monthly_token_activity, C.MONTHLY_TOKEN_ACTIVITY_SQL),
+    "contract_code_families": (jobs.contract_code_families, C.CONTRACT_CODE_FAMILIES_SQL),
 }
 
 

@@ -14,7 +14,6 @@ from ledgerscope import jobs
 from ledgerscope.plans import runs
 from ledgerscope.sinks import storage
 from ledgerscope.sinks.json import RunFolder, read_json_result
-from ledgerscope.sinks.versioned import VersionedTable
 
 
 def test_report_run_matches_queries_and_publishes_once(spark, data_dir, scratch):
@@ -77,7 +76,7 @@ def test_export_results_json_reads_back_the_summary(spark, data_dir, scratch):
     assert sorted(back.collect()) == sorted(jobs.monthly_transaction_summary(spark, folder).collect())
 
 
-def test_typed_tables_replace_on_rerun(spark, data_dir, scratch):
+def test_every_load_of_typed_tables_has_its_own_folder(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     first = {r.table_name: r.n_rows for r in jobs.load_typed_ledger_tables(spark, folder, scratch).collect()}
     second = {r.table_name: r.n_rows for r in jobs.load_typed_ledger_tables(spark, folder, scratch).collect()}
@@ -85,9 +84,9 @@ def test_typed_tables_replace_on_rerun(spark, data_dir, scratch):
     assert first["transactions"] == jobs.clean_transactions(spark, folder).count()
     assert first["tx_quarantine"] == jobs.transaction_line_quarantine(spark, folder).count()
     assert first["scam_quarantine"] == jobs.scam_line_quarantine(spark, folder).count()
-    tables = VersionedTable(spark, scratch)
-    assert tables.latest() == 2
-    written = tables.read("transactions")
+    loads = [f"{scratch}/{name}" for name in storage.list_names(spark, scratch)]
+    assert len(loads) == 2 and storage.list_names(spark, loads[0]) == storage.list_names(spark, loads[1]) == sorted(first)
+    written = spark.read.parquet(f"{loads[1]}/transactions")
     assert dict(written.dtypes)["value"] == "decimal(38,0)"
     expected = jobs.clean_transactions(spark, folder).agg(F.sum("value")).collect()[0][0]
     assert written.agg(F.sum("value")).collect()[0][0] == expected

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 import datetime as dt
-import os
 import time
 
 from pyspark.sql import functions as F
@@ -19,10 +18,15 @@ from ledgerscope.sources import Ledger, landing_path
 from ledgerscope.streaming import jobs as streaming
 
 
+def files_in_arrival_order(lines):
+    firsts = lines.groupBy("src_file").agg(F.min("ingested_at").alias("first")).orderBy("first", "src_file")
+    return [r.src_file for r in firsts.collect()]
+
+
 def _land(spark, source_root, target_root, name):
     """Copy a landing table into a folder one file at a time, yielding after each file."""
     lines = Ledger(spark, source_root).lines(name)
-    files = U.files_in_arrival_order(lines)
+    files = files_in_arrival_order(lines)
     for f in files:
         lines.where(F.col("src_file") == f).coalesce(1).write.mode("append").parquet(landing_path(target_root, name))
         time.sleep(0.01)
@@ -86,7 +90,7 @@ def test_upserts_skip_replayed_files(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.01"
     table = f"{scratch}/monthly"
     lines = Ledger(spark, source).tx_lines
-    first_file = U.files_in_arrival_order(lines)[0]
+    first_file = files_in_arrival_order(lines)[0]
     U.upsert_monthly_totals(spark, lines.where(F.col("src_file") == first_file), table)
     once = U.upsert_monthly_totals(spark, lines, table)
     again = U.upsert_monthly_totals(spark, lines, table)
@@ -109,22 +113,42 @@ def test_contract_registry_keeps_latest_bytecode(spark, make_lines, scratch):
     assert again["0xa"].n_listings == 2
 
 
-def test_change_log_compacts_and_folds_to_the_same_table(spark, scratch):
-    from ledgerscope.sinks.changes import ChangeLogTable
-
-    def fold(rows):
-        return rows.groupBy("k").agg(F.sum("n").alias("n"))
-
-    table = ChangeLogTable(spark, f"{scratch}/changes", fold, compact_every=3)
-    want = {}
-    for i in range(8):
-        rows = [(f"k{j}", i + j) for j in range(i % 4 + 1)]
-        for k, n in rows:
-            want[k] = want.get(k, 0) + n
-        table.commit(spark.createDataFrame(rows, "k string, n bigint"))
-    assert {r.k: r.n for r in table.read().collect()} == want
-    snapshots = [n for n in os.listdir(f"{scratch}/changes/snapshots") if n.startswith("s=")]
-    assert len(snapshots) == 2
+def test_an_upsert_that_stopped_before_it_named_its_files_is_repeated_without_harm(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    lines = Ledger(spark, source).tx_lines
+    U.upsert_monthly_totals(spark, lines, scratch)
+    Path(f"{scratch}/files").rename(f"{scratch}/lost")
+    want = jobs.monthly_transaction_summary(spark, source).select("month", "n_transactions", "total_value")
+    assert _rows(U.upsert_monthly_totals(spark, lines, scratch)) == _rows(want)
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, data_dir, scratch):
+    """A stream that stopped after writing a batch, but before recording it, writes the batch again."""
+    source, state = f"{data_dir}/sf0.001", f"{scratch}/state"
+    want = _rows(streaming.stream_top_miners(spark, source, state))
+    last = max((p for p in Path(f"{state}/checkpoint/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    before = len(list(Path(f"{state}/result").glob("part-*")))
+    assert _rows(streaming.stream_top_miners(spark, source, state)) == want
+    assert len(list(Path(f"{state}/result").glob("part-*"))) > before
+
+
+def test_the_first_export_of_a_transaction_counts_in_any_order_of_arrival(spark, make_lines, scratch):
+    # Made-up lines: hash h1 is exported three times, the latest copy with another value; "" is a hash like any other.
+    line = lambda h, value, to="0xb": f"{h},,,,,0xa,{to},{value},21000,1,,1500000000,,,"
+    first = make_lines([line("h1", 5), line("h2", 7), line("h1 ", 1)], "b.csv", dt.datetime(2020, 1, 1))
+    same_time = make_lines([line("h1", 6), line("", 2)], "c.csv", dt.datetime(2020, 1, 1))
+    late = make_lines([line("h1", 9), line("H2", 3), line("h2", "x"), line("", 4)], "a.csv", dt.datetime(2021, 1, 1))
+    want = [("", 2), ("H2", 3), ("h1", 5), ("h1 ", 1), ("h2", 7)]
+    for i, order in enumerate([(first, same_time, late), (late, first, same_time), (late, same_time, first)]):
+        root = f"{scratch}/{i}"
+        for batch in order:  # the stream restarts for every file
+            batch.coalesce(1).write.mode("append").parquet(landing_path(root, "tx_lines"))
+            ledger = streaming.stream_unique_ledger(spark, root, f"{root}/state")
+        assert sorted((r.hash, int(r.value)) for r in ledger.collect()) == want
+    moved = {r.hash: r.first_ingested_at for r in ledger.collect()}
+    assert moved["h1"] == dt.datetime(2020, 1, 1)
 
 
 def test_replaced_landing_files_are_read_again(spark, data_dir, scratch):
