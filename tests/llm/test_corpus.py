@@ -297,7 +297,7 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     vectors |= {i: vectors[0] for i in range(400, 800)}  # many equal vectors
     vectors[800] = [3, 2]  # counts as padded with zeros
     odd = [(900, None), (901, [1, None, 2, 3, 4, 5]), (None, [9] * 6)]
-    table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, vector array<long>")
+    table = spark.createDataFrame([*vectors.items(), *list(vectors.items())[:50], *odd], "vec_id long, vector array<long>")  # some rows twice
     got = defaultdict(list)
     for r in top_k.top_inner_products(table, table.where("vec_id % 20 = 0"), k=7).orderBy("query_id", "rank").collect():
         got[r.query_id].append((r.rank, r.vec_id, r.score))
@@ -309,6 +309,24 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert top_k.top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_queries_skip_trees_that_are_too_far_away():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 8))
+    centres *= 100 / np.linalg.norm(centres, axis=1)[:, None]
+    groups = [c + rng.normal(size=(50, 8)) for c in centres]
+    reach = max(np.linalg.norm(g, axis=1).max() for g in groups)
+    longer = [np.column_stack((g, np.sqrt(np.maximum(0, reach**2 - (g**2).sum(axis=1))))) for g in groups]
+    pivots = np.array([g[0] for g in longer])
+    radii = np.array([top_k.distances_to(g, g[0]).max() for g in longer])
+    queries = np.array([g[1] for g in groups])
+    worst = np.array([np.sort(g @ q)[-5] for g, q in zip(groups, queries, strict=True)])
+    left = top_k.open_trees(queries, worst, pivots, radii, reach)
+    for i, q in enumerate(queries):
+        assert all(left[i, j] or (g @ q).max() < worst[i] for j, g in enumerate(groups) if j != i)
+    assert left.mean() < 0.2
+    assert top_k.open_trees(queries, np.full(40, -np.inf), pivots, radii, reach).sum() == 40 * 39
+
+
 def test_quality_counts_equal_brute_force(docs, rows, no_docs):
     got = {r.doc_id: r for r in quality.judge_quality(docs, lang_col="lang").collect()}
     for i, text, *_ in rows:
