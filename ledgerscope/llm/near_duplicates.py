@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ledgerscope.operators.graph import connected_components
 
-from .tables import stored
+from .tables import join_dealt, stored
 from .words import mixed, text_chunks, window_fingerprints, word_fingerprints
 
 #: Two documents with similarity 0.8 share no bucket with a probability of 5 in a million.
@@ -177,7 +177,7 @@ def linked_in_blocks(entries: DataFrame, texts: DataFrame, shingle_words: int, p
     apart = F.col("group") != F.col("main")
     parts = lambda n: F.ceil(n / BLOCK).cast("int")
     sizes = entries.groupBy("bucket").agg(parts(F.count("*")).alias("rows"), parts(F.count_if(apart)).alias("columns"))
-    sized = entries.join(sizes, "bucket")
+    sized = join_dealt(entries, sizes, "bucket", "id")
     own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     side = lambda df, number, i, j: (

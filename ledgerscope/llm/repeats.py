@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from .tables import stored
+from .tables import join_dealt, stored
 from .words import text_chunks, window_fingerprints, word_fingerprints
 
 #: Consecutive suffixes sent as one string, at most.
@@ -212,7 +212,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     passages = found.where("key is null").drop("key")
     single = found.where("key is not null")
     first = single.groupBy("key").agg(F.min("id").alias("first"))
-    more = single.join(first, "key").where("id > first").select("id", "version", "start", F.lit(1).alias("n"))
+    more = join_dealt(single, first, "key", "id").where("id > first").select("id", "version", "start", F.lit(1).alias("n"))
     return passages.unionByName(more)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of one column handed to a Python function at once.
@@ -29,6 +30,16 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_dealt(rows: DataFrame, other: DataFrame, key: str, by: str, parts: int = 32) -> DataFrame:
+    """``rows`` joined with ``other``, which has each ``key`` once, where one key may have many of the rows.
+
+    A key's rows are dealt to ``parts`` by a hash of ``by``, and its row of
+    ``other`` is repeated for the parts that occur, so no task gets them all.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)))
+    return dealt.join(dealt.select(key, "_part").distinct().join(other, key), [key, "_part"]).drop("_part")
+
+
 def slices(batch: pa.RecordBatch, column: str | int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch in which ``column`` takes about ``limit`` bytes; a longer value is a part of its own."""
     rows, first = batch.num_rows, 0
