@@ -506,9 +506,34 @@ def scam_victim_losses(spark: SparkSession, root: str) -> DataFrame:
     return S.scam_victim_losses(_scam_tx(spark, root), _scams(spark, root))
 
 
+def scam_value_lower_case(spark: SparkSession, root: str) -> DataFrame:
+    """Per scam category and month, wei sent to reported addresses in whatever case, and what exact matching misses."""
+    return S.scam_value_lower_case(_scam_tx(spark, root), _scams(spark, root))
+
+
+def monthly_sender_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first activity, how many of its senders were still active in each later month."""
+    return R.monthly_sender_retention(_tx(spark, root))
+
+
+def first_monthly_counts(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
+    """The first ``n`` UTC months that have valid transactions, with their counts."""
+    return M.first_monthly_counts(_tx(spark, root), n)
+
+
 # --------------------------------------------------------------------------- chain, gas and contract code
 
 
+def contract_method_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract and method, its calls and senders, and whether the contract's listing declares it."""
+    return C.contract_method_calls(_tx(spark, root), Ledger(spark, root).contract_lines)
+
+
+def miner_fee_income(spark: SparkSession, root: str) -> DataFrame:
+    """Per miner, the most that its blocks can have earned in transaction fees."""
+    return CH.miner_fee_income(L.parse_blocks(Ledger(spark, root).block_lines), _tx(spark, root))
+
+
 def unbroken_block_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs of exported blocks joined by their parent hashes, with missing parents and forks."""
     return CH.unbroken_block_runs(L.parse_blocks(Ledger(spark, root).block_lines))

@@ -39,8 +39,8 @@ def miner_size_share(sized_blocks: DataFrame) -> DataFrame:
     The grand total is a scalar subquery, so no window gathers the miners into
     one task.
     """
-    grand = sized_blocks.select(F.sum("size")).scalar()
     totals = miner_totals(sized_blocks)
+    grand = totals.select(F.sum("total_size")).scalar()
     share = F.when(grand != 0, F.col("total_size").cast("double") / grand.cast("double"))
     return totals.select("miner", "total_size", share.alias("share"))
 

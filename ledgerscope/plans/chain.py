@@ -80,6 +80,26 @@ def block_transaction_gaps(parsed_blocks: DataFrame, transactions: DataFrame) ->
     return both.where("n_declared is null or n_declared != n_found").withColumn("n_missing", F.col("n_declared") - F.col("n_found"))
 
 
+def miner_fee_income(parsed_blocks: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per miner, the most that its blocks can have earned in fees: gas allowed times gas price.
+
+    Of a block or transaction that was exported again, the line that landed
+    first counts. Fees are summed per block before the join, so a full block is
+    one row.
+    """
+    landed = ["ingested_at", "src_file", "line_no"]
+    blocks = parsed_blocks.where((F.col("n_fields") == BLOCK_WIDTH) & parse_long(F.col("number_field")).isNotNull())
+    mined = blocks.groupBy("hash").agg(F.min(F.struct(*landed, "miner"))["miner"].alias("miner"))
+    priced = transactions.select("hash", *landed, "block_hash", parse_long(F.col("gas_field")).alias("gas"), parse_long(F.col("gas_price_field")).alias("price"))
+    firsts = priced.where("gas is not null and price is not null").groupBy("hash").agg(F.min(F.struct(*landed, "block_hash", "gas", "price")).alias("t"))
+    fee = F.col("t.gas").cast("decimal(19,0)") * F.col("t.price").cast("decimal(19,0)")
+    fees = firsts.groupBy(F.col("t.block_hash").alias("hash")).agg(F.count("*").alias("n"), F.sum(fee.cast("decimal(38,0)")).alias("fees"))
+    return mined.join(fees, "hash", "left").groupBy("miner").agg(
+        F.count("*").alias("n_blocks"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_transactions"),
+        F.coalesce(F.sum("fees"), F.lit(0)).cast("decimal(38,0)").alias("max_fees"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 BLOCK_TRANSACTION_GAPS_SQL = (
@@ -92,3 +112,17 @@ declared AS (
 SELECT coalesce(d.hash, f.block_hash), d.n, coalesce(f.n, 0), d.n - coalesce(f.n, 0)
 FROM declared d FULL JOIN found f ON d.hash = f.block_hash WHERE d.n IS NULL OR d.n <> coalesce(f.n, 0)"""
 )
+
+MINER_FEE_INCOME_SQL = (
+    with_tables("blocks", "transactions")
+    + f""", mined AS (
+  SELECT hash, miner FROM blocks WHERE TRY_CAST({integer_text_sql('number_field')} AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hash ORDER BY ingested_at, src_file, line_no) = 1
+), priced AS (
+  SELECT *, TRY_CAST({integer_text_sql('gas_field')} AS BIGINT) AS gas, TRY_CAST({integer_text_sql('gas_price_field')} AS BIGINT) AS price FROM transactions
+), t AS (
+  SELECT block_hash, CAST(gas AS HUGEINT) * price AS fee FROM priced WHERE gas IS NOT NULL AND price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hash ORDER BY ingested_at, src_file, line_no) = 1
+)
+SELECT miner, count(DISTINCT hash), count(fee), CAST(coalesce(sum(fee), 0) AS DECIMAL(38,0)) FROM mined LEFT JOIN t ON hash = block_hash GROUP BY miner"""
+)

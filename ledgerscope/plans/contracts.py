@@ -130,10 +130,15 @@ def quoted_fields(line: Column) -> Column:
     return F.transform(F.split(F.array_join(parts, '"'), ",", -1), lambda f: F.replace(F.replace(f, comma, F.lit(",")), itself, mark))
 
 
+def _listings(contract_lines: DataFrame) -> DataFrame:
+    """The fields ``f`` of every contract line that has six of them once quoted commas don't count."""
+    fields = contract_lines.select(F.explode(F.array(quoted_fields(F.coalesce("line", F.lit(""))))).alias("f"))
+    return fields.where(F.size("f") == CONTRACT_WIDTH)
+
+
 def contract_kinds(contract_lines: DataFrame) -> DataFrame:
     """Per listed address, whether it is a token contract (erc20, else erc721) or another contract."""
-    fields = contract_lines.select(F.explode(F.array(quoted_fields(F.coalesce("line", F.lit(""))))).alias("f"))
-    listed = fields.where(F.size("f") == CONTRACT_WIDTH).select(
+    listed = _listings(contract_lines).select(
         F.get("f", F.lit(0)).alias("address"), (F.get("f", F.lit(3)) == "True").alias("fungible"), (F.get("f", F.lit(4)) == "True").alias("unique")
     )
     kind = F.when(F.bool_or("fungible"), "erc20").when(F.bool_or("unique"), "erc721").otherwise("contract")
@@ -151,6 +156,35 @@ def monthly_token_activity(transactions: DataFrame, contract_lines: DataFrame) -
     ).select(month_label(F.col("_m"), "iso").alias("month"), "kind", "n_transactions", "n_recipients", "total_value")
 
 
+#: A method as call data and listings name it: the first four bytes of its hash.
+METHOD = r"^0x[0-9a-fA-F]{8}\z"
+
+
+def contract_method_calls(transactions: DataFrame, contract_lines: DataFrame) -> DataFrame:
+    """Per contract and method, its calls, their senders and wei, and whether the contract's listing declares it.
+
+    Calls are reduced to one row per contract, method and sender before they
+    meet the listings, so a busy method stays small.
+    """
+    listed = _listings(contract_lines).select(F.get("f", F.lit(0)).alias("address"), F.get("f", F.lit(2)).alias("methods")).where("address != ''")
+    pieces = F.filter(F.split(F.replace("methods", F.lit('"')), ","), lambda m: m.rlike(METHOD))
+    declared = listed.select("address", F.explode(pieces).alias("method")).select("address", F.lower("method").alias("method")).distinct()
+    calls = (
+        transactions.where(F.col("method_field").rlike(METHOD))
+        .groupBy(F.col("to_address").alias("address"), F.lower("method_field").alias("method"), "from_address")
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+        .groupBy("address", "method")
+        .agg(F.sum("n").alias("n_calls"), F.count("*").alias("n_senders"), F.sum("total").cast("decimal(38,0)").alias("total_value"))
+        .join(listed.select("address").distinct(), "address", "left_semi")
+    )
+    both = calls.join(declared.withColumn("declared", F.lit(True)), ["address", "method"], "full")
+    none = F.lit(0)
+    return both.select(
+        "address", "method", F.coalesce("declared", F.lit(False)).alias("declared"), F.coalesce("n_calls", none).alias("n_calls"),
+        F.coalesce("n_senders", none).alias("n_senders"), F.coalesce("total_value", none.cast("decimal(38,0)")).alias("total_value"),
+    )
+
+
 def contract_code_families(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts with identical bytecode, and what each family of copies received.
 
@@ -214,3 +248,21 @@ CONTRACT_CODE_FAMILIES_SQL = (
 SELECT sha256(bytecode), length(bytecode), count(DISTINCT address), count(value), CAST(coalesce(sum(value), 0) AS DECIMAL(38,0))
 FROM members LEFT JOIN transactions ON to_address = address GROUP BY bytecode"""
 )
+
+# Quotes and the commas between them are taken out in one pass: a quoted list is joined by blanks instead.
+CONTRACT_METHOD_CALLS_SQL = (
+    with_tables("transactions")
+    + """, parts AS (SELECT string_split(line, '"') AS p FROM contract_lines),
+listed AS (
+  SELECT string_split(array_to_string(list_transform(p, lambda x, i: CASE WHEN i % 2 = 0 THEN replace(x, ',', ' ') ELSE x END), ''), ',') AS f FROM parts
+), contracts AS (SELECT f[1] AS address, f[3] AS methods FROM listed WHERE len(f) = 6 AND f[1] <> ''),
+declared AS (
+  SELECT DISTINCT address, lower(m) AS method FROM (SELECT address, unnest(string_split(methods, ' ')) AS m FROM contracts)
+  WHERE regexp_full_match(m, '0x[0-9a-fA-F]{8}')
+), calls AS (
+  SELECT to_address AS address, lower(substr(input, 1, 10)) AS method, count(*) AS n, count(DISTINCT from_address) AS senders, sum(value) AS total
+  FROM transactions WHERE regexp_matches(input, '^0x[0-9a-fA-F]{8}') AND to_address IN (SELECT address FROM contracts) GROUP BY ALL
+)
+SELECT coalesce(c.address, d.address), coalesce(c.method, d.method), d.method IS NOT NULL, coalesce(n, 0), coalesce(senders, 0), CAST(coalesce(total, 0) AS DECIMAL(38,0))
+FROM calls c FULL JOIN declared d ON c.address = d.address AND c.method = d.method"""
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions import in_epoch_range, month_key, month_label, parse_long
 from ledgerscope.operators.aggregate import exact_mean, wide_mean
 from ledgerscope.operators.ranking import order_bounded
+from ledgerscope.operators.rows import first_n
 from ledgerscope.sources.ledger import BLOCK_WIDTH, valid_transactions
 from ledgerscope.sources.ledger_sql import integer_text_sql, utc_month_sql, with_tables
 
@@ -169,6 +170,12 @@ def monthly_gas_report(transactions: DataFrame, contracts: DataFrame, parsed_blo
     )
 
 
+def first_monthly_counts(transactions: DataFrame, n: int = 12) -> DataFrame:
+    """The first ``n`` UTC months that have valid transactions, with their counts."""
+    counts = _by_month(transactions).agg(F.count("*").alias("n_transactions"))
+    return first_n(counts, [_M], n).select(month_label(F.col(_M), "iso").alias("month"), "n_transactions")
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _LONG = utc_month_sql("ts", "%m %Y")
@@ -230,3 +237,5 @@ MONTHLY_GAS_REPORT_SQL = (
 SELECT coalesce(c.month, b.month), coalesce(c.n, 0), c.price, coalesce(c.listed, 0), c.gas, coalesce(b.n, 0), b.fullness
 FROM c FULL JOIN b ON c.month = b.month"""
 )
+
+FIRST_MONTHLY_COUNTS_SQL = with_tables("transactions") + "SELECT month, count(*) FROM transactions GROUP BY month ORDER BY month LIMIT 12"

@@ -6,12 +6,10 @@ address (contract creations) is one recipient.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label
-from ledgerscope.operators.joins import has_at_most
 from ledgerscope.operators.ranking import order_bounded, top_k
 from ledgerscope.sources.ledger_sql import with_tables
 
@@ -69,56 +67,31 @@ def approx_monthly_value_quantiles(transactions: DataFrame, accuracy: int = 1000
     )
 
 
-_CANDIDATE_SCHEMA = T.StructType(
-    [T.StructField("to_address", T.StringType(), True), T.StructField("n_rows", T.LongType(), True)]
-)
-
-
-def _local_heavy_hitters(share: float):
-    def find(batches):
-        import pandas as pd
+def approx_top_recipients(transactions: DataFrame, share: float = 0.01) -> DataFrame:
+    """Recipients of at least ``share`` of all valid transactions, with their exact counts.
 
-        # One partition is one input split, so its address column fits in a task.
-        columns = [pdf["to_address"] for pdf in batches]
-        if not columns:
-            return
-        addresses = pd.concat(columns, ignore_index=True)
-        counts = addresses.value_counts(dropna=False)
-        keep = list(counts[counts >= share * len(addresses)].index)
-        # The candidates, then one row with the partition's row count (no address).
-        yield pd.DataFrame(
-            {
-                "to_address": pd.Series(keep + [None], dtype=object),
-                "n_rows": pd.Series([None] * len(keep) + [len(addresses)], dtype="Int64"),
-            }
-        )
+    Counts are combined within each task before the shuffle, so the busiest
+    recipients cost one row per task.
+    """
+    counts = transactions.groupBy("to_address").agg(F.count("*").alias("n"))
+    total = counts.select(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= share * total).select("to_address", F.col("n").cast("double").alias("est_count"))
 
-    return find
 
+def monthly_sender_retention(transactions: DataFrame) -> DataFrame:
+    """Per month of first activity, how many of its senders were still active in each later month.
 
-def approx_top_recipients(transactions: DataFrame, share: float = 0.01) -> DataFrame:
-    """Recipients of at least ``share`` of all valid transactions, with their counts.
-
-    Two passes, with no shuffle of all addresses. An address that reaches
-    ``share`` of the whole table reaches it in at least one partition, so the
-    first pass keeps, per partition, only the addresses at or above ``share``
-    of that partition: at most ``1 / share`` per partition. It also counts each
-    partition's rows, which gives the grand total. Its small output is
-    checkpointed. The second pass counts the candidates exactly through a
-    broadcast semi-join, whose size is bounded by that limit. ``est_count`` is
-    therefore exact.
+    Transactions are reduced to one row per sender and active month first.
     """
-    addresses = transactions.select("to_address")
-    n_partitions = addresses.rdd.getNumPartitions()
-    local = addresses.mapInPandas(_local_heavy_hitters(share), _CANDIDATE_SCHEMA).checkpoint()
-    candidates = local.where(F.col("n_rows").isNull()).select("to_address").distinct()
-    if not has_at_most(local, int(n_partitions / share) + 1 + n_partitions):
-        raise RuntimeError("heavy-hitter candidates exceed their proven bound")
-    total = local.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
-    matched = addresses.join(F.broadcast(candidates), addresses.to_address.eqNullSafe(candidates.to_address), "left_semi")
-    counts = matched.groupBy("to_address").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(share * total)).select(
-        "to_address", F.col("n").cast("double").alias("est_count")
+    active = transactions.where("from_address != ''").select("from_address", month_key(F.col("ts")).alias("month")).distinct()
+    joined = active.withColumn("cohort", F.min("month").over(Window.partitionBy("from_address")))
+    sizes = joined.groupBy("cohort", "month").agg(F.count("*").alias("n_active"))
+    months = lambda key: F.floor(F.col(key) / 100) * 12 + F.col(key) % 100
+    first = F.max(F.when(F.col("month") == F.col("cohort"), F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return sizes.withColumn("n_senders", first).select(
+        month_label(F.col("cohort"), "iso").alias("cohort"), month_label(F.col("month"), "iso").alias("month"),
+        (months("month") - months("cohort")).cast("int").alias("months_later"), "n_senders", "n_active",
+        (F.col("n_active") / F.col("n_senders")).alias("retention"),
     )
 
 
@@ -134,3 +107,11 @@ VALUE_BY_RECIPIENT_SQL = with_tables("transactions") + (
 )
 
 TOP_RECIPIENTS_BY_VALUE_SQL = VALUE_BY_RECIPIENT_SQL + " ORDER BY total_value DESC, to_address ASC NULLS FIRST LIMIT 10"
+
+MONTHLY_SENDER_RETENTION_SQL = (
+    with_tables("transactions")
+    + """, active AS (SELECT DISTINCT from_address AS a, month FROM transactions WHERE from_address <> ''),
+firsts AS (SELECT a, min(month) AS cohort FROM active GROUP BY a), sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY cohort)
+SELECT cohort, month, CAST(datediff('month', CAST(cohort || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS INTEGER), any_value(n), count(*), count(*) / any_value(n)
+FROM active JOIN firsts USING (a) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+)

@@ -6,11 +6,9 @@ and a line listed twice counts twice.
 
 All reports derive from one reduced table, ``scam_payments``, with a row per
 (address, scam id, category, month). Scam lines are reduced to a listing count
-per (address, scam id, category). When that list is proven small it is
-broadcast and each transaction is matched map-side, with no shuffle of
-transactions. Otherwise transactions are first reduced per (address, month),
-and the two reductions are joined: pair counts and totals are the products,
-the join never sees a raw transaction, and a hot address is one row.
+per (address, scam id, category) and transactions to one row per (address,
+month). The two are joined: pair counts and totals are the products, the join
+never sees a raw transaction, and a hot address is one row per month.
 """
 
 from __future__ import annotations
@@ -285,6 +283,28 @@ def scam_victim_losses(transactions: DataFrame, scams: DataFrame) -> DataFrame:
     )
 
 
+def scam_value_lower_case(transactions: DataFrame, scams: DataFrame) -> DataFrame:
+    """Per category and UTC month, wei sent to reported addresses in whatever case, and what exact matching misses.
+
+    Case is only a checksum in hexadecimal addresses. Both sides are reduced
+    per address as written before they meet in lower case.
+    """
+    paid = transactions.groupBy("to_address", month_key(F.col("ts")).alias(_M)).agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    listed = listing_counts(scams, "address", "category")
+    pairs = paid.withColumn("low", F.lower("to_address")).join(listed.withColumn("low", F.lower("address")), "low")
+    same = F.col("to_address") == F.col("address")
+    count, value = F.col("n") * F.col("n_listings"), (F.col("total") * F.col("n_listings")).cast("decimal(38,0)")
+    none = F.lit(0).cast("decimal(38,0)")
+    exact = F.sum(F.when(same, value).otherwise(none)).cast("decimal(38,0)")
+    return pairs.groupBy("category", _M).agg(
+        F.sum(count).alias("n_pairs"), F.sum(value).cast("decimal(38,0)").alias("total_value"),
+        F.sum(F.when(same, count).otherwise(0)).alias("n_exact"), exact.alias("exact_value"),
+    ).select(
+        "category", month_label(F.col(_M), "iso").alias("month"), "n_pairs", "total_value", "n_exact", "exact_value",
+        (F.col("total_value") - F.col("exact_value")).cast("decimal(38,0)").alias("missed_value"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 SCAM_TRANSACTIONS_SQL = with_tables("scam_pairs") + "SELECT * FROM scam_pairs"
@@ -413,3 +433,10 @@ SCAM_VICTIM_LOSSES_SQL = with_tables("scam_transactions", "scams") + (
     "CAST(sum(value) AS DECIMAL(38,0)) AS total_value, min(ts) AS first_ts, max(ts) AS last_ts FROM scam_transactions t "
     "WHERE to_address <> '' AND to_address IN (SELECT address FROM scams) GROUP BY from_address"
 )
+
+SCAM_VALUE_LOWER_CASE_SQL = with_tables("scam_transactions", "scams") + (
+    "SELECT category, month, count(*), CAST(sum(value) AS DECIMAL(38,0)), count(*) FILTER (WHERE to_address = address), "
+    "CAST(coalesce(sum(value) FILTER (WHERE to_address = address), 0) AS DECIMAL(38,0)), "
+    "CAST(coalesce(sum(value) FILTER (WHERE to_address <> address), 0) AS DECIMAL(38,0)) "
+    "FROM scam_transactions JOIN scams ON lower(to_address) = lower(address) GROUP BY category, month"
+)

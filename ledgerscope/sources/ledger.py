@@ -110,6 +110,7 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
         field(6).alias("to_address"),
         field(8).alias("gas_field"),
         field(9).alias("gas_price_field"),
+        F.substring(field(10), 1, 10).alias("method_field"),
         ts.alias("ts"),
         reason.alias("reason"),
         scam_reason.alias("scam_reason"),

@@ -55,7 +55,7 @@ _TX_CHECKED = """tx_checked AS (
 )"""
 
 _TX_COLUMNS = f"""src_file, line_no, ingested_at, f[1] AS hash, f[6] AS from_address, f[7] AS to_address,
-         f[3] AS block_hash, value, f[9] AS gas_field, f[10] AS gas_price_field, ts, {utc_month_sql('ts')} AS month"""
+         f[3] AS block_hash, value, f[9] AS gas_field, f[10] AS gas_price_field, f[11] AS input, ts, {utc_month_sql('ts')} AS month"""
 
 _TRANSACTIONS = f"""transactions AS (
   SELECT {_TX_COLUMNS} FROM tx_checked WHERE reason IS NULL

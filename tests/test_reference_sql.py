@@ -98,6 +98,11 @@ CASES = {
     "block_transaction_gaps": (jobs.block_transaction_gaps, CH.BLOCK_TRANSACTION_GAPS_SQL),
     "monthly_gas_report": (jobs.monthly_gas_report, M.MONTHLY_GAS_REPORT_SQL),
     "monthly_token_activity": (jobs.monthly_token_activity, C.MONTHLY_TOKEN_ACTIVITY_SQL),
+    "scam_value_lower_case": (jobs.scam_value_lower_case, S.SCAM_VALUE_LOWER_CASE_SQL),
+    "monthly_sender_retention": (jobs.monthly_sender_retention, R.MONTHLY_SENDER_RETENTION_SQL),
+    "contract_method_calls": (jobs.contract_method_calls, C.CONTRACT_METHOD_CALLS_SQL),
+    "miner_fee_income": (jobs.miner_fee_income, CH.MINER_FEE_INCOME_SQL),
+    "first_monthly_counts": (jobs.first_monthly_counts, M.FIRST_MONTHLY_COUNTS_SQL),
     "contract_code_families": (jobs.contract_code_families, C.CONTRACT_CODE_FAMILIES_SQL),
 }
 
