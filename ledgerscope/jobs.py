@@ -16,6 +16,7 @@ from ledgerscope.plans import blocks as B
 from ledgerscope.plans import chain as CH
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import graph as GR
+from ledgerscope.plans import incremental as I
 from ledgerscope.plans import models as MD
 from ledgerscope.plans import monthly as M
 from ledgerscope.plans import quality as Q
@@ -480,6 +481,17 @@ def stream_unique_ledger(spark: SparkSession, root: str, folder: str | None = No
     return streaming.stream_unique_ledger(spark, root, folder)
 
 
+def stream_scam_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One alert per payment to a reported scam address, also when the report lands long after the payment."""
+    return streaming.stream_scam_alerts(spark, root, folder)
+
+
+def incremental_ledger_reports(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """All ledger reports as one table of sums, kept current batch by batch as lines of the four inputs land."""
+    table_path = table_path or _state_folder(spark, "incremental_reports", root)
+    return I.catch_up(spark, _inputs(spark, root), table_path)
+
+
 # --------------------------------------------------------------------------- landing
 
 
@@ -516,6 +528,16 @@ def monthly_sender_retention(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_sender_retention(_tx(spark, root))
 
 
+def scam_operator_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Scams that share an address or a website, as likely operators, with the wei that each group took."""
+    return S.scam_operator_groups(_scam_tx(spark, root), L.parse_scams(Ledger(spark, root).scam_lines))
+
+
+def monthly_total_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's count and total were at the end of later months, as late lines landed."""
+    return M.monthly_total_revisions(_tx(spark, root))
+
+
 def first_monthly_counts(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
     """The first ``n`` UTC months that have valid transactions, with their counts."""
     return M.first_monthly_counts(_tx(spark, root), n)

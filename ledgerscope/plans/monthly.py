@@ -8,7 +8,7 @@ valid transactions with at least ``to_address``, ``value`` and ``ts``, such as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import in_epoch_range, month_key, month_label, parse_long
@@ -176,6 +176,25 @@ def first_monthly_counts(transactions: DataFrame, n: int = 12) -> DataFrame:
     return first_n(counts, [_M], n).select(month_label(F.col(_M), "iso").alias("month"), "n_transactions")
 
 
+def monthly_total_revisions(transactions: DataFrame) -> DataFrame:
+    """What the count and total of each month were at the end of every later month in which lines for it landed.
+
+    ``transactions`` carries ``ingested_at``. Rows are reduced to one per month
+    and month of landing before the running sums, which show when a month is
+    final: ``share_known`` is the part of its transactions that had landed.
+    """
+    landed = _by_month(transactions, month_key(F.unix_seconds("ingested_at")).alias("_known")).agg(
+        F.count("*").alias("n_new"), F.sum("value").alias("new_value")
+    )
+    month = Window.partitionBy(_M)
+    so_far = month.orderBy("_known").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return landed.select(
+        month_label(F.col(_M), "iso").alias("month"), month_label(F.col("_known"), "iso").alias("known_by"), "n_new",
+        F.sum("n_new").over(so_far).alias("n_transactions"), F.sum("new_value").over(so_far).cast("decimal(38,0)").alias("total_value"),
+        (F.sum("n_new").over(so_far) / F.sum("n_new").over(month)).alias("share_known"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _LONG = utc_month_sql("ts", "%m %Y")
@@ -239,3 +258,12 @@ FROM c FULL JOIN b ON c.month = b.month"""
 )
 
 FIRST_MONTHLY_COUNTS_SQL = with_tables("transactions") + "SELECT month, count(*) FROM transactions GROUP BY month ORDER BY month LIMIT 12"
+
+MONTHLY_TOTAL_REVISIONS_SQL = with_tables("transactions") + """, landed AS (
+  SELECT DISTINCT month, strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m') AS known_by FROM transactions
+)
+SELECT l.month, l.known_by, count(*) FILTER (WHERE strftime(t.ingested_at AT TIME ZONE 'UTC', '%Y-%m') = l.known_by),
+       count(*) FILTER (WHERE strftime(t.ingested_at AT TIME ZONE 'UTC', '%Y-%m') <= l.known_by),
+       CAST(sum(value) FILTER (WHERE strftime(t.ingested_at AT TIME ZONE 'UTC', '%Y-%m') <= l.known_by) AS DECIMAL(38,0)),
+       count(*) FILTER (WHERE strftime(t.ingested_at AT TIME ZONE 'UTC', '%Y-%m') <= l.known_by) / count(*)
+FROM landed l JOIN transactions t ON t.month = l.month GROUP BY l.month, l.known_by"""

@@ -14,11 +14,12 @@ never sees a raw transaction, and a hot address is one row per month.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerscope.functions import month_key, month_label, month_of, short_month_key
+from ledgerscope.operators.graph import connected_components
 from ledgerscope.operators.ranking import order_bounded, top_k
 from ledgerscope.plans.contracts import listing_counts, payments_to_listed
 from ledgerscope.sources.ledger_sql import utc_month_sql, with_tables
@@ -305,6 +306,48 @@ def scam_value_lower_case(transactions: DataFrame, scams: DataFrame) -> DataFram
     )
 
 
+def website(url: Column) -> Column:
+    """The host that a web address names, in lower case; empty where it has none."""
+    return F.lower(F.regexp_extract(url, "(?s)^.*?://([^/?#:]*)", 1))
+
+
+def scam_operator_groups(transactions: DataFrame, parsed_scams: DataFrame) -> DataFrame:
+    """Scams that share an address or a website, directly or through others, with the payments that each group took.
+
+    ``parsed_scams`` is ``parse_scams`` output. Every scam is linked to the
+    smallest id that lists the same address or website, so a website of many
+    scams costs one link for each of them. Addresses and websites are compared in
+    lower case, payments with the address as written. ``group_id`` is the
+    smallest scam id of the group.
+    """
+    scams = parsed_scams.where(F.col("reason").isNull())
+    traits = scams.select(
+        "scam_id",
+        F.inline(F.array(*(
+            F.struct(F.lit(kind).alias("kind"), value.alias("trait"))
+            for kind, value in (("address", F.lower("address")), ("website", website(F.col("url"))))
+        ))),
+    ).where("trait != ''").distinct()
+    first = traits.groupBy("kind", "trait").agg(F.min("scam_id").alias("dst"))
+    links = traits.join(first, ["kind", "trait"]).select(F.col("scam_id").alias("src"), "dst")
+    alone = scams.select(F.col("scam_id").alias("src"), F.col("scam_id").alias("dst"))
+    groups = connected_components(links.unionByName(alone).distinct()).toDF("scam_id", "group_id").checkpoint()
+
+    listed = scams.where("address != ''").join(groups, "scam_id").select("address", "group_id").distinct()
+    paid = payments_to_listed(transactions, listed).join(listed, "address").groupBy("group_id").agg(
+        F.sum("n").alias("n_payments"), _total("total")
+    )
+    held = traits.join(groups, "scam_id").select("group_id", "kind", "trait").distinct().groupBy("group_id").agg(
+        F.count_if(F.col("kind") == "address").alias("n_addresses"), F.count_if(F.col("kind") == "website").alias("n_websites")
+    )
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("n_scams"))
+    none = F.lit(0).cast("long")
+    return sizes.join(held, "group_id", "left").join(paid, "group_id", "left").select(
+        "group_id", "n_scams", *(F.coalesce(c, none).alias(c) for c in ("n_addresses", "n_websites", "n_payments")),
+        F.coalesce("total_value", F.lit(0).cast("decimal(38,0)")).alias("total_value"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 SCAM_TRANSACTIONS_SQL = with_tables("scam_pairs") + "SELECT * FROM scam_pairs"
@@ -440,3 +483,25 @@ SCAM_VALUE_LOWER_CASE_SQL = with_tables("scam_transactions", "scams") + (
     "CAST(coalesce(sum(value) FILTER (WHERE to_address <> address), 0) AS DECIMAL(38,0)) "
     "FROM scam_transactions JOIN scams ON lower(to_address) = lower(address) GROUP BY category, month"
 )
+
+SCAM_OPERATOR_GROUPS_SQL = with_tables("scam_transactions", "scam_fields").replace("WITH", "WITH RECURSIVE", 1) + """, listed AS (
+  SELECT scam_id, address, lower(address) AS low, lower(regexp_extract(string_split(line, ',')[3], '^.*?://([^/?#:]*)', 1, 's')) AS site
+  FROM scam_fields WHERE n_fields = 8 AND scam_id IS NOT NULL
+), traits AS (
+  SELECT DISTINCT scam_id, 'a' AS kind, low AS trait FROM listed WHERE low <> ''
+  UNION SELECT scam_id, 'w', site FROM listed WHERE site <> ''
+), linked AS (SELECT DISTINCT x.scam_id AS a, y.scam_id AS b FROM traits x JOIN traits y USING (kind, trait)),
+reached AS (SELECT DISTINCT scam_id AS a, scam_id AS b FROM listed UNION SELECT r.a, l.b FROM reached r JOIN linked l ON r.b = l.a),
+grouped AS (SELECT a AS scam_id, min(b) AS group_id FROM reached GROUP BY a)
+SELECT group_id, count(DISTINCT scam_id), count(DISTINCT nullif(low, '')), count(DISTINCT nullif(site, '')),
+       (SELECT count(*) FROM scam_transactions WHERE to_address <> '' AND to_address IN
+         (SELECT address FROM listed JOIN grouped h USING (scam_id) WHERE h.group_id = g.group_id)),
+       (SELECT CAST(coalesce(sum(value), 0) AS DECIMAL(38,0)) FROM scam_transactions WHERE to_address <> '' AND to_address IN
+         (SELECT address FROM listed JOIN grouped h USING (scam_id) WHERE h.group_id = g.group_id))
+FROM listed JOIN grouped g USING (scam_id) GROUP BY group_id"""
+
+SCAM_ALERTS_SQL = with_tables("scam_transactions", "scam_fields") + (
+    "SELECT hash, from_address, address, value, ts, scam_id, CAST(min(greatest(t.ingested_at, s.ingested_at)) AS TIMESTAMP) "
+    "FROM scam_transactions t JOIN scam_fields s ON t.to_address = s.address "
+    "WHERE s.n_fields = 8 AND scam_id IS NOT NULL AND address <> '' GROUP BY hash, from_address, address, value, ts, scam_id"
+)

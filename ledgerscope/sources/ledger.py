@@ -226,10 +226,10 @@ def contract_line_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def parse_scams(lines: DataFrame) -> DataFrame:
-    """Every scam report line with id (field 0), category (4) and address (6)."""
+    """Every scam report line with id (field 0), website (2), category (4) and address (6)."""
     typed = F.struct(n_fields().alias("n_fields"), parse_long(field(0)).alias("scam_id"))
     reason = _first_failure([(F.col("n_fields") != F.lit(SCAM_WIDTH), "field_count"), (F.col("scam_id").isNull(), "id")])
-    parsed = _parse(lines, typed, field(4).alias("category"), field(6).alias("address"), reason.alias("reason"))
+    parsed = _parse(lines, typed, field(2).alias("url"), field(4).alias("category"), field(6).alias("address"), reason.alias("reason"))
     return parsed.drop(FIELDS)
 
 

@@ -189,16 +189,13 @@ def stream_unique_ledger(spark: SparkSession, root: str, folder: str | None = No
     return unique_ledger(run_keyed_stream(firsts, ["hash"], folder))
 
 
-# --------------------------------------------------------------------------- quarantine
+# --------------------------------------------------------------------------- quarantine and alerts
 
 
-def stream_transaction_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Append rejected transaction lines, with their reason, to a quarantine table as they arrive."""
-    folder = folder or stream_folder(spark, "tx_quarantine", root)
-    rejected = L.parse_transactions(read_line_stream(spark, root, "tx_lines")).where(F.col("reason").isNotNull())
+def run_append_stream(rows: DataFrame, folder: str) -> DataFrame:
+    """Append the rows of a stream to a table until all available input is consumed; return the table."""
     query = (
-        rejected.select(*L.QUARANTINE_COLUMNS)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .option("path", f"{folder}/table")
         .option("checkpointLocation", f"{folder}/checkpoint")
@@ -206,4 +203,34 @@ def stream_transaction_quarantine(spark: SparkSession, root: str, folder: str |
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+
+
+def stream_transaction_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Append rejected transaction lines, with their reason, to a quarantine table as they arrive."""
+    folder = folder or stream_folder(spark, "tx_quarantine", root)
+    rejected = L.parse_transactions(read_line_stream(spark, root, "tx_lines")).where(F.col("reason").isNotNull())
+    return run_append_stream(rejected.select(*L.QUARANTINE_COLUMNS), folder)
+
+
+def stream_scam_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One alert per payment to a reported scam address, whichever of the two lands first.
+
+    Transactions and scam reports are joined as two streams. A report can land
+    years after the payment, so the state keeps both sides without a time limit;
+    only the columns of an alert are kept. Every new match is appended once, also
+    after a restart. Lines that are exported again match again, so a read keeps
+    the earliest time at which each alert was known.
+    """
+    folder = folder or stream_folder(spark, "scam_alerts", root)
+    paid = L.valid_scam_transactions(read_line_stream(spark, root, "tx_lines")).where("to_address != ''").select(
+        "hash", F.col("from_address").alias("sender"), "to_address", "value", "ts", F.col("ingested_at").alias("paid_at")
+    )
+    reported = L.parse_scams(read_line_stream(spark, root, "scam_lines")).where("reason IS NULL AND address != ''").select(
+        "address", "scam_id", F.col("ingested_at").alias("reported_at")
+    )
+    alert = ["hash", "sender", "address", "value", "ts", "scam_id"]
+    matches = paid.join(reported, F.col("to_address") == F.col("address")).select(
+        *alert, F.greatest("paid_at", "reported_at").alias("alerted_at")
+    )
+    return run_append_stream(matches, folder).groupBy(*alert).agg(F.min("alerted_at").alias("alerted_at"))

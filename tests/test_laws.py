@@ -184,3 +184,20 @@ def test_losses_of_senders_add_up_to_what_scams_received(spark, folder):
     listed_nobody = nobody if scams.where("address = ''").count() else 0
     lost = jobs.scam_victim_losses(spark, folder).agg(F.sum("total_value")).first()[0] or 0
     assert lost == share - listed_nobody
+
+
+def test_months_become_final(spark, folder):
+    rows = defaultdict(list)
+    for r in jobs.monthly_total_revisions(spark, folder).collect():
+        rows[r.month].append(r)
+    final = {month: max(known, key=lambda r: r.known_by) for month, known in rows.items()}
+    summary = jobs.monthly_transaction_summary(spark, folder).collect()
+    assert {m: (r.n_transactions, r.total_value) for m, r in final.items()} == {r.month: (r.n_transactions, r.total_value) for r in summary}
+    assert all(r.share_known == 1 for r in final.values())
+
+
+def test_groups_of_scams_take_what_senders_lost(spark, folder):
+    groups = jobs.scam_operator_groups(spark, folder)
+    lost = jobs.scam_victim_losses(spark, folder).agg(F.sum("total_value")).first()[0] or 0
+    assert groups.agg(F.sum("total_value")).first()[0] == lost
+    assert groups.agg(F.sum("n_scams")).first()[0] == jobs.clean_scams(spark, folder).select("scam_id").distinct().count()

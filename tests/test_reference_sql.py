@@ -14,6 +14,7 @@ from ledgerscope import jobs
 from ledgerscope.plans import blocks as B
 from ledgerscope.plans import chain as CH
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import incremental as I
 from ledgerscope.plans import monthly as M
 from ledgerscope.plans import quality as Q
 from ledgerscope.plans import recipients as R
@@ -23,8 +24,8 @@ from ledgerscope.sources import INPUT_WIDTHS
 from ledgerscope.sources import ledger_sql as L
 
 
-def stream_unique_ledger(spark, folder: str):
-    return jobs.stream_unique_ledger(spark, folder, tempfile.mkdtemp(prefix="ledgerscope-stream-"))
+def with_new_state(job):
+    return lambda spark, folder: job(spark, folder, tempfile.mkdtemp(prefix="ledgerscope-state-"))
 
 
 CASES = {
@@ -91,7 +92,7 @@ CASES = {
     "scam_share_of_monthly_value": (jobs.scam_share_of_monthly_value, S.SCAM_SHARE_OF_MONTHLY_VALUE_SQL),
     "scam_address_case_mismatch": (jobs.scam_address_case_mismatch, S.SCAM_ADDRESS_CASE_MISMATCH_SQL),
     "scam_first_payment_lag": (jobs.scam_first_payment_lag, S.SCAM_FIRST_PAYMENT_LAG_SQL),
-    "stream_unique_ledger": (stream_unique_ledger, T.UNIQUE_LEDGER_SQL),
+    "stream_unique_ledger": (with_new_state(jobs.stream_unique_ledger), T.UNIQUE_LEDGER_SQL),
     "monthly_account_ledger": (jobs.monthly_account_ledger, T.MONTHLY_ACCOUNT_LEDGER_SQL),
     "round_trip_transfers": (jobs.round_trip_transfers, T.ROUND_TRIP_TRANSFERS_SQL),
     "scam_victim_losses": (jobs.scam_victim_losses, S.SCAM_VICTIM_LOSSES_SQL),
@@ -102,6 +103,10 @@ CASES = {
     "monthly_sender_retention": (jobs.monthly_sender_retention, R.MONTHLY_SENDER_RETENTION_SQL),
     "contract_method_calls": (jobs.contract_method_calls, C.CONTRACT_METHOD_CALLS_SQL),
     "miner_fee_income": (jobs.miner_fee_income, CH.MINER_FEE_INCOME_SQL),
+    "scam_operator_groups": (jobs.scam_operator_groups, S.SCAM_OPERATOR_GROUPS_SQL),
+    "monthly_total_revisions": (jobs.monthly_total_revisions, M.MONTHLY_TOTAL_REVISIONS_SQL),
+    "stream_scam_alerts": (with_new_state(jobs.stream_scam_alerts), S.SCAM_ALERTS_SQL),
+    "incremental_ledger_reports": (with_new_state(jobs.incremental_ledger_reports), I.ALL_REPORTS_SQL),
     "first_monthly_counts": (jobs.first_monthly_counts, M.FIRST_MONTHLY_COUNTS_SQL),
     "contract_code_families": (jobs.contract_code_families, C.CONTRACT_CODE_FAMILIES_SQL),
 }

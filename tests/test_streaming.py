@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope import jobs
 from ledgerscope.plans import contracts as C
+from ledgerscope.plans import incremental as I
 from ledgerscope.plans import upserts as U
 from ledgerscope.sources import Ledger, landing_path
 from ledgerscope.streaming import jobs as streaming
@@ -164,3 +165,43 @@ def test_replaced_landing_files_are_read_again(spark, data_dir, scratch):
         batch = sum(r.n_transactions for r in jobs.monthly_transaction_count(spark, str(root)).collect())
         assert sum(r.n_transactions for r in streamed.collect()) == batch
         assert sum(r.n_transactions for r in merged.collect()) == batch
+
+
+def test_reports_stay_right_wherever_batches_are_cut(spark, data_dir, scratch):
+    source = f"{data_dir}/odd"
+    inputs = jobs._inputs(spark, source)
+    want = _rows(I.catch_up(spark, inputs, f"{scratch}/one", n_batches=1))
+    assert _rows(I.catch_up(spark, inputs, f"{scratch}/five", n_batches=5)) == want
+    # Applied again, a batch changes nothing, and neither do rows of a batch that stopped before its end was noted.
+    assert _rows(I.catch_up(spark, inputs, f"{scratch}/five", n_batches=3)) == want
+    last = max(r.until for r in I._finished(spark, f"{scratch}/five").collect())
+    middle = dt.datetime(2018, 1, 1)
+    I.apply_batch(spark, inputs, f"{scratch}/stopped", middle)
+    Path(f"{scratch}/stopped/batches").rename(f"{scratch}/lost")
+    I.apply_batch(spark, inputs, f"{scratch}/stopped", middle)
+    I.apply_batch(spark, inputs, f"{scratch}/stopped", last)
+    assert _rows(I.current_reports(spark, f"{scratch}/stopped")) == want
+
+
+def test_an_alert_is_raised_once_whichever_side_lands_first(spark, make_lines, scratch):
+    # Made-up lines: 0xb is paid before it is reported, 0xc after; both kinds of line are exported twice.
+    pay = lambda h, to: f"{h},,,,,0xa,{to},5,21000,1,,1500000000,,,"
+    report = lambda i, address: f"{i},Name,https://x.example/,ETH,Phishing,,{address},Active"
+    day = lambda n: dt.datetime(2020, 1, n)
+    steps = [
+        ("tx_lines", make_lines([pay("h1", "0xb"), pay("h2", "0xB"), pay("h3", "")], "a.csv", day(1))),
+        ("scam_lines", make_lines([report(1, "0xc")], "s.csv", day(2))),
+        ("tx_lines", make_lines([pay("h4", "0xc")], "b.csv", day(3))),
+        ("scam_lines", make_lines([report(1, "0xb"), report(2, ""), report("x", "0xb")], "t.csv", day(4))),
+        ("scam_lines", make_lines([report(1, "0xb"), report(1, "0xc")], "u.csv", day(5))),
+        ("tx_lines", make_lines([pay("h1", "0xb")], "c.csv", day(6))),
+    ]
+    want = [("h1", 1, day(4)), ("h4", 1, day(3))]
+    for i, order in enumerate([steps, steps[::-1]]):
+        root = f"{scratch}/{i}"
+        for name in ("tx_lines", "scam_lines"):
+            make_lines(["header"], "h.csv").write.parquet(landing_path(root, name))
+        for name, lines in order:  # the stream restarts for every file
+            lines.coalesce(1).write.mode("append").parquet(landing_path(root, name))
+            alerts = streaming.stream_scam_alerts(spark, root, f"{root}/state")
+        assert sorted((r.hash, r.scam_id, r.alerted_at) for r in alerts.collect()) == want
