@@ -1,6 +1,7 @@
 """Conversations as training texts: windows of whole turns within a token budget.
 
-Running sums of the turns' tokens cut a conversation into spans of whole turns.
+Running sums of the turns' tokens cut a conversation into spans of whole turns,
+each as long as the budget allows.
 Each span becomes one window: the system turn, as much of the preceding span as
 the history allowance holds, and the span itself. Only assistant texts of the
 span count for the loss, so a turn that is repeated as history is not learned
@@ -37,9 +38,39 @@ def unescape(text: Column) -> Column:
     return text
 
 
+#: A conversation is cut into spans by stretches of so many windows, so that the sums of a stretch fit into one row.
+STRETCH = 64
+
+
 def estimated_tokens(text: Column) -> Column:
-    """A quarter of the text's bytes, rounded up, and two for the marks around a turn."""
-    return F.ceil(F.octet_length(text) / 4) + 2
+    """Tokens of a text in a byte-level vocabulary, and eight for the marks around a turn.
+
+    Words of Latin letters cost more the longer they are; any other byte but a
+    blank counts as a token. Prose stays a few percent below the estimate.
+    """
+    words, others = F.regexp_count(text, F.lit("[A-Za-z]+")), F.regexp_replace(text, "[A-Za-z ]+", "")
+    letters = F.length(F.regexp_replace(text, "[^A-Za-z]+", ""))
+    return F.ceil(words * 0.7 + letters * 0.35 + F.octet_length(others)) + 8
+
+
+def greedy_spans(turns: Column, room: Column) -> Column:
+    """Cut turns, structs of (i, before, n) in order, into the fewest spans of at most ``room`` tokens.
+
+    Returns structs of (first, end, n): the first turn's ``i``, the running sum
+    at the span's end and its tokens. A longer turn is a span of its own.
+    """
+    span = lambda first, end, n: F.struct(first.alias("first"), end.alias("end"), n.alias("n"))
+    kind = "struct<done:array<struct<first:int,end:bigint,n:bigint>>,last:struct<first:int,end:bigint,n:bigint>>"
+
+    def step(state: Column, x: Column) -> Column:
+        last, end = state["last"], x["before"] + x["n"]
+        fits = last["n"] + x["n"] <= room
+        longer = F.struct(state["done"].alias("done"), span(last["first"], end, last["n"] + x["n"]).alias("last"))
+        done = F.when(last.isNull(), state["done"]).otherwise(F.concat(state["done"], F.array(last)))
+        return F.when(fits, longer.cast(kind)).otherwise(F.struct(done.alias("done"), span(x["i"], end, x["n"]).alias("last")).cast(kind))
+
+    none = F.struct(F.array().alias("done"), F.lit(None).alias("last")).cast(kind)
+    return F.aggregate(turns, none, step, lambda state: F.concat(state["done"], F.array(state["last"])))
 
 
 def format_chats(
@@ -69,20 +100,34 @@ def format_chats(
     counted = numbered.withColumn("fixed", F.sum(F.when(F.col("system"), F.col("n")).otherwise(0)).over(so_far)).withColumn(
         "before", F.sum("n").over(so_far) - F.col("n") - F.col("fixed")
     )
-    # Turns that begin in the same half of the room share a span; they fit, as none of them is longer than the other half.
-    half = F.greatest(F.lit(1), F.floor((budget - history - F.col("fixed")) / 2))
-    placed = counted.withColumn("part", F.when(F.col("n") > half, -F.col("i")).otherwise(F.floor(F.col("before") / half)))
-    previous = F.lag("part").over(order)
-    starts = ~F.col("system") & (F.lag("system").over(order) | (previous != F.col("part")))
-    spans = placed.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int")).withColumn("w", F.sum("starts").over(so_far))
-    first = F.min(F.when(~F.col("system"), F.col("w"))).over(Window.partitionBy("c"))
-    in_span = Window.partitionBy("c", "w")
-    ended = (
-        spans.withColumn("w", F.when(F.col("system"), 0).otherwise(F.col("w") - F.coalesce(first, F.lit(0))))
-        .withColumn("last", F.max("w").over(Window.partitionBy("c")))
-        .withColumn("end", F.max(F.when(~F.col("system"), F.col("before") + F.col("n"))).over(in_span))
+    room = F.greatest(F.lit(1), budget - history - F.col("fixed")).cast("long")
+    stretch = F.when(F.col("system"), 0).otherwise(F.floor(F.col("before") / (STRETCH * room)))
+    placed = counted.withColumn("stretch", stretch.cast("long"))
+    # One row per stretch, with numbers only; every turn then finds its span in it.
+    spans = (
+        placed.where(~F.col("system")).groupBy("c", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("i", "before", "n"))).alias("turns"), F.first("fixed").alias("fixed"))
+        .select("c", "stretch", F.explode(F.array(greedy_spans(F.col("turns"), room))).alias("spans"))
+    )
+    stretches = Window.partitionBy("c").orderBy("stretch")
+    spans = spans.select(
+        F.col("c").alias("of"), F.col("stretch").alias("at"), "spans",
+        (F.sum(F.size("spans")).over(stretches.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.size("spans")).alias("earlier"),
+        (F.sum(F.size("spans")).over(Window.partitionBy("c")) - 1).alias("last"),
+        F.lead(F.col("spans")[0]["n"]).over(stretches).alias("next_n"),
+    )
+    found = placed.join(spans, F.col("c").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at")), "left").withColumn(
+        "place", F.size(F.filter("spans", lambda span: span["first"] <= F.col("i")))
+    )
+    ended = found.select(
+        "c", "i", "role", "text", "n", "system", "fixed", "before", F.coalesce("last", F.lit(0)).cast("int").alias("last"),
+        F.when(F.col("system"), 0).otherwise(F.col("earlier") + F.col("place") - 1).cast("int").alias("w"),
+        F.get("spans", F.col("place") - 1)["end"].alias("end"),
+        F.coalesce(F.get("spans", F.col("place"))["n"], "next_n").alias("next_n"),
     )
-    again = (F.col("w") < F.col("last")) & (F.col("end") - F.col("before") <= history)
+    # A long turn leaves less room for history.
+    allowed = F.least(F.lit(history), budget - F.col("fixed") - F.col("next_n"))
+    again = (F.col("w") < F.col("last")) & (F.col("end") - F.col("before") <= allowed)
     windows = (
         F.when(F.col("system"), F.sequence(F.lit(0), F.col("last")))
         .when(again, F.array(F.col("w"), F.col("w") + 1))

@@ -12,7 +12,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Generator, Iterable
+from collections.abc import Generator, Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,12 +22,15 @@ from pyspark.sql.types import StringType, StructField
 from .tables import replace_column
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript head title iframe object audio video canvas svg datalist".split())
+HIDDEN = frozenset(
+    "script style template noscript head title iframe object audio video canvas datalist"
+    " desc metadata defs symbol clippath marker mask pattern".split()  # of drawings, whose other text is visible
+)
 #: Blocks with an empty line before and after them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset".split())
 BLOCKS = SPACED | frozenset(
     "html body div article section nav header footer main aside address li dt dd tr thead tbody tfoot caption form details summary"
-    " figcaption legend option optgroup center".split()
+    " figcaption legend option optgroup center text".split()
 )
 #: An opening tag closes open elements of these kinds, up to the nearest of the second kinds.
 IMPLIED_ENDS = {
@@ -48,11 +51,14 @@ IMPLIED_ENDS = {tag: (frozenset(ends.split()), frozenset(within.split())) for ta
 #: What a head may hold; any other tag, and text, ends an open head.
 HEAD_CONTENT = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements whose content an open paragraph outside of them doesn't reach.
-_SCOPES = frozenset("table td th caption button html".split())
+_SCOPES = frozenset("table td th caption button svg html".split())
 _CELLS = ("td", "th", "table")
 #: Lists, quotes and tables inside so many others keep their lines and markers, but are not indented or aligned further.
 MAX_NESTING = 200
 
+#: Columns and rows that one cell may span, as in browsers.
+MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
+
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -69,6 +75,12 @@ class Element:
         a = self.attributes
         return not (self.tag in HIDDEN or "hidden" in a or _INVISIBLE.search(a.get("style") or ""))
 
+    def shown(self) -> list[Element | str]:
+        """The children, of which closed details show their summary only."""
+        if self.tag != "details" or "open" in self.attributes:
+            return self.children
+        return [child for child in self.children if isinstance(child, Element) and child.tag == "summary"][:1]
+
 
 class TreeBuilder(HTMLParser):
     """Builds the element tree of a page, closing what its tags imply."""
@@ -186,7 +198,7 @@ def finished(step: Generator) -> object:
 
 def render(element: Element, out: Layout) -> Generator:
     """Add the visible content of an element to a layout."""
-    entered = [(element, iter(element.children), False)]  # with whether it is a block of its own
+    entered = [(element, iter(element.shown()), False)]  # with whether it is a block of its own
     numbers = [_start(element)]
     while entered:
         parent, children, block = entered[-1]
@@ -222,12 +234,12 @@ def render(element: Element, out: Layout) -> Generator:
                 else:
                     if marker:
                         out.text(marker)
-                    entered.append((child, iter(child.children), True))
+                    entered.append((child, iter(child.shown()), True))
                     numbers.append(_start(child))
                     break
                 out.spaced |= spaced
             else:
-                entered.append((child, iter(child.children), False))
+                entered.append((child, iter(child.shown()), False))
                 numbers.append(None)
                 break
         else:
@@ -255,7 +267,7 @@ def _raw(element: Element) -> str:
         elif child.tag == "br":
             parts.append("\n")
         elif child.visible():
-            rest += reversed(child.children)
+            rest += reversed(child.shown())
     return "".join(parts).replace("\r\n", "\n")
 
 
@@ -267,40 +279,95 @@ def laid_out(element: Element, nesting: int = 0) -> Generator:
     return out.lines
 
 
+class Grid:
+    """The cells of a table by row and column, leaving free what taller cells above take."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[int, list[str]]]] = []
+        self.tall: list[tuple[int, int, int]] = []  # first column, the one after the last, and the last row
+        self.column = 0  # the next one of this row
+        self.above: Iterator[tuple[int, int, int]] = iter(())
+        self.next_taken: tuple[int, int, int] | None = None
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        self.column = 0
+        self.tall = sorted(taken for taken in self.tall if taken[2] >= len(self.rows) - 1)
+        self.above = iter(self.tall.copy())
+        self.next_taken = next(self.above, None)
+
+    def end_section(self) -> None:
+        """Cells don't reach beyond the rows of their head, body or foot."""
+        self.tall = []
+
+    def add(self, lines: list[str], columns: int, rows: int) -> None:
+        """Put a cell into the next free column. No ``rows`` reach to the end of the section."""
+        while self.next_taken and self.next_taken[0] <= self.column:
+            self.column = max(self.column, self.next_taken[1])
+            self.next_taken = next(self.above, None)
+        self.rows[-1].append((self.column, lines))
+        first, self.column = self.column, self.column + columns
+        if rows != 1:
+            last = len(self.rows) + (rows or MAX_ROWSPAN) - 2
+            if self.tall and self.tall[-1][1:] == (first, last):  # one entry for neighbours of the same height
+                first = self.tall.pop()[0]
+            self.tall.append((first, self.column, last))
+
+    def lines(self) -> list[str]:
+        """All rows, with the cells of a column below each other. Columns in which no cell begins take no room."""
+        widths: dict[int, int] = {}
+        for row in self.rows:
+            for i, (column, cell) in enumerate(row):
+                own = max(map(width, cell)) if i + 1 < len(row) else 0  # nothing follows a last cell
+                widths[column] = max(widths.get(column, 0), own)
+        places, place = {}, 0
+        for column in sorted(widths):
+            places[column] = place
+            place += widths[column] + 2
+        lines = []
+        for row in self.rows:
+            for k in range(max((len(cell) for _, cell in row), default=0)):
+                parts, end = [], 0
+                for column, cell in row:
+                    if k < len(cell) and cell[k]:
+                        parts += [" " * (places[column] - end), cell[k]]
+                        end = places[column] + width(cell[k])
+                lines.append("".join(parts).rstrip())
+        return lines
+
+
+def _span(cell: Element, name: str, most: int) -> int:
+    value = (cell.attributes.get(name) or "").strip()
+    return min(int(value), most) if re.fullmatch("[0-9]{1,9}", value) else 1
+
+
 def table(element: Element, nesting: int) -> Generator:
     """The lines of a table: its other content first, then its rows with aligned cells."""
-    rows: list[list[list[str]]] = []
-    above = Element("div", {})
+    grid, above = Grid(), Element("div", {})
 
     def collect(parent: Element) -> Generator:
+        in_row = parent.tag == "tr"
         for child in parent.children:
             if isinstance(child, str) or child.tag not in ("thead", "tbody", "tfoot", "tr", "td", "th", "colgroup"):
                 above.children.append(child)
             elif not child.visible():
                 continue
             elif child.tag in ("td", "th"):
-                if not rows or parent.tag != "tr":
-                    rows.append([])
-                rows[-1].append((yield laid_out(child, nesting)) or [""])
-                span = child.attributes.get("colspan") or ""
-                rows[-1] += [[""]] * (min(int(span), 100) - 1 if re.fullmatch("[0-9]{1,4}", span) else 0)
+                if not in_row:  # cells outside a row imply one
+                    grid.start_row()
+                    in_row = True
+                lines = (yield laid_out(child, nesting)) or [""]
+                grid.add(lines, max(1, _span(child, "colspan", MAX_COLSPAN)), _span(child, "rowspan", MAX_ROWSPAN))
             else:
+                in_row = parent.tag == "tr"
                 if child.tag == "tr":
-                    rows.append([])
+                    grid.start_row()
+                else:
+                    grid.end_section()
                 yield collect(child)
 
     yield collect(element)
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(width, cell)) if i + 1 < len(row) else widths[i]  # nothing follows a last cell
-    lines = yield laid_out(above, nesting)
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append("  ".join(c + " " * (w - width(c)) for c, w in zip(cells, widths, strict=False)).rstrip())
-    return lines
+    return (yield laid_out(above, nesting)) + grid.lines()
 
 
 def page_text(html: str) -> str:

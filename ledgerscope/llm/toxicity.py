@@ -183,7 +183,8 @@ def learn_toxicity(
             yield pa.RecordBatch.from_arrays([batch.column("_label"), _feature_lists(texts), lists], schema.names)
 
     schema_type = pa.list_(pa.int32())
-    joined = docs.select(id_col, F.col(text_col).alias("_text")).join(chosen, id_col).select("_label", "_text")
+    # At most ``max_documents`` ids and labels, so the documents stay where they are.
+    joined = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col).select("_label", "_text")
     found = joined.mapInArrow(run, schema).toArrow()
     return fit(_arrays(found["features"]), found["label"].to_numpy().astype(np.int64), _arrays(found["swapped"]))
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerscope.llm import chat, html, languages, near_duplicates, packing, quality, repeats, tokens, top_k, toxicity
@@ -257,6 +258,34 @@ def test_chats_can_be_read_back(spark):
     assert all(r.text.startswith("<turn system>be &lt;kind&gt;</turn>") for r in rows if r.conv_id in range(0, 12, 2))
 
 
+def test_chat_windows_are_filled(spark, monkeypatch):
+    """Made-up conversations: equal turns, one turn that leaves little room for history, and a system turn alone."""
+    made = [(1, t, "assistant", "x" * 100) for t in range(400)]
+    made += [(2, 0, "user", "a" * 400), (2, 1, "assistant", "b" * 1800), (2, 2, "user", "c" * 100), (3, 0, "system", "alone")]
+    table = spark.createDataFrame(made, "conv_id long, turn long, role string, text string")
+    for stretch in (64, 2):
+        monkeypatch.setattr(chat, "STRETCH", stretch)
+        found = defaultdict(list)
+        for r in chat.format_chats(table, tokens=F.length).orderBy("conv_id", "window").collect():
+            found[r.conv_id].append((r.window, r.n_tokens, r.n_repeated))
+        assert [w for w, *_ in found[1]] == list(range(len(found[1])))
+        assert len(found[1]) <= (28 if stretch == 64 else 41)
+        assert found[1][0][1:] == (1500, 0) and found[1][1][1:] == (2000, 5)
+        assert found[2] == [(0, 400, 0), (1, 1800, 0), (2, 100, 0)] and found[3] == [(0, 5, 0)]
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<table><td>a<td>b</table>", "a  b"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<td>d</table>", "a  b\n   c  d"),
+    ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td colspan=500>wide<td>b<tr><td>1<td>2</table>", "wide    b\n1     2"),
+    ("<p>x<svg><title>no</title><text>one</text><text>two</text></svg>", "x\none\ntwo"),
+    ("<details><summary>Seen</summary>no<p>no</details><details open><summary>A</summary>b</details>", "Seen\nA\nb"),
+])
+def test_tables_drawings_and_details_read_as_shown(page, text):
+    assert html.page_text(page) == text
+
+
 def test_packing_is_gapless_and_tight(docs, rows, no_docs):
     capacity, library = 64, Tokenizer.from_file(TOKENIZER)
     placed = packing.pack_documents(docs, TOKENIZER, capacity=capacity).collect()
