@@ -87,11 +87,11 @@ def block_number_conflicts(parsed_blocks: DataFrame) -> DataFrame:
     """Block numbers held by two or more 19-field lines, and how much the copies disagree.
 
     ``parsed_blocks`` is the output of ``parse_blocks``. Numbers held once are
-    dropped by a cheap count per number first, so the exact distinct counts,
-    which shuffle whole lines, only see the repeated numbers.
+    dropped by a cheap count per number first, and long lines are reduced to their
+    digests before any shuffle.
     """
     rows = parsed_blocks.where(F.col("n_fields") == BLOCK_WIDTH).select(
-        parse_long(F.col("number_field")).alias("number"), "line", "hash", "src_file"
+        parse_long(F.col("number_field")).alias("number"), F.sha2("line", 256).alias("line"), "hash", "src_file"
     )
     rows = rows.where(F.col("number").isNotNull())
     repeated = rows.groupBy("number").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)

@@ -103,12 +103,12 @@ def monthly_contract_value(transactions: DataFrame, contracts: DataFrame) -> Dat
 def duplicate_contract_listings(contracts: DataFrame) -> DataFrame:
     """Addresses listed by two or more valid contract lines, which multiply their totals.
 
-    Addresses listed once are dropped by a count per address first, so the
-    exact distinct counts, which shuffle whole bytecodes, only see the
-    repeated addresses.
+    Addresses listed once are dropped by a count per address first, and long
+    bytecodes are reduced to their digests before any shuffle.
     """
     repeated = contracts.groupBy("address").agg(F.count(F.lit(1)).alias("n_listings")).where(F.col("n_listings") >= 2)
-    copies = contracts.join(repeated.select("address"), "address", "left_semi")
+    digests = contracts.select("address", "src_file", F.sha2("bytecode", 256).alias("bytecode"))
+    copies = digests.join(repeated.select("address"), "address", "left_semi")
     agg = copies.groupBy("address").agg(
         F.count_distinct("src_file").alias("n_files"),
         F.count_distinct("bytecode").alias("n_bytecodes"),
