@@ -15,7 +15,7 @@ from ledgerscope import jobs
 from ledgerscope.plans import contracts as C
 from ledgerscope.plans import incremental as I
 from ledgerscope.plans import upserts as U
-from ledgerscope.sources import Ledger, landing_path
+from ledgerscope.sources import INPUT_WIDTHS, Ledger, landing_path
 from ledgerscope.streaming import jobs as streaming
 
 
@@ -205,3 +205,12 @@ def test_an_alert_is_raised_once_whichever_side_lands_first(spark, make_lines, s
             lines.coalesce(1).write.mode("append").parquet(landing_path(root, name))
             alerts = streaming.stream_scam_alerts(spark, root, f"{root}/state")
         assert sorted((r.hash, r.scam_id, r.alerted_at) for r in alerts.collect()) == want
+
+
+def test_nothing_landed_gives_no_rows(spark, make_lines, scratch):
+    for name in INPUT_WIDTHS:
+        make_lines(["header"]).limit(0).write.parquet(landing_path(scratch, name))
+    new = [jobs.scam_operator_groups, jobs.monthly_total_revisions]
+    kept = [jobs.incremental_ledger_reports, jobs.stream_scam_alerts]
+    assert all(job(spark, scratch).count() == 0 for job in new)
+    assert all(job(spark, scratch, f"{scratch}/{job.__name__}").count() == 0 for job in kept)
