@@ -97,10 +97,15 @@ def links(classes: DataFrame) -> DataFrame:
     crowds = entries.groupBy("choice", "bits").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / PART).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    # Both sides have many rows per fingerprint, but Spark estimates their size as if it were one. Without the
+    # hint it would broadcast one of them. The cells are then dealt out, as a crowd may have many.
+    cell = ["choice", "bits", "i", "j"]
     cells = (
-        entries.join(crowds.select("choice", "bits", parts.alias("parts")), ["choice", "bits"])
+        entries.join(crowds.select("choice", "bits", parts.alias("parts")).hint("merge"), ["choice", "bits"])
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .groupBy("choice", "bits", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .select("id", "fingerprint", "choice", "bits", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .repartition(*cell)
+        .groupBy(*cell)
         .agg(F.collect_list("id").alias("ids"), F.collect_list("fingerprint").alias("fingerprints"))
     )
     node = classes.schema["id"].dataType
@@ -141,6 +146,7 @@ def fingerprint_groups(docs: DataFrame, shingle_words: int = 5, id_col: str = "d
     labels = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(labels, "fingerprint").select(
+    # Both sides have up to a row per document, so neither is broadcast.
+    return prints.join(labels.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -67,6 +67,15 @@ def test_fingerprints_that_share_blocks_are_linked_by_distance_alone(spark):
     assert {i: found.get(i, i) for i in prints} == groups
 
 
+def test_no_table_of_fingerprints_is_broadcast(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "concat('w', id % 200) as text")
+    prints = spark.range(300).selectExpr("id", "xxhash64(id) as fingerprint")
+    for found in (fingerprints.links(prints), fingerprints.fingerprint_groups(docs)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join Inner" in line and ("fingerprint" in line or "bits" in line)]
+        assert joins and all("strategy=merge" in line for line in joins)
+
+
 def test_long_texts_are_read_in_pieces(monkeypatch):
     text = " ".join(made_up_texts()[-9:]) + "  \n end"
     whole = fingerprints.fingerprint(text.encode(), 4)
